@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.plans import revenue
+from vitrine.plans import customers, products, quality, revenue
+from vitrine.sources.raw import read_raw_tables, read_table
 from vitrine.sources.store import open_store
 
 
@@ -81,3 +82,179 @@ def approx_order_value_quantiles(spark: SparkSession, path: str) -> DataFrame:
 
 def approx_basket_median_by_quarter(spark: SparkSession, path: str) -> DataFrame:
     return revenue.approx_basket_median_by_quarter(open_store(spark, path))
+
+
+# ----------------------------------------------------------------- customers
+
+def rfm_segments(spark: SparkSession, path: str) -> DataFrame:
+    return customers.rfm_segments(open_store(spark, path))
+
+
+def rfm_segment_summary(spark: SparkSession, path: str) -> DataFrame:
+    return customers.rfm_segment_summary(customers.rfm_segments(open_store(spark, path)))
+
+
+def segment_migration(spark: SparkSession, path: str) -> DataFrame:
+    return customers.segment_migration(open_store(spark, path))
+
+
+def cohort_retention(spark: SparkSession, path: str) -> DataFrame:
+    return customers.cohort_retention(open_store(spark, path))
+
+
+def cohort_retention_by_channel(spark: SparkSession, path: str) -> DataFrame:
+    return customers.cohort_retention_by_channel(open_store(spark, path))
+
+
+def cohort_retention_matrix(spark: SparkSession, path: str) -> DataFrame:
+    return customers.cohort_retention_matrix(customers.cohort_retention(open_store(spark, path)))
+
+
+def cohort_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return customers.cohort_revenue(open_store(spark, path))
+
+
+def repeat_rate_by_cohort(spark: SparkSession, path: str) -> DataFrame:
+    return customers.repeat_rate_by_cohort(open_store(spark, path))
+
+
+def time_to_second_order(spark: SparkSession, path: str) -> DataFrame:
+    return customers.time_to_second_order(open_store(spark, path))
+
+
+def approx_inter_order_gap_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    return customers.approx_inter_order_gap_quantiles(open_store(spark, path))
+
+
+def customer_lifecycle(spark: SparkSession, path: str) -> DataFrame:
+    return customers.customer_lifecycle(open_store(spark, path))
+
+
+def inactive_customer_share(spark: SparkSession, path: str) -> DataFrame:
+    return customers.inactive_customer_share(customers.customer_lifecycle(open_store(spark, path)))
+
+
+def channel_performance(spark: SparkSession, path: str) -> DataFrame:
+    return customers.channel_performance(open_store(spark, path))
+
+
+def status_mix_by_channel(spark: SparkSession, path: str) -> DataFrame:
+    return customers.status_mix_by_channel(open_store(spark, path))
+
+
+def orders_before_signup(spark: SparkSession, path: str) -> DataFrame:
+    return customers.orders_before_signup(open_store(spark, path))
+
+
+def customer_value_ranking(spark: SparkSession, path: str) -> DataFrame:
+    return customers.customer_value_ranking(open_store(spark, path))
+
+
+def customer_value_deciles(spark: SparkSession, path: str) -> DataFrame:
+    return customers.customer_value_deciles(open_store(spark, path))
+
+
+def customer_yearly_spend(spark: SparkSession, path: str) -> DataFrame:
+    return customers.customer_yearly_spend(open_store(spark, path))
+
+
+def customer_yearly_growth(spark: SparkSession, path: str) -> DataFrame:
+    return customers.customer_yearly_growth(open_store(spark, path))
+
+
+def customer_totals(spark: SparkSession, path: str) -> DataFrame:
+    from vitrine.plans.facts import customer_totals as totals
+    return totals(open_store(spark, path))
+
+
+def order_totals(spark: SparkSession, path: str) -> DataFrame:
+    from vitrine.plans.facts import order_totals as totals
+    return totals(open_store(spark, path))
+
+
+# ------------------------------------------------------------------ products
+
+def top_products_by_category(spark: SparkSession, path: str) -> DataFrame:
+    return products.top_products_by_category(open_store(spark, path))
+
+
+def product_abc(spark: SparkSession, path: str) -> DataFrame:
+    return products.product_abc(open_store(spark, path))
+
+
+def abc_class_summary(spark: SparkSession, path: str) -> DataFrame:
+    return products.abc_class_summary(products.product_abc(open_store(spark, path)))
+
+
+def product_revenue_ranking(spark: SparkSession, path: str) -> DataFrame:
+    return products.product_revenue_ranking(open_store(spark, path))
+
+
+def products_never_sold(spark: SparkSession, path: str) -> DataFrame:
+    return products.products_never_sold(open_store(spark, path))
+
+
+def product_refund_rates(spark: SparkSession, path: str) -> DataFrame:
+    return products.product_refund_rates(open_store(spark, path))
+
+
+def approx_heavy_products(spark: SparkSession, path: str) -> DataFrame:
+    return products.approx_heavy_products(open_store(spark, path))
+
+
+def product_pairs(spark: SparkSession, path: str) -> DataFrame:
+    return products.product_pairs(open_store(spark, path))
+
+
+def product_pairs_all(spark: SparkSession, path: str) -> DataFrame:
+    return products.product_pairs_all(open_store(spark, path))
+
+
+def product_pairs_by_order(spark: SparkSession, path: str) -> DataFrame:
+    return products.product_pairs_by_order(open_store(spark, path))
+
+
+def frequently_bought_with(spark: SparkSession, path: str) -> DataFrame:
+    return products.frequently_bought_with(open_store(spark, path))
+
+
+def frequent_product_sets(spark: SparkSession, path: str) -> DataFrame:
+    return products.frequent_product_sets(open_store(spark, path))
+
+
+def association_rules(spark: SparkSession, path: str) -> DataFrame:
+    return products.association_rules(open_store(spark, path))
+
+
+# ------------------------------------------------------------------- quality
+
+def row_counts(spark: SparkSession, path: str) -> DataFrame:
+    return quality.row_counts(read_raw_tables(spark, path))
+
+
+def audit_store(spark: SparkSession, path: str) -> DataFrame:
+    return quality.audit_store(read_raw_tables(spark, path))
+
+
+def quarantine_rows(spark: SparkSession, path: str) -> DataFrame:
+    return quality.quarantine_rows(read_raw_tables(spark, path))
+
+
+def orphan_references(spark: SparkSession, path: str) -> DataFrame:
+    return quality.orphan_references(read_raw_tables(spark, path))
+
+
+def nonstandard_statuses(spark: SparkSession, path: str) -> DataFrame:
+    return quality.nonstandard_statuses(read_raw_tables(spark, path, tables=("shop_orders", "order_status_log")))
+
+
+def late_loaded_orders(spark: SparkSession, path: str) -> DataFrame:
+    return quality.late_loaded_orders(open_store(spark, path))
+
+
+def late_status_messages(spark: SparkSession, path: str) -> DataFrame:
+    return quality.late_status_messages(read_table(spark, path, "order_status_log"))
+
+
+def apply_status_log(spark: SparkSession, path: str) -> DataFrame:
+    return quality.apply_status_log(open_store(spark, path))
