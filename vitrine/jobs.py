@@ -258,3 +258,76 @@ def late_status_messages(spark: SparkSession, path: str) -> DataFrame:
 
 def apply_status_log(spark: SparkSession, path: str) -> DataFrame:
     return quality.apply_status_log(open_store(spark, path))
+
+
+# ------------------------------------------------------- jobs that write files
+
+def build_store(spark: SparkSession, path: str) -> DataFrame:
+    from vitrine.sources.build import build_store as build
+    from vitrine.sources.workspace import run_folder
+    return build(spark, path, run_folder(spark, "build_store"))
+
+
+def _validated_copy(spark: SparkSession, path: str, job: str):
+    """Build the validated store once into a run folder and read it back, with the raw log kept."""
+    from vitrine.sources.build import build_store as build
+    from vitrine.sources.store import read_validated_store
+    from vitrine.sources.workspace import run_folder
+    folder = run_folder(spark, job)
+    build(spark, path, f"{folder}/store")
+    return read_validated_store(spark, f"{folder}/store", status_log_root=path), folder
+
+
+def export_reports(spark: SparkSession, path: str) -> DataFrame:
+    from vitrine.plans.reports import export_reports as export
+    store, folder = _validated_copy(spark, path, "export_reports")
+    return export(store, f"{folder}/reports")
+
+
+def store_csv_round_trip(spark: SparkSession, path: str) -> DataFrame:
+    from vitrine.sources.build import store_csv_round_trip as round_trip
+    store, folder = _validated_copy(spark, path, "store_csv_round_trip")
+    return round_trip(store, f"{folder}/csv")
+
+
+def customer_sample(spark: SparkSession, path: str) -> DataFrame:
+    from vitrine.sources.build import write_store
+    from vitrine.sources.store import read_validated_store
+    from vitrine.sources.workspace import run_folder
+    folder = run_folder(spark, "customer_sample")
+    write_store(customers.sample_store(open_store(spark, path)), f"{folder}/sample")
+    return customers.customer_sample_summary(read_validated_store(spark, f"{folder}/sample"))
+
+
+def apply_status_log_table(spark: SparkSession, path: str) -> DataFrame:
+    """Merge the status log into the orders and write the merged orders table."""
+    from vitrine.sources.workspace import run_folder
+    folder = run_folder(spark, "apply_status_log")
+    quality.apply_status_log(open_store(spark, path)).write.mode("overwrite").parquet(f"{folder}/orders")
+    return spark.read.parquet(f"{folder}/orders")
+
+
+# ------------------------------------------------------------------- streams
+
+def stream_order_ingest(spark: SparkSession, path: str) -> DataFrame:
+    from vitrine.sources.workspace import run_folder
+    from vitrine.streaming import jobs as streams
+    return streams.stream_order_ingest(spark, path, run_folder(spark, "stream_order_ingest"))
+
+
+def stream_status_merge(spark: SparkSession, path: str) -> DataFrame:
+    from vitrine.sources.workspace import run_folder
+    from vitrine.streaming import jobs as streams
+    return streams.stream_status_merge(open_store(spark, path), path, run_folder(spark, "stream_status_merge"))
+
+
+def stream_daily_status_counts(spark: SparkSession, path: str) -> DataFrame:
+    from vitrine.sources.workspace import run_folder
+    from vitrine.streaming import jobs as streams
+    return streams.stream_daily_status_counts(spark, path, run_folder(spark, "stream_daily_status_counts"))
+
+
+def stream_daily_revenue(spark: SparkSession, path: str) -> DataFrame:
+    from vitrine.sources.workspace import run_folder
+    from vitrine.streaming import jobs as streams
+    return streams.stream_daily_revenue(spark, path, run_folder(spark, "stream_daily_revenue"))

@@ -517,10 +517,9 @@ def sample_store(store: Store, fraction: float = 0.01, seed: int = 42) -> Store:
     customers = sampled_customers(store, fraction, seed)
     orders = store.orders.join(customers.select("customer_id"), "customer_id", "left_semi")
     items = store.items.join(orders.select("order_id"), "order_id", "left_semi")
+    log = store.status_log.join(orders.select("order_id"), "order_id", "left_semi")
     return Store(categories=store.categories, products=store.products, customers=customers,
-                 orders=orders, items=items, status_log=store.status_log.join(
-                     orders.select("order_id"), "order_id", "left_semi"),
-                 delivered_status=store.delivered_status)
+                 orders=orders, items=items, status_log=log, delivered_status=store.delivered_status)
 
 
 def customer_sample_summary(sample: Store) -> DataFrame:

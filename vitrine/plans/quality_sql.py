@@ -111,3 +111,13 @@ w AS (SELECT order_id, arg_max(status, (changed_at, log_id)) AS log_status, max(
 SELECT o.order_id, o.customer_id, o.order_date, coalesce(w.log_status, o.status) AS status, o.status AS previous_status,
        w.log_changed_at AT TIME ZONE 'UTC' AS status_changed_at, w.log_status IS NOT NULL AS from_log
 FROM v_shop_orders o LEFT JOIN w ON w.order_id = o.order_id""")
+
+STREAM_ORDER_INGEST_SQL = "SELECT DISTINCT order_id, customer_id, order_date, status FROM shop_orders"
+
+STREAM_DAILY_STATUS_COUNTS_SQL = """
+SELECT CAST(to_timestamp(epoch_us(changed_at) // 86400000000 * 86400) AS DATE) AS change_date, status,
+       count(DISTINCT log_id) AS messages
+FROM order_status_log WHERE status IN ('Livrée', 'Annulée', 'Remboursée') GROUP BY 1, 2"""
+
+STORE_CSV_ROUND_TRIP_SQL = ("SELECT table_name, rows_written, rows_written AS rows_read_back, 0 AS mismatched_rows FROM ("
+                            + BUILD_STORE_SQL + ")")

@@ -19,7 +19,7 @@ so a key repeated many times costs no more than one row per map task.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,8 +48,9 @@ def validate_table(df: DataFrame, table: str) -> DataFrame:
 class Store:
     """The six tables of a shop, as DataFrames.
 
-    ``status_log`` is kept as given: the status-merge jobs apply their own
-    rules to it.  ``delivered_status`` is the status value that counts as a
+    ``status_log`` is the validated change log; ``raw_status_log`` keeps the
+    messages as they arrived, for the status-merge jobs, which apply their own
+    rules to them.  ``delivered_status`` is the status value that counts as a
     sale.
     """
 
@@ -59,6 +60,7 @@ class Store:
     orders: DataFrame
     items: DataFrame
     status_log: DataFrame
+    raw_status_log: DataFrame | None = None
     delivered_status: str = DELIVERED
 
     @property
@@ -75,6 +77,10 @@ class Store:
             "order_status_log": self.status_log,
         }[name]
 
+    def raw_log(self) -> DataFrame:
+        """The change log as it arrived, or the validated log when no raw copy is kept."""
+        return self.raw_status_log if self.raw_status_log is not None else self.status_log
+
     def delivered_orders(self) -> DataFrame:
         """Validated orders whose status is exactly the delivered value."""
         return self.orders.filter(F.col("status") == F.lit(self.delivered_status))
@@ -95,7 +101,8 @@ def store_from_tables(tables: dict[str, DataFrame], validate: bool = True,
         customers=v["customers"],
         orders=v["shop_orders"],
         items=v["order_items"],
-        status_log=tables["order_status_log"],
+        status_log=v["order_status_log"],
+        raw_status_log=tables["order_status_log"],
         delivered_status=delivered_status,
     )
 
@@ -115,7 +122,8 @@ def read_validated_store(spark: SparkSession, root: str, status_log_root: str |
     for t in TABLES:
         df = spark.read.parquet(table_path(root, t))
         tables[t] = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[t].fields])
+    store = store_from_tables(tables, validate=False)
     if status_log_root is not None:
         from vitrine.sources.raw import read_table
-        tables["order_status_log"] = read_table(spark, status_log_root, "order_status_log")
-    return store_from_tables(tables, validate=False)
+        store = replace(store, raw_status_log=read_table(spark, status_log_root, "order_status_log"))
+    return store
