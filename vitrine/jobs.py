@@ -331,3 +331,20 @@ def stream_daily_revenue(spark: SparkSession, path: str) -> DataFrame:
     from vitrine.sources.workspace import run_folder
     from vitrine.streaming import jobs as streams
     return streams.stream_daily_revenue(spark, path, run_folder(spark, "stream_daily_revenue"))
+
+
+# -------------------------------------------------------------------- models
+
+def rfm_kmeans_segments(spark: SparkSession, path: str) -> DataFrame:
+    from vitrine.plans import models
+    return models.rfm_kmeans_segments(open_store(spark, path))
+
+
+def churn_propensity(spark: SparkSession, path: str) -> DataFrame:
+    from vitrine.plans import models
+    return models.churn_propensity(open_store(spark, path))
+
+
+def customer_value_forecast(spark: SparkSession, path: str) -> DataFrame:
+    from vitrine.plans import models
+    return models.customer_value_forecast(open_store(spark, path))
