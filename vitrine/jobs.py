@@ -348,3 +348,7 @@ def churn_propensity(spark: SparkSession, path: str) -> DataFrame:
 def customer_value_forecast(spark: SparkSession, path: str) -> DataFrame:
     from vitrine.plans import models
     return models.customer_value_forecast(open_store(spark, path))
+
+
+def spelling_variants(spark: SparkSession, path: str) -> DataFrame:
+    return quality.spelling_variants(open_store(spark, path))

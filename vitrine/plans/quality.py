@@ -213,3 +213,47 @@ def apply_status_log(store: Store) -> DataFrame:
         F.col("log_changed_at").alias("status_changed_at"),
         F.col("log_status").isNotNull().alias("from_log"),
     )
+
+
+# Text columns whose values reports compare exactly, so spelling variants split groups.
+SPELLING_COLUMNS: tuple[tuple[str, str], ...] = (
+    ("products", "product_name"),
+    ("customers", "acquisition_channel"),
+    ("customers", "city"),
+)
+
+
+def folded_text_udf():
+    """Pandas UDF: text after NFC normalisation, trimming and case folding (built for shipping by value)."""
+
+    @F.pandas_udf(T.StringType())
+    def folded(raw: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        return raw.map(lambda v: None if v is None or pd.isna(v) else ud.normalize("NFC", v).strip().casefold())
+
+    return folded
+
+
+def spelling_variants(store: Store, columns: tuple[tuple[str, str], ...] = SPELLING_COLUMNS) -> DataFrame:
+    """Values of text columns that differ only by case, surrounding spaces or accent form.
+
+    One row per raw spelling whose folded form has more than one raw spelling
+    in its column: table_name, column_name, raw_value, folded_value, row_count
+    (validated rows with that spelling), spellings (raw spellings of the
+    folded form).  Values are counted first, so folding runs once per
+    distinct spelling.
+    """
+    fold = folded_text_udf()
+    frames = []
+    for table, column in columns:
+        counts = store.table(table).filter(F.col(column).isNotNull()).groupBy(
+            F.col(column).alias("raw_value")).agg(F.count(F.lit(1)).alias("row_count"))
+        frames.append(counts.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                                    "raw_value", fold(F.col("raw_value")).alias("folded_value"), "row_count"))
+    values = _union(frames)
+    # Partitioned by folded spelling: each group holds a handful of spellings.
+    per_fold = Window.partitionBy("table_name", "column_name", "folded_value")
+    return values.withColumn("spellings", F.count(F.lit(1)).over(per_fold)).filter(F.col("spellings") > 1).select(
+        "table_name", "column_name", "raw_value", "folded_value", F.col("row_count").cast("bigint"),
+        F.col("spellings").cast("bigint"))
