@@ -98,3 +98,18 @@ def test_built_store_reads_back(spark):
     store = read_validated_store(spark, folder)
     assert store.orders.count() == counts["shop_orders"]
     assert store.items.count() == counts["order_items"]
+
+
+def test_daily_revenue_stream_over_many_batches(spark):
+    from vitrine.plans.revenue import daily_revenue
+
+    source = data_dir("odd")
+    folder = tempfile.mkdtemp(prefix="daily-")
+    # Split both tables into several files so each stream arrives in many micro-batches,
+    # with repeated rows and conflicting keys landing in later batches.
+    for table, parts in (("shop_orders", 5), ("order_items", 7)):
+        df = spark.read.parquet(f"{source}/{table}.parquet")
+        df.repartition(parts).write.mode("overwrite").parquet(f"{folder}/{table}.parquet")
+    got = streams.stream_daily_revenue(spark, folder, f"{folder}/work", max_files_per_trigger=1)
+    want = daily_revenue(open_store(spark, source))
+    assert normalise(got.collect()) == normalise(want.collect())

@@ -148,30 +148,85 @@ def _daily_revenue_from(orders_raw: DataFrame, items_raw: DataFrame) -> DataFram
     return daily_revenue(store)
 
 
-def stream_daily_revenue(spark: SparkSession, root: str, work: str) -> DataFrame:
+def touched_days(orders: DataFrame, items: DataFrame, batch: DataFrame, table: str) -> DataFrame:
+    """Order days whose daily figures a newly landed batch can change.
+
+    A batch of orders touches the days of every landed version of its order
+    ids (a late conflicting copy removes an order from another day); a batch
+    of lines touches the days of the orders of every landed version of its
+    line ids.
+    """
+    if table == "shop_orders":
+        order_ids = batch.select("order_id").distinct()
+    else:
+        line_ids = batch.select("order_item_id").distinct()
+        order_ids = items.join(line_ids, "order_item_id", "left_semi").select("order_id").distinct()
+    return orders.join(order_ids, "order_id", "left_semi").select("order_date").distinct()
+
+
+def recompute_days(orders: DataFrame, items: DataFrame, days: DataFrame) -> DataFrame:
+    """Daily revenue of ``days`` from the landed rows, with tombstones for days left empty.
+
+    Validation needs every version of a key, so the subsets keep all landed
+    rows of each order id dated on one of the days and of each line id
+    pointing at one of those orders.
+    """
+    keys = orders.join(days, "order_date", "left_semi").select("order_id").distinct()
+    order_rows = orders.join(keys, "order_id", "left_semi")
+    line_ids = items.join(keys, "order_id", "left_semi").select("order_item_id").distinct()
+    line_rows = items.join(line_ids, "order_item_id", "left_semi")
+    daily = _daily_revenue_from(order_rows, line_rows).join(days, "order_date", "left_semi")
+    return days.join(daily, "order_date", "left").select(
+        "order_date", "revenue", "orders", "lines", F.col("revenue").isNull().alias("deleted"))
+
+
+def current_daily(updates: DataFrame) -> DataFrame:
+    """The latest computed row of every day, tombstoned days left out."""
+    latest = updates.groupBy("order_date").agg(
+        F.max_by(F.struct("revenue", "orders", "lines", "deleted"), F.struct("version", "seq")).alias("d"))
+    return latest.filter(~F.col("d.deleted")).select(
+        "order_date", "d.revenue", F.col("d.orders").cast("bigint").alias("orders"),
+        F.col("d.lines").cast("bigint").alias("lines"))
+
+
+_DAILY_UPDATES = T.StructType([
+    T.StructField("order_date", T.DateType()), T.StructField("revenue", T.DecimalType(38, 2)),
+    T.StructField("orders", T.LongType()), T.StructField("lines", T.LongType()),
+    T.StructField("deleted", T.BooleanType()), T.StructField("version", T.TimestampType()),
+    T.StructField("seq", T.LongType()),
+])
+
+
+def stream_daily_revenue(spark: SparkSession, root: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep daily delivered revenue current while orders and lines arrive as two streams.
 
-    Both streams land their rows in per-batch partitions.  After every batch
-    the daily table is recomputed from everything landed so far with the
-    store's validation rules, so a line that arrives before its order, or a
-    conflicting copy of a key that arrives late, is reflected as soon as it
-    lands.
+    Both streams land their rows in per-batch partitions.  After a batch
+    lands, only the days it can change are recomputed, with the store's
+    validation rules over every landed version of the keys involved, and
+    written as per-day updates; the daily table is the latest update of each
+    day.  A line that arrives before its order, or a conflicting copy of a
+    key that arrives late, is reflected as soon as it lands.
     """
     landed = {t: f"{work}/landed/{t}" for t in ("shop_orders", "order_items")}
-    daily = f"{work}/daily_revenue"
+    updates = f"{work}/daily_updates"
+    sequence = {"n": 0}
 
-    def refresh() -> None:
-        df = _daily_revenue_from(_read_batches(spark, landed["shop_orders"], SCHEMAS["shop_orders"]),
-                                 _read_batches(spark, landed["order_items"], SCHEMAS["order_items"]))
-        df.write.mode("overwrite").parquet(daily)
+    def landed_rows(table: str) -> DataFrame:
+        return _read_batches(spark, landed[table], SCHEMAS[table])
 
     for table in ("shop_orders", "order_items"):
-        def land(batch: DataFrame, batch_id: int, folder: str = landed[table]) -> None:
-            _write_batch(batch, folder, batch_id)
-            refresh()
-
-        query = (stream_table(spark, root, table).writeStream.foreachBatch(land)
+        def land(batch: DataFrame, batch_id: int, table: str = table) -> None:
+            _write_batch(batch, landed[table], batch_id)
+            orders, items = landed_rows("shop_orders"), landed_rows("order_items")
+            days = touched_days(orders, items, batch, table)
+            sequence["n"] += 1
+            changed = recompute_days(orders, items, days).select(
+                "*", F.current_timestamp().alias("version"), F.lit(sequence["n"]).cast("long").alias("seq"))
+            changed.write.mode("overwrite").parquet(f"{updates}/source={table}/batch_id={batch_id}")
+
+        query = (stream_table(spark, root, table, max_files_per_trigger).writeStream.foreachBatch(land)
                  .option("checkpointLocation", f"{work}/_checkpoint/{table}").trigger(availableNow=True).start())
         _run(query)
-    refresh()
-    return spark.read.parquet(daily)
+    current = current_daily(spark.read.schema(_DAILY_UPDATES).parquet(updates))
+    current.write.mode("overwrite").parquet(f"{work}/daily_revenue")
+    return spark.read.parquet(f"{work}/daily_revenue")
