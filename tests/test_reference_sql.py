@@ -40,6 +40,8 @@ CASES = {
     "order_totals": (jobs.order_totals, customers_sql.ORDER_TOTALS_SQL),
     "status_mix_by_channel": (jobs.status_mix_by_channel, customers_sql.STATUS_MIX_BY_CHANNEL_SQL),
     "orders_before_signup": (jobs.orders_before_signup, customers_sql.ORDERS_BEFORE_SIGNUP_SQL),
+    "cohort_retention_matrix": (jobs.cohort_retention_matrix, customers_sql.COHORT_RETENTION_MATRIX_SQL),
+    "segment_migration": (jobs.segment_migration, customers_sql.SEGMENT_MIGRATION_SQL),
     "top_products_by_category": (jobs.top_products_by_category, products_sql.TOP_PRODUCTS_BY_CATEGORY_SQL),
     "product_abc": (jobs.product_abc, products_sql.PRODUCT_ABC_SQL),
     "abc_class_summary": (jobs.abc_class_summary, products_sql.ABC_CLASS_SUMMARY_SQL),

@@ -189,3 +189,38 @@ SELECT o.order_id, o.customer_id, o.order_date, c.signup_date,
        CAST(date_diff('day', o.order_date, c.signup_date) AS INTEGER) AS days_before
 FROM v_shop_orders o JOIN v_customers c ON c.customer_id = o.customer_id WHERE o.order_date < c.signup_date""")
 
+
+COHORT_RETENTION_MATRIX_SQL = (
+    "WITH r AS (" + COHORT_RETENTION_SQL + """),
+c AS (SELECT cohort_month, row_number() OVER (ORDER BY cohort_month) - 1 AS pos FROM (SELECT DISTINCT cohort_month FROM r))
+SELECT c.cohort_month, """
+    + ", ".join(f"max(CASE WHEN r.month_offset = {k} THEN r.retention_pct END) AS m{k}" for k in range(13))
+    + """
+FROM c JOIN r ON r.cohort_month = c.cohort_month WHERE c.pos % 3 = 0 GROUP BY c.cohort_month""")
+
+
+def _segments_as_of(name: str, as_of: str) -> str:
+    """CTEs ``<name>_b`` and ``<name>`` scoring buyers with delivered orders dated on or before ``as_of``."""
+    return f""",
+{name}_b AS (SELECT c.customer_id, CAST(date_diff('day', max(ot.order_date), {as_of}) AS INTEGER) AS recency_days,
+                 count(*) AS frequency, round(sum(ot.total), 2) AS monetary
+          FROM v_customers c JOIN ot ON ot.customer_id = c.customer_id
+          WHERE ot.order_date <= {as_of} GROUP BY c.customer_id),
+{name}_s AS (SELECT customer_id, 5 - ntile(4) OVER (ORDER BY recency_days, customer_id) AS r,
+                 ntile(4) OVER (ORDER BY frequency, customer_id) AS f,
+                 ntile(4) OVER (ORDER BY monetary, customer_id) AS m FROM {name}_b),
+{name} AS (SELECT customer_id, CASE WHEN r >= 3 AND f >= 3 AND m >= 3 THEN 'champion' WHEN r >= 3 AND f >= 2 THEN 'loyal'
+                 WHEN r <= 2 AND f >= 3 THEN 'at_risk' WHEN r >= 3 AND f <= 2 THEN 'new_or_occasional'
+                 ELSE 'lost' END AS segment FROM {name}_s)"""
+
+
+SEGMENT_MIGRATION_SQL = with_validated(
+    _ORDER_TOTALS
+    + _segments_as_of("seg_before", "((SELECT day FROM as_of) - INTERVAL 365 DAY)::DATE")
+    + _segments_as_of("seg_after", "(SELECT day FROM as_of)")
+    + """,
+moved AS (SELECT coalesce(b.segment, 'none') AS segment_before, coalesce(a.segment, 'none') AS segment_after
+          FROM v_customers c LEFT JOIN seg_before b ON b.customer_id = c.customer_id
+          LEFT JOIN seg_after a ON a.customer_id = c.customer_id)
+SELECT segment_before, segment_after, count(*) AS customer_count FROM moved
+WHERE NOT (segment_before = 'none' AND segment_after = 'none') GROUP BY 1, 2""")
