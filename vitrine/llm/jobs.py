@@ -10,9 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.decontamination import contamination
+from vitrine.llm.license_scan import scan_licenses
+from vitrine.llm.main_text import extract_main_text
 from vitrine.llm.mixing import draw_mixture, topic
 from vitrine.llm.near_duplicates import near_duplicate_components
+from vitrine.llm.quality_classifier import score_quality
 from vitrine.llm.quality_rules import quality_verdicts
+from vitrine.llm.repeated_lines import without_repeated_lines
+from vitrine.llm.repeated_text import without_repeated_text
 from vitrine.llm.sharding import shard_documents
 
 #: How strongly the present shares of tokens are kept when sources are mixed.
@@ -23,6 +28,23 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def repeated_text_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that stand earlier in the corpus."""
+    found = without_repeated_text(_table(spark, folder, "documents"), span=100)
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_lines_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without passages of several lines that stand earlier in the corpus."""
+    return without_repeated_lines(_table(spark, folder, "documents"))
+
+
 def mix(docs: DataFrame) -> DataFrame:
     """Draw a mixture of sources, languages and topics; adds _mix."""
     dimensions = {"source": F.col("source"), "lang": F.col("lang"), "topic": topic(F.col("text"))}
@@ -63,3 +85,30 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of each document under links of 80 % shared two-word shingles."""
     return near_duplicate_components(_table(spark, folder, "documents"), shingle_words=2, threshold=0.8)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page and its length."""
+    found = extract_main_text(_table(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def license_report(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and quoted license texts of each document."""
+    found = scan_licenses(_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.place").alias("first_word"),
+        F.array_max("phrases.place").alias("last_word"),
+        F.array_join("base_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of each document, learned from three quarters of the labels."""
+    found = score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return found.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))

@@ -9,6 +9,7 @@
 4. Confirmed links join classes into components. Where a bucket still holds
    several components, members of the smaller ones visit all members of the
    larger ones, so a link that runs past the bucket's smallest class is found too.
+   Components of one class are visited only if the signatures allow a link.
 
 No bucket is expanded into pairs, and a visited group of any size is cut into
 blocks, so that no task holds more than a few hundred texts at a time.
@@ -17,11 +18,12 @@ blocks, so that no task holds more than a few hundred texts at a time.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
@@ -30,8 +32,8 @@ from vitrine.llm.wordhash import mix, word_hashes
 BANDS, ROWS = 40, 6
 #: Members or visitors of a group that one task compares at a time.
 BLOCK = 256
-#: Five standard errors of a similarity of 0.8 that is estimated from all minima.
-SLACK = 0.13
+#: Four standard errors of a similarity of 0.8 that is estimated from all minima.
+SLACK = 0.105
 
 _seeds = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64))
 _FACTORS = (_seeds[::2] >> np.uint64(32)).astype(np.uint32)[:, None] | np.uint32(1)
@@ -61,33 +63,51 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return np.minimum.reduce(parts)
 
 
+def sketch(minima: np.ndarray) -> np.ndarray:
+    """Four bits of each minimum as 16 integers: four for the lowest bits, four for the next and so on."""
+    planes = [np.packbits(np.pad((minima >> np.uint32(k + 8)) & np.uint32(1), (0, 256 - len(minima))).astype(np.uint8)) for k in range(4)]
+    return np.concatenate(planes).view(np.int64)
+
+
+def _sketched_similarity(x: Column, y: Column) -> Column:
+    """Estimate the similarity of two sets from their sketches."""
+    differing = lambda i: reduce(Column.bitwiseOR, (x[i + 4 * k].bitwiseXOR(y[i + 4 * k]) for k in range(4)))
+    unequal = reduce(Column.__add__, (F.bit_count(differing(i)) for i in range(4)))
+    return 1 - unequal * 16 / (15.0 * BANDS * ROWS)
+
+
 def _features(words: int):
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         band = np.arange(BANDS, dtype=np.uint64)
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
-                sizes, digests, bands = [], [], []
+                sizes, digests, bands, sketches = [], [], [], []
                 for shingles in shingle_sets(batch["text"], words):
                     sizes.append(len(shingles))
                     digests.append(np.array([shingles.sum(), mix(shingles).sum()], dtype=np.uint64).tobytes())
                     if len(shingles):
-                        keys = band
-                        for column in signature(shingles).reshape(BANDS, ROWS).T:
+                        keys, minima = band, signature(shingles)
+                        for column in minima.reshape(BANDS, ROWS).T:
                             keys = mix(keys + (column.astype(np.uint64) << np.uint64(8)))
                         bands.append(keys.view(np.int64))
+                        sketches.append(sketch(minima))
                     else:
                         bands.append(np.zeros(0, dtype=np.int64))
-                ends = np.cumsum([0, *map(len, bands)]).astype(np.int32)
-                keys = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(bands)))
+                        sketches.append(bands[-1])
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), keys],
-                    ["doc_id", "n_shingles", "digest", "bands"],
+                    [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), _lists(bands), _lists(sketches)],
+                    ["doc_id", "n_shingles", "digest", "bands", "sketch"],
                 )
 
     return of_batches
 
 
+def _lists(rows: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows)))
+
+
 def _confirm(words: int, threshold: float):
     """Links between visitors and members of the same group, one for each visitor and group at most."""
 
@@ -165,12 +185,11 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, threshold
         raise ValueError("the bands are laid out for similarities of 0.8 or more")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     features = docs.mapInArrow(
-        _features(shingle_words), "doc_id long, n_shingles long, digest binary, bands array<long>"
+        _features(shingle_words), "doc_id long, n_shingles long, digest binary, bands array<long>, sketch array<long>"
     ).checkpoint()
     filled = features.where("n_shingles > 0 and doc_id is not null")
     copies = filled.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
     classes = filled.join(copies.select("digest", "first_id"), "digest", "left")
-    same = classes.where("first_id < doc_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
 
     banded = classes.where("first_id is null or first_id = doc_id").select("doc_id", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last_id")).where("hub < last_id")
@@ -179,44 +198,52 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, threshold
     texts = docs.where("doc_id is not null")
     visits = shared.where("doc_id > hub").select(F.col("hub").alias("group"), "doc_id").distinct()
     hubs = shared.select(F.col("hub").alias("group"), F.col("hub").alias("doc_id")).distinct()
-    links = _confirmed_links(texts, hubs, visits, shingle_words, threshold).checkpoint()
-
-    links = links.unionByName(_links_between_components(texts, shared, links, shingle_words, threshold))
-    components = connected_components(links.unionByName(same))
-    return (
-        features.select("doc_id", "n_shingles")
-        .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
-        .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+    links = _confirmed_links(texts, hubs, visits, shingle_words, threshold)
+    groups = connected_components(links).withColumnRenamed("component", "first_group").checkpoint()
+    signed = classes.select("doc_id", "sketch")
+    more = _links_between_groups(texts, shared, groups, signed, shingle_words, threshold)
+    merged = connected_components(more).select(F.col("node").alias("first_group"), "component")
+    groups = groups.join(merged, "first_group", "left").select(
+        F.col("node").alias("class_id"), F.coalesce("component", "first_group").alias("component_id")
+    )
+    # Components that only the second pass links are single classes, which `groups` doesn't name.
+    single = merged.select(F.col("first_group").alias("class_id"), F.col("component").alias("component_id"))
+    groups = groups.unionByName(single).groupBy("class_id").agg(F.min("component_id").alias("component_id"))
+    grouped = (
+        classes.select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("class_id"))
+        .join(groups, "class_id", "left")
+        .select("doc_id", "n_shingles", F.coalesce("component_id", "class_id").alias("component_id"))
     )
+    alone = features.where("n_shingles = 0 or doc_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    return grouped.unionByName(alone).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def _links_between_components(texts: DataFrame, shared: DataFrame, links: DataFrame, words: int, threshold: float) -> DataFrame:
-    """Links that join components which share a band bucket: members of the smaller visit the larger."""
-    found = connected_components(links)
-    placed = (
-        shared.select("band", "doc_id")
-        .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+def _links_between_groups(
+    texts: DataFrame, shared: DataFrame, groups: DataFrame, sketches: DataFrame, words: int, threshold: float
+) -> DataFrame:
+    """Links (a, b) between groups that share a band bucket: documents of the smaller visit the larger."""
+    group_of = lambda rows, key: rows.join(groups.select(F.col("node").alias(key), "first_group"), key, "left").withColumn(
+        "first_group", F.coalesce("first_group", key)
     )
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    sizes = found.groupBy("component").agg(F.count("*").alias("size"))
+    placed = group_of(shared.select("band", "doc_id"), "doc_id")
+    mixed = placed.groupBy("band").agg(F.min("first_group").alias("low"), F.max("first_group").alias("high")).where("low < high")
+    sizes = groups.groupBy("first_group").agg(F.count("*").alias("size"))
     placed = (
         placed.join(mixed.select("band"), "band")
-        .join(sizes, "component", "left")
-        .select("band", "doc_id", F.struct(F.coalesce("size", F.lit(1)).alias("size"), "component").alias("rank"))
-        .checkpoint()
-    )
-    present = placed.select("band", F.col("rank").alias("target")).distinct()
-    visits = (
-        placed.join(present, (placed["band"] == present["band"]) & (placed["rank"] < present["target"]))
-        .select(F.col("target.component").alias("group"), "doc_id")
-        .distinct()
+        .join(sizes, "first_group", "left")
+        .join(sketches, "doc_id")
+        .select("band", "doc_id", F.struct(F.coalesce("size", F.lit(1)).alias("size"), "first_group").alias("rank"), "sketch")
         .checkpoint()
     )
-    targets = visits.select("group").distinct()
+    single = F.when(F.col("rank.size") == 1, F.col("sketch"))
+    present = placed.groupBy("band", F.col("rank").alias("target")).agg(F.min(single).alias("target_sketch"))
+    possible = _sketched_similarity(F.col("sketch"), F.col("target_sketch")) >= threshold - SLACK
+    here = (placed["band"] == present["band"]) & (F.col("rank") < F.col("target")) & F.coalesce(possible, F.lit(True))
+    visits = placed.join(present, here).select(F.col("target.first_group").alias("group"), "doc_id").distinct().checkpoint()
     members = (
-        targets.join(found.withColumnRenamed("component", "group"), "group", "left")
+        visits.select("group").distinct()
+        .join(groups.withColumnRenamed("first_group", "group"), "group", "left")
         .select("group", F.coalesce("node", "group").alias("doc_id"))
     )
-    return _confirmed_links(texts, members, visits, words, threshold).checkpoint()
+    links = _confirmed_links(texts, members, visits, words, threshold).checkpoint()
+    return group_of(group_of(links, "a").select(F.col("first_group").alias("x"), "b"), "b").select(F.col("x").alias("a"), F.col("first_group").alias("b"))

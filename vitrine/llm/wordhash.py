@@ -10,8 +10,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+BASE = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
@@ -25,7 +25,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
+BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 def powers(base: np.uint64, n: int) -> np.ndarray:
@@ -60,6 +60,6 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     last[bounds - 1] = inside[bounds - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_CODES[_LOWER[data]] * powers(_BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(data))[starts])
+    np.cumsum(BYTE_CODES[_LOWER[data]] * powers(BASE, len(data)), out=sums[1:])
+    hashes = mix((sums[ends] - sums[starts]) * powers(INVERSE, len(data))[starts])
     return hashes, np.searchsorted(starts, offsets)
