@@ -27,7 +27,9 @@ from vitrine.llm.wordhash import BASE, BYTE_CODES, INVERSE, mix, powers, text_by
 #: Bytes of text that a task handles at a time, and that a bucket of the sort receives on average.
 BLOCK_BYTES, BUCKET_BYTES = 2 << 20, 6 << 20
 #: Bytes of the grams whose smallest hash is the first digit.
-GRAM = 24
+GRAM = 12
+#: Strength of the compression of runs: they are most of what is shuffled.
+LEVEL = 6
 #: Bits for a place in a block of texts; the other bits of 64 are the first digit.
 PLACE_BITS = np.uint64(31)
 
@@ -105,16 +107,19 @@ def _runs(span: int, buckets: int):
         later, twin = _later_copies(hashes.of(starts, ends) + (ends - starts).astype(np.uint64), ids[doc], places)
         bucket = (digits % np.uint64(buckets)).astype(np.int64)
         bucket[twin] = -1
+        codec = pa.Codec("zstd", compression_level=LEVEL)
         by_bucket = np.argsort(bucket, kind="stable")
         for rows in np.split(by_bucket, np.flatnonzero(np.diff(bucket[by_bucket])) + 1):
             if bucket[rows[0]] < 0:
                 continue
             sent = rows[~later[rows]]
             lengths = ends - starts
-            columns = [ids[doc[rows]], places[rows].astype(np.int32), lengths[rows].astype(np.int32), later[rows], digits[sent], periodic[sent]]
+            # Ids are in order, so their differences are small; within a bucket the quotient tells digits apart.
+            columns = [np.diff(ids[doc[rows]], prepend=0), places[rows].astype(np.int32), lengths[rows].astype(np.int32), later[rows]]
+            columns += [(digits[sent] // np.uint64(buckets)).astype(np.uint32), periodic[sent]]
             packed = np.array([len(rows), len(sent)], dtype=np.int64).tobytes() + b"".join(x.tobytes() for x in columns)
             packed += _gather(data, starts[sent], lengths[sent]).tobytes()
-            yield int(bucket[rows[0]]), len(packed).to_bytes(8, "little") + pa.compress(packed, "zstd", asbytes=True)
+            yield int(bucket[rows[0]]), len(packed).to_bytes(8, "little") + codec.compress(packed, asbytes=True)
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,10 +142,10 @@ def _unpack(packed: bytes) -> tuple[np.ndarray, ...]:
     data = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
     n, sent = np.frombuffer(data, np.int64, 2)
     out, at = [], 16
-    for kind, count in ((np.int64, n), (np.int32, n), (np.int32, n), (bool, n), (np.uint64, sent), (bool, sent)):
+    for kind, count in ((np.int64, n), (np.int32, n), (np.int32, n), (bool, n), (np.uint32, sent), (bool, sent)):
         out.append(np.frombuffer(data, kind, count, at))
         at += out[-1].nbytes
-    return *out, np.frombuffer(data, np.uint8, offset=at)
+    return np.cumsum(out[0]), *out[1:], np.frombuffer(data, np.uint8, offset=at)
 
 
 def _repeated(span: int):
