@@ -27,7 +27,9 @@ from vitrine.llm.wordhash import BASE, BYTE_CODES, INVERSE, mix, powers, text_by
 #: Bytes of text that a task handles at a time, and that a bucket of the sort receives on average.
 BLOCK_BYTES, BUCKET_BYTES = 2 << 20, 6 << 20
 #: Bytes of the grams whose smallest hash is the first digit.
-GRAM = 12
+GRAM = 16
+#: Parts of a bucket that are sorted one after the other, to hold less at a time.
+PARTS = 4
 #: Strength of the compression of runs: they are most of what is shuffled.
 LEVEL = 6
 #: Bits for a place in a block of texts; the other bits of 64 are the first digit.
@@ -76,7 +78,9 @@ def _later_copies(keys: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tupl
 def _gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The given pieces of an array, one after the other."""
     ends = np.cumsum(lengths)
-    return data[np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)]
+    places = np.arange(ends[-1] if len(ends) else 0, dtype=np.int32)
+    places += np.repeat((starts - (ends - lengths)).astype(np.int32), lengths)
+    return data[places]
 
 
 def _runs(span: int, buckets: int):
@@ -162,18 +166,21 @@ def _repeated(span: int):
         _, where, count = np.unique(digits, return_inverse=True, return_counts=True)
         keep = np.flatnonzero((count[where] > 1) | periodic)
         keep = keep[np.lexsort((places[keep], ids[keep]))]
-        data = _gather(data, starts[keep], lengths[keep])
-        ids, places, lengths = ids[keep], places[keep], lengths[keep]
-        starts = np.cumsum(lengths) - lengths
-        if len(keep):
-            hashes = _Hashes(data)
-            later, twin = _later_copies(hashes.of(starts, starts + lengths) + lengths.astype(np.uint64), ids, places)
-            removed.append((ids[later], places[later], (places + lengths)[later]))
-            left = np.flatnonzero(~later & ~twin)
-            removed.append(_sorted_suffixes(hashes, ids[left], places[left], starts[left], lengths[left] - span + 1))
+        for part in range(PARTS):
+            rows = keep[where[keep] % PARTS == part]
+            if len(rows):
+                removed += _later_text(_gather(data, starts[rows], lengths[rows]), ids[rows], places[rows], lengths[rows])
         found = [np.concatenate(x) for x in zip(*removed, strict=True)]
         return pd.DataFrame(dict(zip(("doc_id", "start", "end"), found, strict=True)))
 
+    def _later_text(data, ids, places, lengths) -> list[tuple[np.ndarray, ...]]:
+        starts = np.cumsum(lengths) - lengths
+        hashes = _Hashes(data)
+        later, twin = _later_copies(hashes.of(starts, starts + lengths) + lengths.astype(np.uint64), ids, places)
+        left = np.flatnonzero(~later & ~twin)
+        whole = (ids[later], places[later], (places + lengths)[later])
+        return [whole, _sorted_suffixes(hashes, ids[left], places[left], starts[left], lengths[left] - span + 1)]
+
     def _sorted_suffixes(hashes: _Hashes, ids, places, starts, counts) -> tuple[np.ndarray, ...]:
         run = np.repeat(np.arange(len(ids)), counts)
         suffix = _gather(np.arange(len(hashes.sums)), starts, counts)
