@@ -17,6 +17,7 @@ CASES = {
     "quarterly_running_revenue": (jobs.quarterly_running_revenue, revenue_sql.QUARTERLY_RUNNING_REVENUE_SQL),
     "average_basket_trend": (jobs.average_basket_trend, revenue_sql.AVERAGE_BASKET_TREND_SQL),
     "daily_revenue": (jobs.daily_revenue, revenue_sql.DAILY_REVENUE_SQL),
+    "weekly_revenue": (jobs.weekly_revenue, revenue_sql.WEEKLY_REVENUE_SQL),
     "store_overview": (jobs.store_overview, revenue_sql.STORE_OVERVIEW_SQL),
     "monthly_active_customers": (jobs.monthly_active_customers, revenue_sql.MONTHLY_ACTIVE_CUSTOMERS_SQL),
     "monthly_orders_by_status": (jobs.monthly_orders_by_status, revenue_sql.MONTHLY_ORDERS_BY_STATUS_SQL),

@@ -6,7 +6,11 @@ import datetime as dt
 import unicodedata
 from decimal import Decimal
 
+import pytest
+from pyspark.sql.types import StructType
+
 from vitrine.plans.quality import load_counts, quarantine_rows
+from vitrine.sources.csv import read_csv
 from vitrine.sources.schemas import SCHEMAS, TABLES
 from vitrine.sources.store import validate_table
 
@@ -47,3 +51,9 @@ def test_counts_and_quarantine_agree(spark):
     assert counts["products"].rows_read == 0
     q = sorted((r.row_key, r.reason, r.rejected_rows) for r in quarantine_rows(raw).collect())
     assert q == [(2, "key_conflict", 2), (3, "null_required", 1)]
+
+
+def test_csv_with_columns_in_another_order_is_refused(spark, tmp_path):
+    (tmp_path / "pairs.csv").write_text("b,a\n1,2\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv(spark, str(tmp_path / "pairs.csv"), StructType.fromDDL("a long, b long")).collect()

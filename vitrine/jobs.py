@@ -28,6 +28,10 @@ def average_basket_trend(spark: SparkSession, path: str) -> DataFrame:
     return revenue.average_basket_trend(open_store(spark, path))
 
 
+def weekly_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return revenue.weekly_revenue(open_store(spark, path))
+
+
 def daily_revenue(spark: SparkSession, path: str) -> DataFrame:
     return revenue.daily_revenue(open_store(spark, path))
 

@@ -432,7 +432,7 @@ def customer_value_ranking(store: Store, limit: int | None = 30, tiers: tuple[fl
             F.row_number().over(w).alias("value_rank"),
             F.sum("k").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("at_or_above"),
         )
-        ranked = top.join(F.broadcast(ranks), "lifetime_value")
+        ranked = top.join(ranks, "lifetime_value")
     else:
         values = pop.groupBy("lifetime_value").agg(F.count(F.lit(1)).alias("k"))
         kw = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}

@@ -93,7 +93,8 @@ def product_revenue_ranking(store: Store, rows_per_bucket: int | None = None) ->
 
 def products_never_sold(store: Store) -> DataFrame:
     """Catalogue products with no line on a delivered order, judged by id."""
-    sold = delivered_lines(store, ()).select("product_id")
+    # One row per product and task is shuffled, however many lines a product has.
+    sold = delivered_lines(store, ()).select("product_id").distinct()
     return store.products.join(sold, "product_id", "left_anti").select(
         "product_id", "product_name", "category_id", "unit_price")
 

@@ -205,7 +205,7 @@ def status_log_winners(orders: DataFrame, raw_log: DataFrame) -> DataFrame:
 
 def apply_status_log(store: Store) -> DataFrame:
     """Validated orders with the status of their latest logged change."""
-    winners = status_log_winners(store.orders, store.raw_log().distinct())
+    winners = status_log_winners(store.orders, store.raw_log())
     return store.orders.join(winners, "order_id", "left").select(
         "order_id", "customer_id", "order_date",
         F.coalesce("log_status", "status").alias("status"),

@@ -68,6 +68,28 @@ def average_basket_trend(store: Store, periods: int = 2) -> DataFrame:
     )
 
 
+def weekly_revenue(store: Store) -> DataFrame:
+    """Delivered revenue, orders with lines and their buyers per ISO week.
+
+    A week runs from Monday to Sunday and belongs to the year of its Thursday.
+    """
+    monday = F.date_trunc("week", "order_date").cast("date")
+    thursday = F.date_add("week_start", 3)
+    return (
+        _orders_with_lines(store)
+        .groupBy(monday.alias("week_start"))
+        .agg(
+            round_money(F.sum("order_total")).alias("revenue"),
+            F.count(F.lit(1)).alias("orders"),
+            F.count_distinct("customer_id").alias("buyers"),
+        )
+        .select(
+            F.format_string("%04d-W%02d", F.year(thursday), F.weekofyear("week_start")).alias("week"),
+            "week_start", "revenue", "orders", "buyers",
+        )
+    )
+
+
 def daily_revenue(store: Store) -> DataFrame:
     """Delivered revenue, orders with lines and their lines per calendar day."""
     return (

@@ -31,6 +31,12 @@ SELECT order_date, CAST(round(sum(amount), 2) AS DECIMAL(38,2)) AS revenue,
        count(DISTINCT order_id) AS orders, count(*) AS lines
 FROM dl GROUP BY order_date""")
 
+WEEKLY_REVENUE_SQL = with_validated(_LINES + """
+SELECT strftime(o.order_date, '%G-W%V') AS week, CAST(date_trunc('week', o.order_date) AS DATE) AS week_start,
+       CAST(round(sum(amount), 2) AS DECIMAL(38,2)) AS revenue,
+       count(DISTINCT o.order_id) AS orders, count(DISTINCT o.customer_id) AS buyers
+FROM dl JOIN v_shop_orders o USING (order_id) GROUP BY 1, 2""")
+
 MONTHLY_ACTIVE_CUSTOMERS_SQL = with_validated("""
 SELECT strftime(order_date, '%Y-%m') AS month, count(DISTINCT customer_id) AS active_customers,
        count(DISTINCT order_id) AS delivered_orders

@@ -35,8 +35,11 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV written by :func:`write_csv` with a declared schema."""
+    """Read CSV written by :func:`write_csv` with a declared schema.
+
+    A header that names other columns, or the same ones in another order, is an error.
+    """
     return (spark.read.schema(schema).options(**_COMMON)
-            .option("multiLine", "true").option("mode", "FAILFAST")
+            .option("multiLine", "true").option("mode", "FAILFAST").option("enforceSchema", "false")
             .option("nullValue", _NULL_MARK).option("emptyValue", "")
             .csv(path))
