@@ -3,8 +3,8 @@
 A document's lines are cut into chunks where a rolling hash over the last two
 line hashes meets a condition. A boundary depends on the lines around it alone,
 so an insertion moves no boundary but its neighbours, and copied passages fall
-into equal chunks wherever they stand. Chunks are counted by hash; for repeated
-ones the smallest and largest text of the hash are compared byte by byte.
+into equal chunks wherever they stand. Chunks are counted by hash; those whose
+hash recurs are compared byte by byte.
 """
 
 from __future__ import annotations
@@ -75,14 +75,10 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     cut = docs.where("doc_id is not null").mapInArrow(_cut, "doc_id long, number long, n_lines long, chunk string")
     place = F.struct("doc_id", "number")
     keyed = cut.select(F.xxhash64("chunk").alias("hash"), F.octet_length("chunk").alias("size"), "doc_id", "number", "chunk")
-    first = keyed.groupBy("hash", "size").agg(
-        F.min(place).alias("first"), F.max(place).alias("last"), F.min("chunk").alias("low"), F.max("chunk").alias("high")
-    ).where("first < last")
-    equal = first.where("low = high").select("hash", "size", "first")
-    later = keyed.select("hash", "size", "doc_id", "number").join(equal, ["hash", "size"]).where(place > F.col("first"))
-    # Texts that differ under one hash are told apart by the texts themselves.
-    mixed = keyed.join(first.where("low <> high").select("hash", "size"), ["hash", "size"], "left_semi")
-    own = mixed.groupBy("chunk").agg(F.min(place).alias("first"))
-    later = later.select("doc_id", "number").unionByName(mixed.join(own, "chunk").where(place > F.col("first")).select("doc_id", "number"))
+    hashes = keyed.groupBy("hash", "size").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low < high")
+    # Only chunks whose hash recurs are compared, and the text itself is the key.
+    recurring = keyed.join(hashes.select("hash", "size"), ["hash", "size"])
+    first = recurring.groupBy("chunk").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    later = recurring.join(first.select("chunk", "first"), "chunk").where(place > F.col("first"))
     repeated = later.groupBy("doc_id").agg(F.collect_set("number").alias("repeated"))
     return docs.join(repeated, "doc_id", "left").mapInArrow(_keep, "doc_id long, n_lines long, n_removed long, text string")
