@@ -3,12 +3,16 @@
 A document's lines are cut into chunks where a rolling hash over the last two
 line hashes meets a condition. A boundary depends on the lines around it alone,
 so an insertion moves no boundary but its neighbours, and copied passages fall
-into equal chunks wherever they stand. Chunks are counted by hash; those whose
-hash recurs are compared byte by byte.
+into equal chunks wherever they stand.
+
+Repeats within a document are found where it is cut. Across documents, only
+hashes are counted at first; the text of a chunk travels when its hash recurs,
+and the copies of one hash are compared byte by byte.
 """
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections.abc import Iterator
 
@@ -34,26 +38,51 @@ def chunks(text: str) -> list[tuple[int, str]]:
     return [*found, (len(lines), "\n".join(lines))] if lines else found
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _passages(text: str | None) -> dict[str, bytes]:
+    """The hash of each distinct chunk that can be removed."""
+    found = {chunk for n, chunk in chunks(text or "") if n >= LEAST_LINES and chunk.strip()}
+    return {chunk: hashlib.blake2b(chunk.encode(), digest_size=16).digest() for chunk in found}
+
+
+def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [
-            (doc_id, number, n, chunk)
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True)
-            for number, (n, chunk) in enumerate(chunks(text or ""))
-            if n >= LEAST_LINES and chunk.strip()
-        ]
-        names, kinds = ("doc_id", "number", "n_lines", "chunk"), (pa.int64(), pa.int64(), pa.int64(), pa.string())
-        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kinds[i]) for i in range(4)], list(names))
+        hashes = [list(_passages(text.as_py()).values()) for text in batch["text"]]
+        ids = batch["doc_id"].take(pa.array([i for i, own in enumerate(hashes) for _ in own], pa.int64()))
+        yield pa.RecordBatch.from_arrays([ids, pa.array([h for own in hashes for h in own], pa.binary())], ["doc_id", "hash"])
+
+
+def _shared_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(hash, chunk) of the chunks whose hash other documents have too, each once a batch."""
+    for batch in batches:
+        found = set()
+        for text, shared in zip(batch["text"], batch["shared"].to_pylist(), strict=True):
+            if shared:
+                shared = set(shared)
+                found.update((h, chunk) for chunk, h in _passages(text.as_py()).items() if h in shared)
+        rows = list(found)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([h for h, _ in rows], pa.binary()), pa.array([chunk for _, chunk in rows], pa.string())], ["hash", "chunk"]
+        )
 
 
 def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         total, gone, texts = [], [], []
-        for text, repeated in zip(batch["text"].to_pylist(), batch["repeated"].to_pylist(), strict=True):
-            repeated, parts = set(repeated or ()), chunks(text or "")
+        for doc_id, text, repeated in zip(batch["doc_id"], batch["text"].to_pylist(), batch["repeated"].to_pylist(), strict=True):
+            parts, removed, left, seen = chunks(text or ""), 0, [], set()
+            if repeated:
+                repeated = set(repeated)
+                seen = {chunk for chunk, h in _passages(text).items() if h in repeated}
+            for n, chunk in parts:
+                if chunk in seen:
+                    removed += n
+                    continue
+                left.append(chunk)
+                if doc_id.is_valid and n >= LEAST_LINES and chunk.strip():
+                    seen.add(chunk)
             total.append(sum(n for n, _ in parts) if text else 0)
-            gone.append(sum(n for i, (n, _) in enumerate(parts) if i in repeated))
-            texts.append("\n".join(chunk for i, (_, chunk) in enumerate(parts) if i not in repeated))
+            gone.append(removed)
+            texts.append("\n".join(left))
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array(total, pa.int64()), pa.array(gone, pa.int64()), pa.array(texts, pa.string())],
             ["doc_id", "n_lines", "n_removed", "text"],
@@ -69,16 +98,18 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
     A null text is empty and has no lines. Chunks of white space alone stay.
     Rows that repeat a doc_id are one document and don't repeat each other. Rows
-    without a doc_id stay whole and are compared with nothing.
+    without a doc_id stay whole and are compared with nothing. Should different
+    chunks ever share a 128-bit hash, the comparison finds them and they stay.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    cut = docs.where("doc_id is not null").mapInArrow(_cut, "doc_id long, number long, n_lines long, chunk string")
-    place = F.struct("doc_id", "number")
-    keyed = cut.select(F.xxhash64("chunk").alias("hash"), F.octet_length("chunk").alias("size"), "doc_id", "number", "chunk")
-    hashes = keyed.groupBy("hash", "size").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low < high")
-    # Only chunks whose hash recurs are compared, and the text itself is the key.
-    recurring = keyed.join(hashes.select("hash", "size"), ["hash", "size"])
-    first = recurring.groupBy("chunk").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
-    later = recurring.join(first.select("chunk", "first"), "chunk").where(place > F.col("first"))
-    repeated = later.groupBy("doc_id").agg(F.collect_set("number").alias("repeated"))
+    hashes = docs.where("doc_id is not null").mapInArrow(_hashes, "doc_id long, hash binary")
+    recurring = hashes.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
+    shared = hashes.join(recurring.select("hash", "first_id"), "hash").checkpoint()
+
+    # Both joins below deal out the documents by id in the same way, so Spark shuffles their texts once.
+    of_document = shared.groupBy("doc_id").agg(F.collect_set("hash").alias("shared"))
+    texts = docs.join(of_document, "doc_id", "left").mapInArrow(_shared_texts, "hash binary, chunk string")
+    unequal = texts.groupBy("hash").agg(F.min("chunk").alias("low"), F.max("chunk").alias("high")).where("low < high")
+    later = shared.where("doc_id > first_id").join(unequal, "hash", "left_anti")
+    repeated = later.groupBy("doc_id").agg(F.collect_set("hash").alias("repeated"))
     return docs.join(repeated, "doc_id", "left").mapInArrow(_keep, "doc_id long, n_lines long, n_removed long, text string")
