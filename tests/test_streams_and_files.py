@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -12,34 +13,60 @@ from tests.conftest import data_dir, normalise
 from vitrine import jobs
 from vitrine.plans import customers
 from vitrine.plans.quality import apply_status_log
+from vitrine.plans.revenue import daily_revenue
 from vitrine.sources.csv import read_csv, write_csv
 from vitrine.sources.schemas import SCHEMAS
 from vitrine.sources.store import open_store, read_validated_store
 from vitrine.streaming import jobs as streams
-from vitrine.streaming.sources import stream_table
 
 
-def test_order_ingest_restart_stores_each_row_once(spark):
-    path = data_dir("odd")
-    work = tempfile.mkdtemp(prefix="ingest-")
-    for _ in range(2):  # the second run resumes from the checkpoint and adds nothing
-        streams.ingest_orders(stream_table(spark, path, "shop_orders"), f"{work}/t", f"{work}/ck")
-    stored = spark.read.parquet(f"{work}/t")
-    raw = spark.read.parquet(f"{path}/shop_orders.parquet")
-    assert stored.count() == raw.distinct().count()
-    assert stored.exceptAll(raw.distinct()).count() == 0
+def in_files(spark, folder, **parts):
+    """The odd tables dealt out over several files, so that each stream arrives in many micro-batches."""
+    for table, n in parts.items():
+        spark.read.parquet(f"{data_dir('odd')}/{table}.parquet").repartition(n).write.parquet(f"{folder}/{table}.parquet")
+    return folder
 
 
-def test_status_merge_restart_equals_batch_merge(spark):
-    path = data_dir("odd")
-    store = open_store(spark, path)
-    work = tempfile.mkdtemp(prefix="merge-")
-    want = normalise(apply_status_log(store).collect())
-    first = normalise(streams.stream_status_merge(store, path, work).collect())
-    # A restart on the same checkpoint finds no new messages and rewrites the same table.
-    again = normalise(streams.stream_status_merge(store, path, work).collect())
-    assert first == want
-    assert again == want
+def rerun_last_batch(work):
+    """Take back the last commit, as if the job had stopped after it wrote the batch and before it said so."""
+    commits = [p for p in (Path(work) / "_checkpoint/commits").iterdir() if p.name.isdigit()]
+    last = max(commits, key=lambda p: int(p.name))
+    last.unlink()
+    (last.parent / f".{last.name}.crc").unlink(missing_ok=True)
+    assert len(commits) > 1
+
+
+def assert_resumes(run, work, want):
+    want = normalise(want.collect())
+    assert normalise(run().collect()) == want
+    rerun_last_batch(work)
+    assert normalise(run().collect()) == want
+
+
+def test_order_ingest_stores_each_row_once_over_restarts(spark, tmp_path):
+    source = in_files(spark, f"{tmp_path}/in", shop_orders=4)
+    want = spark.read.parquet(f"{source}/shop_orders.parquet").distinct()
+    assert_resumes(lambda: streams.stream_order_ingest(spark, source, f"{tmp_path}/work", 1), f"{tmp_path}/work", want)
+
+
+def test_status_merge_equals_batch_merge_over_restarts(spark, tmp_path):
+    source, store = in_files(spark, f"{tmp_path}/in", order_status_log=4), open_store(spark, data_dir("odd"))
+    run = lambda: streams.stream_status_merge(store, source, f"{tmp_path}/work", 1)
+    assert_resumes(run, f"{tmp_path}/work", apply_status_log(store))
+
+
+def test_status_counts_keep_messages_that_are_months_late(spark, tmp_path):
+    # Made-up messages: the last file repeats the first message and brings one from half a year earlier.
+    day = lambda m: dt.datetime(2024, m, 1, 12)
+    files = [[(1, 1, "Livrée", day(9), day(9))], [(2, 1, "Annulée", day(10), day(10))],
+             [(1, 1, "Livrée", day(9), day(9)), (3, 2, "Livrée", day(3), day(10)), (4, 2, "livrée", day(3), day(10))]]
+    for rows in files:
+        spark.createDataFrame(rows, SCHEMAS["order_status_log"]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in/order_status_log.parquet")
+    want = spark.createDataFrame(
+        [(dt.date(2024, 3, 1), "Livrée", 1), (dt.date(2024, 9, 1), "Livrée", 1), (dt.date(2024, 10, 1), "Annulée", 1)],
+        "change_date date, status string, messages long")
+    run = lambda: streams.stream_daily_status_counts(spark, f"{tmp_path}/in", f"{tmp_path}/work", 1)
+    assert_resumes(run, f"{tmp_path}/work", want)
 
 
 def test_sample_keeps_whole_customers(spark):
@@ -100,16 +127,8 @@ def test_built_store_reads_back(spark):
     assert store.items.count() == counts["order_items"]
 
 
-def test_daily_revenue_stream_over_many_batches(spark):
-    from vitrine.plans.revenue import daily_revenue
-
-    source = data_dir("odd")
-    folder = tempfile.mkdtemp(prefix="daily-")
-    # Split both tables into several files so each stream arrives in many micro-batches,
-    # with repeated rows and conflicting keys landing in later batches.
-    for table, parts in (("shop_orders", 5), ("order_items", 7)):
-        df = spark.read.parquet(f"{source}/{table}.parquet")
-        df.repartition(parts).write.mode("overwrite").parquet(f"{folder}/{table}.parquet")
-    got = streams.stream_daily_revenue(spark, folder, f"{folder}/work", max_files_per_trigger=1)
-    want = daily_revenue(open_store(spark, source))
-    assert normalise(got.collect()) == normalise(want.collect())
+def test_daily_revenue_equals_the_report_over_restarts(spark, tmp_path):
+    # Repeated rows and conflicting keys land in later batches than the rows they concern.
+    source = in_files(spark, f"{tmp_path}/in", shop_orders=3, order_items=4)
+    run = lambda: streams.stream_daily_revenue(spark, source, f"{tmp_path}/work", 1)
+    assert_resumes(run, f"{tmp_path}/work", daily_revenue(open_store(spark, data_dir("odd"))))

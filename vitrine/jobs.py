@@ -312,29 +312,30 @@ def apply_status_log_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------- streams
+# A stream resumes when it gets the work folder of an earlier run; without one it starts anew.
 
-def stream_order_ingest(spark: SparkSession, path: str) -> DataFrame:
+def stream_order_ingest(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
     from vitrine.sources.workspace import run_folder
     from vitrine.streaming import jobs as streams
-    return streams.stream_order_ingest(spark, path, run_folder(spark, "stream_order_ingest"))
+    return streams.stream_order_ingest(spark, path, work or run_folder(spark, "stream_order_ingest"))
 
 
-def stream_status_merge(spark: SparkSession, path: str) -> DataFrame:
+def stream_status_merge(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
     from vitrine.sources.workspace import run_folder
     from vitrine.streaming import jobs as streams
-    return streams.stream_status_merge(open_store(spark, path), path, run_folder(spark, "stream_status_merge"))
+    return streams.stream_status_merge(open_store(spark, path), path, work or run_folder(spark, "stream_status_merge"))
 
 
-def stream_daily_status_counts(spark: SparkSession, path: str) -> DataFrame:
+def stream_daily_status_counts(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
     from vitrine.sources.workspace import run_folder
     from vitrine.streaming import jobs as streams
-    return streams.stream_daily_status_counts(spark, path, run_folder(spark, "stream_daily_status_counts"))
+    return streams.stream_daily_status_counts(spark, path, work or run_folder(spark, "stream_daily_status_counts"))
 
 
-def stream_daily_revenue(spark: SparkSession, path: str) -> DataFrame:
+def stream_daily_revenue(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
     from vitrine.sources.workspace import run_folder
     from vitrine.streaming import jobs as streams
-    return streams.stream_daily_revenue(spark, path, run_folder(spark, "stream_daily_revenue"))
+    return streams.stream_daily_revenue(spark, path, work or run_folder(spark, "stream_daily_revenue"))
 
 
 # -------------------------------------------------------------------- models

@@ -2,8 +2,6 @@
 
 Every job reads its source as a file stream in arrival order, keeps its
 progress in a checkpoint folder, and writes through ``foreachBatch`` into
-per-batch partitions (``batch_id=<n>``) that a replayed batch overwrites, so a
-restart after a stop neither loses nor doubles rows.  The Spark jobs run
-with ``Trigger.AvailableNow`` when driven to completion; the same plans run
-continuously with a processing-time trigger.
+folders that belong to one micro-batch.  A replayed batch replaces its own
+output, so a restart after a stop neither loses nor doubles rows.
 """

@@ -1,232 +1,173 @@
-"""The streaming jobs: order ingest, status merge, daily status counts, daily revenue."""
+"""The streaming jobs: order ingest, status merge, daily status counts, daily revenue.
+
+Each job keeps everything in its ``work`` folder.  Run again with the same
+folder, it resumes where it stopped.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.functions.periods import utc_date
 from vitrine.functions.status import CANONICAL_STATUSES
+from vitrine.plans.revenue import daily_revenue
 from vitrine.sources.schemas import SCHEMAS
 from vitrine.sources.store import Store, validate_table
 from vitrine.streaming.sources import stream_table
+from vitrine.streaming.tables import PublishedTable, land_new_rows, land_rows, landed_rows
 
 
-def _run(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
-def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    # A replayed batch overwrites its own partition, so rows land once.
-    df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
-
-
-def _read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
-    except Exception as err:  # nothing written yet
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) or "UNABLE_TO_INFER" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+def run_batches(stream: DataFrame, of_batch: Callable[[DataFrame, int], None], work: str, available_now: bool = True) -> None:
+    """Hand each micro-batch to ``of_batch``: until the input is used up, or every minute until stopped."""
+    writer = stream.writeStream.foreachBatch(of_batch).option("checkpointLocation", f"{work}/_checkpoint")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer.start().awaitTermination()
 
 
 # ------------------------------------------------------------------ order ingest
 
-def ingest_orders(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> None:
-    """Append incoming order rows to the stored table, dropping exact repeats.
+def stream_order_ingest(spark: SparkSession, root: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Append incoming order rows to the table ``<work>/orders`` and return it.
 
-    Spark keeps every row already stored in its deduplication state, so a
-    repeat that arrives much later is still recognised; rows that differ in
-    any column are all stored.  The file sink commits each batch exactly once.
+    An exact repeat of a stored row is not stored again, however late it
+    arrives; rows that differ in any column are all stored.
     """
-    writer = (stream.dropDuplicates().writeStream.format("parquet").outputMode("append")
-              .option("path", table).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    _run(writer.start())
-
-
-def stream_order_ingest(spark: SparkSession, root: str, work: str) -> DataFrame:
-    """Stream shop_orders into ``<work>/orders`` and return the stored table."""
-    ingest_orders(stream_table(spark, root, "shop_orders"), f"{work}/orders", f"{work}/_checkpoint")
-    return spark.read.schema(SCHEMAS["shop_orders"]).parquet(f"{work}/orders")
+    table = f"{work}/orders"
+    stream = stream_table(spark, root, "shop_orders", max_files_per_trigger)
+    run_batches(stream, lambda batch, n: land_new_rows(batch, table, n, "order_date"), work)
+    return landed_rows(spark, table, SCHEMAS["shop_orders"])
 
 
 # ------------------------------------------------------------------ status merge
 
-def merge_status_stream(stream: DataFrame, orders: DataFrame, updates: str, checkpoint: str,
-                        available_now: bool = True) -> None:
-    """Upsert each micro-batch of status messages as per-order winners.
+def merge_statuses(current: DataFrame, messages: DataFrame) -> DataFrame:
+    """Give each order the status of its greatest (changed_at, log_id) so far.
 
-    Each batch keeps, per known order, its message with the greatest
-    (changed_at, log_id); the current status is the greatest over all
-    batches.  The maximum ignores repeats and arrival order, so late,
-    repeated or replayed messages cannot move an order backwards.
+    The greatest message is the same in whatever order, and however often,
+    messages arrive, so a late or repeated one never moves an order backwards.
     """
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        best = batch.filter(F.col("status").isNotNull()).join(orders.select("order_id"), "order_id", "left_semi")
-        best = best.groupBy("order_id").agg(F.max(F.struct("changed_at", "log_id", "status")).alias("w"))
-        _write_batch(best.select("order_id", "w.changed_at", "w.log_id", "w.status"), updates, batch_id)
-
-    writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    _run(writer.start())
-
-
-def current_status(orders: DataFrame, updates: DataFrame) -> DataFrame:
-    """Orders with the status of their greatest stored update."""
-    latest = updates.groupBy("order_id").agg(F.max(F.struct("changed_at", "log_id", "status")).alias("w")).select(
-        "order_id", F.col("w.status").alias("log_status"), F.col("w.changed_at").alias("log_changed_at"))
-    return orders.join(latest, "order_id", "left").select(
-        "order_id", "customer_id", "order_date",
-        F.coalesce("log_status", "status").alias("status"),
-        F.col("status").alias("previous_status"),
-        F.col("log_changed_at").alias("status_changed_at"),
-        F.col("log_status").isNotNull().alias("from_log"),
+    change = F.struct("changed_at", "log_id", "status")
+    latest = messages.where("status is not null").groupBy("order_id").agg(F.max(change).alias("new"))
+    applied = F.struct(F.col("status_changed_at").alias("changed_at"), "log_id", "status")
+    return (
+        current.join(latest, "order_id", "left")
+        .withColumn("change", F.greatest(F.when(F.col("from_log"), applied), F.col("new")))
+        .select("order_id", "customer_id", "order_date", F.coalesce("change.status", "previous_status").alias("status"),
+                "previous_status", F.col("change.changed_at").alias("status_changed_at"),
+                F.col("change").isNotNull().alias("from_log"), F.col("change.log_id").alias("log_id"))
     )
 
 
-def stream_status_merge(store: Store, root: str, work: str) -> DataFrame:
-    """Apply the streamed status log to the validated orders; write and return the current table."""
-    spark = store.spark
-    updates = f"{work}/status_updates"
-    merge_status_stream(stream_table(spark, root, "order_status_log"), store.orders, updates, f"{work}/_checkpoint")
-    update_schema = T.StructType([
-        T.StructField("order_id", T.LongType()), T.StructField("changed_at", T.TimestampType()),
-        T.StructField("log_id", T.LongType()), T.StructField("status", T.StringType()),
-    ])
-    current = current_status(store.orders, _read_batches(spark, updates, update_schema))
-    current.write.mode("overwrite").parquet(f"{work}/current_orders")
-    return spark.read.parquet(f"{work}/current_orders")
+def stream_status_merge(store: Store, root: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the table ``<work>/current_orders`` at the latest logged status of each order, and return it.
+
+    The validated orders are its first version; every micro-batch publishes the next one.
+    """
+    table = PublishedTable(store.spark, f"{work}/current_orders")
+    if table.read() is None:
+        table.publish(store.orders.select(
+            "order_id", "customer_id", "order_date", "status", F.col("status").alias("previous_status"),
+            F.lit(None).cast("timestamp").alias("status_changed_at"), F.lit(False).alias("from_log"),
+            F.lit(None).cast("long").alias("log_id")), -1)
+    stream = stream_table(store.spark, root, "order_status_log", max_files_per_trigger)
+    run_batches(stream, lambda batch, n: table.publish(merge_statuses(table.read(before=n), batch), n), work)
+    return table.read().drop("log_id")
 
 
 # ----------------------------------------------------------- daily status counts
 
-def count_status_stream(stream: DataFrame, table: str, checkpoint: str, lateness: str = "30 days",
-                        available_now: bool = True) -> None:
-    """Count canonical status messages per change day and status.
+def stream_daily_status_counts(spark: SparkSession, root: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Count status messages per day of change and canonical status in ``<work>/daily_status_counts``; return the counts.
 
-    Repeated messages count once: deduplication by log_id keeps its state
-    only within the lateness window on changed_at, so state stays bounded
-    while messages up to that late still count.  Each batch rewrites the
-    whole result, one row per day and status.
+    A repeated message (same log_id) counts once and a late one always counts:
+    new messages are told from repeats by the stored ones of the same months.
     """
-    counted = (
-        stream.filter(F.col("status").isin(*CANONICAL_STATUSES))
-        .withWatermark("changed_at", lateness)
-        .dropDuplicatesWithinWatermark(["log_id"])
-        .groupBy(utc_date(F.col("changed_at")).alias("change_date"), "status")
-        .agg(F.count(F.lit(1)).alias("messages"))
-    )
+    table, messages = PublishedTable(spark, f"{work}/daily_status_counts"), f"{work}/messages"
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
-
-    writer = counted.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    _run(writer.start())
+    def count(batch: DataFrame, n: int) -> None:
+        found = batch.where(F.col("status").isin(*CANONICAL_STATUSES) & F.col("log_id").isNotNull()).select(
+            utc_date(F.col("changed_at")).alias("change_date"), "status", "log_id")
+        land_new_rows(found, messages, n, "change_date")
+        new = landed_rows(spark, messages, found.schema, n + 1, F.col("batch_id") == n)
+        counts = new.groupBy("change_date", "status").agg(F.count("*").alias("messages"))
+        earlier = table.read(before=n)
+        if earlier is not None:
+            counts = counts.unionByName(earlier).groupBy("change_date", "status").agg(F.sum("messages").alias("messages"))
+        table.publish(counts, n)
 
-
-def stream_daily_status_counts(spark: SparkSession, root: str, work: str) -> DataFrame:
-    count_status_stream(stream_table(spark, root, "order_status_log"), f"{work}/daily_status_counts",
-                        f"{work}/_checkpoint")
-    return spark.read.parquet(f"{work}/daily_status_counts").select(
-        "change_date", "status", F.col("messages").cast("bigint"))
+    run_batches(stream_table(spark, root, "order_status_log", max_files_per_trigger), count, work)
+    counts = table.read()
+    return counts if counts is not None else spark.createDataFrame([], "change_date date, status string, messages long")
 
 
 # ----------------------------------------------------------------- daily revenue
 
-def _daily_revenue_from(orders_raw: DataFrame, items_raw: DataFrame) -> DataFrame:
-    from vitrine.plans.revenue import daily_revenue
-
-    orders = validate_table(orders_raw, "shop_orders")
-    items = validate_table(items_raw, "order_items")
-    store = Store(categories=None, products=None, customers=None, orders=orders, items=items, status_log=None)
-    return daily_revenue(store)
+def _both_streams(spark: SparkSession, root: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Orders and order lines as one stream with a column for each table; a row fills one of them."""
+    tables = ("shop_orders", "order_items")
+    row = lambda t, own: F.struct(*SCHEMAS[t].fieldNames()) if t == own else F.lit(None).cast(SCHEMAS[t])
+    orders, items = (
+        stream_table(spark, root, own, max_files_per_trigger).select(*(row(t, own).alias(t) for t in tables)) for own in tables
+    )
+    return orders.unionByName(items)
 
 
-def touched_days(orders: DataFrame, items: DataFrame, batch: DataFrame, table: str) -> DataFrame:
-    """Order days whose daily figures a newly landed batch can change.
+def touched_days(orders: DataFrame, items: DataFrame, new_orders: DataFrame, new_items: DataFrame) -> DataFrame:
+    """Order days whose figures new rows can change, given all landed rows.
 
-    A batch of orders touches the days of every landed version of its order
-    ids (a late conflicting copy removes an order from another day); a batch
-    of lines touches the days of the orders of every landed version of its
-    line ids.
+    These are the days of every landed version of the new orders, and of the
+    orders of every landed version of the new lines: a late conflicting copy
+    takes earlier rows of its key out of the result.
     """
-    if table == "shop_orders":
-        order_ids = batch.select("order_id").distinct()
-    else:
-        line_ids = batch.select("order_item_id").distinct()
-        order_ids = items.join(line_ids, "order_item_id", "left_semi").select("order_id").distinct()
+    lines = items.join(new_items.select("order_item_id").distinct(), "order_item_id", "left_semi")
+    order_ids = new_orders.select("order_id").union(lines.select("order_id")).distinct()
     return orders.join(order_ids, "order_id", "left_semi").select("order_date").distinct()
 
 
-def recompute_days(orders: DataFrame, items: DataFrame, days: DataFrame) -> DataFrame:
-    """Daily revenue of ``days`` from the landed rows, with tombstones for days left empty.
+def revenue_of_days(orders: DataFrame, items: DataFrame, days: DataFrame) -> DataFrame:
+    """Daily revenue of ``days`` from all landed rows.
 
-    Validation needs every version of a key, so the subsets keep all landed
-    rows of each order id dated on one of the days and of each line id
-    pointing at one of those orders.
+    Validation needs every version of a key, so all landed rows of each order
+    with a version on one of the days are used, and of each line with a version
+    in one of those orders.
     """
     keys = orders.join(days, "order_date", "left_semi").select("order_id").distinct()
-    order_rows = orders.join(keys, "order_id", "left_semi")
     line_ids = items.join(keys, "order_id", "left_semi").select("order_item_id").distinct()
-    line_rows = items.join(line_ids, "order_item_id", "left_semi")
-    daily = _daily_revenue_from(order_rows, line_rows).join(days, "order_date", "left_semi")
-    return days.join(daily, "order_date", "left").select(
-        "order_date", "revenue", "orders", "lines", F.col("revenue").isNull().alias("deleted"))
-
-
-def current_daily(updates: DataFrame) -> DataFrame:
-    """The latest computed row of every day, tombstoned days left out."""
-    latest = updates.groupBy("order_date").agg(
-        F.max_by(F.struct("revenue", "orders", "lines", "deleted"), F.struct("version", "seq")).alias("d"))
-    return latest.filter(~F.col("d.deleted")).select(
-        "order_date", "d.revenue", F.col("d.orders").cast("bigint").alias("orders"),
-        F.col("d.lines").cast("bigint").alias("lines"))
-
-
-_DAILY_UPDATES = T.StructType([
-    T.StructField("order_date", T.DateType()), T.StructField("revenue", T.DecimalType(38, 2)),
-    T.StructField("orders", T.LongType()), T.StructField("lines", T.LongType()),
-    T.StructField("deleted", T.BooleanType()), T.StructField("version", T.TimestampType()),
-    T.StructField("seq", T.LongType()),
-])
+    store = Store(
+        categories=None, products=None, customers=None, status_log=None,
+        orders=validate_table(orders.join(keys, "order_id", "left_semi"), "shop_orders"),
+        items=validate_table(items.join(line_ids, "order_item_id", "left_semi"), "order_items"),
+    )
+    return daily_revenue(store).join(days, "order_date", "left_semi")
 
 
 def stream_daily_revenue(spark: SparkSession, root: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep daily delivered revenue current while orders and lines arrive as two streams.
-
-    Both streams land their rows in per-batch partitions.  After a batch
-    lands, only the days it can change are recomputed, with the store's
-    validation rules over every landed version of the keys involved, and
-    written as per-day updates; the daily table is the latest update of each
-    day.  A line that arrives before its order, or a conflicting copy of a
-    key that arrives late, is reflected as soon as it lands.
+    """Keep daily delivered revenue current in ``<work>/daily_revenue`` while orders and lines arrive; return it.
+
+    Both tables arrive in one query.  Each micro-batch lands its rows, computes
+    the days they can change anew and publishes the daily table, so a line that
+    comes before its order, or a late conflicting copy, counts as soon as it lands.
     """
-    landed = {t: f"{work}/landed/{t}" for t in ("shop_orders", "order_items")}
-    updates = f"{work}/daily_updates"
-    sequence = {"n": 0}
-
-    def landed_rows(table: str) -> DataFrame:
-        return _read_batches(spark, landed[table], SCHEMAS[table])
-
-    for table in ("shop_orders", "order_items"):
-        def land(batch: DataFrame, batch_id: int, table: str = table) -> None:
-            _write_batch(batch, landed[table], batch_id)
-            orders, items = landed_rows("shop_orders"), landed_rows("order_items")
-            days = touched_days(orders, items, batch, table)
-            sequence["n"] += 1
-            changed = recompute_days(orders, items, days).select(
-                "*", F.current_timestamp().alias("version"), F.lit(sequence["n"]).cast("long").alias("seq"))
-            changed.write.mode("overwrite").parquet(f"{updates}/source={table}/batch_id={batch_id}")
-
-        query = (stream_table(spark, root, table, max_files_per_trigger).writeStream.foreachBatch(land)
-                 .option("checkpointLocation", f"{work}/_checkpoint/{table}").trigger(availableNow=True).start())
-        _run(query)
-    current = current_daily(spark.read.schema(_DAILY_UPDATES).parquet(updates))
-    current.write.mode("overwrite").parquet(f"{work}/daily_revenue")
-    return spark.read.parquet(f"{work}/daily_revenue")
+    table = PublishedTable(spark, f"{work}/daily_revenue")
+
+    def update(batch: DataFrame, n: int) -> None:
+        rows = []
+        for name in ("shop_orders", "order_items"):
+            folder, schema = f"{work}/landed/{name}", SCHEMAS[name]
+            land_rows(batch.where(F.col(name).isNotNull()).select(f"{name}.*"), folder, n)
+            rows.append((landed_rows(spark, folder, schema, n + 1), landed_rows(spark, folder, schema, n + 1, F.col("batch_id") == n)))
+        (orders, new_orders), (items, new_items) = rows
+        days = touched_days(orders, items, new_orders, new_items).checkpoint()
+        daily = revenue_of_days(orders, items, days)
+        earlier = table.read(before=n)
+        table.publish(daily if earlier is None else daily.unionByName(earlier.join(days, "order_date", "left_anti")), n)
+
+    run_batches(_both_streams(spark, root, max_files_per_trigger), update, work)
+    daily = table.read()
+    empty = T.StructType([T.StructField("order_date", T.DateType()), T.StructField("revenue", T.DecimalType(38, 2)),
+                          T.StructField("orders", T.LongType()), T.StructField("lines", T.LongType())])
+    return daily if daily is not None else spark.createDataFrame([], empty)
