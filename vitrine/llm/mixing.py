@@ -24,6 +24,9 @@ TOPIC_PATTERNS = {
     "tabular": r" \| [^\n|]* \| ",
 }
 
+#: Cells that one task scales. As many are also broadcast to the documents; more are joined by a shuffle.
+CELLS_PER_TASK = 100_000
+
 
 def topic(text: Column) -> Column:
     """The topic of a whole text; null is "general"."""
@@ -58,21 +61,24 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     Sweeps end when no marginal is off by more than ``tolerance`` of all tokens.
     Targets that no mixture of the cells meets raise an error after ``sweeps``.
     """
-    total = cells.agg(F.sum("tokens")).first()[0]
+    n, total = cells.agg(F.count("*"), F.sum("tokens")).first()
+    # In as few parts as their number needs, a sweep over the cells shuffles little or nothing.
+    parts = 1 + n // CELLS_PER_TASK
+    cells = cells.coalesce(parts)
     if not total:
         return cells.withColumn("factor", F.lit(0.0))
     wanted = {}
     for name, target in targets.items():
         shares = cells.select(name).distinct().join(target.withColumnRenamed("value", name), name, "left").fillna(0.0, ["share"])
         whole = shares.agg(F.sum("share")).first()[0]
-        wanted[name] = shares.select(name, (F.col("share") / whole).alias("wanted")).checkpoint()
+        wanted[name] = shares.select(name, (F.col("share") / whole).alias("wanted")).checkpoint().coalesce(parts)
     cells = cells.withColumn("scaled", F.col("tokens") / total)
     marginal = lambda name: cells.groupBy(name).agg(F.sum("scaled").alias("got")).join(wanted[name], name)
     for _ in range(sweeps):
         for name in wanted:
             factors = marginal(name).select(name, F.when(F.col("got") > 0, F.col("wanted") / F.col("got")).otherwise(0.0).alias("step"))
             cells = cells.join(factors, name).withColumn("scaled", F.col("scaled") * F.col("step")).drop("step")
-        cells = cells.checkpoint()
+        cells = cells.checkpoint().coalesce(parts)
         furthest = [marginal(name).agg(F.max(F.abs(F.col("got") - F.col("wanted")))).first()[0] for name in wanted]
         if max(furthest) <= tolerance:
             return cells.withColumn("factor", F.col("scaled") * total / F.col("tokens")).drop("scaled")
@@ -92,10 +98,14 @@ def draw_mixture(
     has none, it is always drawn.
     """
     cells = token_cells(docs, dimensions, text).checkpoint()
+    n = cells.count()
+    cells = cells.coalesce(1 + n // CELLS_PER_TASK)
     factors = rake(cells, {name: tempered_shares(cells, name, powers[name]) for name in dimensions})
     most = factors.agg(F.max("factor")).first()[0]
     keys = [f"_mix_{name}" for name in dimensions]
     factors = factors.select(*(F.col(n).alias(k) for n, k in zip(dimensions, keys, strict=True)), (F.col("factor") / (most or 1.0)).alias("_mix_p"))
+    if n <= CELLS_PER_TASK:
+        factors = F.broadcast(factors)
     placed = docs.withColumns({k: _value(c) for k, c in zip(keys, dimensions.values(), strict=True)})
     chance = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
     mixed = F.struct(
