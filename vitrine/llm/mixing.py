@@ -20,7 +20,7 @@ from vitrine.llm.expressions import spaced_words
 #: A text belongs to the first topic whose pattern it holds, else to "general".
 TOPIC_PATTERNS = {
     "legal": r"(?i)\blicen[sc]ed? |copyright|all rights reserved",
-    "contact": r"[A-Za-z0-9._-]+@[A-Za-z0-9-]+\.[a-z]|\+[0-9]{2} ?[0-9]",
+    "contact": r"[A-Za-z0-9._-]@[A-Za-z0-9-]+\.[a-z]|\+[0-9]{2} ?[0-9]",
     "tabular": r" \| [^\n|]* \| ",
 }
 
