@@ -10,7 +10,16 @@ import pytest
 
 from tests.conftest import data_dir, normalise, run_sql
 from vitrine import jobs
-from vitrine.plans import customers_sql, products_sql, quality_sql, reports_sql, revenue_sql
+from vitrine.plans import (
+    campaigns_sql,
+    customers_sql,
+    products_sql,
+    quality_sql,
+    reports_sql,
+    restatement_sql,
+    revenue_sql,
+    spelling_sql,
+)
 
 CASES = {
     "monthly_revenue_growth": (jobs.monthly_revenue_growth, revenue_sql.MONTHLY_REVENUE_GROWTH_SQL),
@@ -75,6 +84,13 @@ CASES = {
     "stream_status_merge": (jobs.stream_status_merge, quality_sql.APPLY_STATUS_LOG_SQL),
     "stream_daily_status_counts": (jobs.stream_daily_status_counts, quality_sql.STREAM_DAILY_STATUS_COUNTS_SQL),
     "stream_daily_revenue": (jobs.stream_daily_revenue, revenue_sql.DAILY_REVENUE_SQL),
+    "rfm_segments_as_of": (jobs.rfm_segments_as_of, customers_sql.RFM_SEGMENTS_AS_OF_SQL),
+    "reactivation_targets": (jobs.reactivation_targets, campaigns_sql.REACTIVATION_TARGETS_SQL),
+    "repeat_customers_by_first_product": (jobs.repeat_customers_by_first_product, campaigns_sql.REPEAT_CUSTOMERS_BY_FIRST_PRODUCT_SQL),
+    "restated_monthly_revenue": (jobs.restated_monthly_revenue, restatement_sql.RESTATED_MONTHLY_REVENUE_SQL),
+    "revenue_reconciliation": (jobs.revenue_reconciliation, restatement_sql.REVENUE_RECONCILIATION_SQL),
+    "order_status_history": (jobs.order_status_history, restatement_sql.ORDER_STATUS_HISTORY_SQL),
+    "standardise_store": (jobs.standardise_store, spelling_sql.STANDARDISE_STORE_SQL),
 }
 
 

@@ -10,8 +10,9 @@ cluster names shared storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vitrine.plans import customers, products, quality, revenue
+from vitrine.plans import campaigns, customers, products, quality, restatement, revenue, spelling
 from vitrine.sources.raw import read_raw_tables, read_table
 from vitrine.sources.store import open_store
 
@@ -32,6 +33,10 @@ def weekly_revenue(spark: SparkSession, path: str) -> DataFrame:
     return revenue.weekly_revenue(open_store(spark, path))
 
 
+def restated_monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return restatement.restated_monthly_revenue(open_store(spark, path))
+
+
 def daily_revenue(spark: SparkSession, path: str) -> DataFrame:
     return revenue.daily_revenue(open_store(spark, path))
 
@@ -98,6 +103,20 @@ def rfm_segment_summary(spark: SparkSession, path: str) -> DataFrame:
     return customers.rfm_segment_summary(customers.rfm_segments(open_store(spark, path)))
 
 
+def rfm_segments_as_of(spark: SparkSession, path: str, days: int = 365) -> DataFrame:
+    """Segments as they stood ``days`` days before the latest delivered order."""
+    store = open_store(spark, path)
+    return customers.rfm_segments(store, F.date_sub(customers.latest_delivery_date(store), days))
+
+
+def reactivation_targets(spark: SparkSession, path: str) -> DataFrame:
+    return campaigns.reactivation_targets(open_store(spark, path))
+
+
+def repeat_customers_by_first_product(spark: SparkSession, path: str) -> DataFrame:
+    return campaigns.repeat_customers_by_first_product(open_store(spark, path))
+
+
 def segment_migration(spark: SparkSession, path: str) -> DataFrame:
     return customers.segment_migration(open_store(spark, path))
 
@@ -260,6 +279,10 @@ def late_status_messages(spark: SparkSession, path: str) -> DataFrame:
     return quality.late_status_messages(read_table(spark, path, "order_status_log"))
 
 
+def revenue_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    return restatement.revenue_reconciliation(read_table(spark, path, "order_items"), read_table(spark, path, "shop_orders"))
+
+
 def apply_status_log(spark: SparkSession, path: str) -> DataFrame:
     return quality.apply_status_log(open_store(spark, path))
 
@@ -311,6 +334,23 @@ def apply_status_log_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/orders")
 
 
+def order_status_history(spark: SparkSession, path: str) -> DataFrame:
+    """Write the status history of all orders as a table and return it."""
+    from vitrine.sources.workspace import run_folder
+    target = f"{run_folder(spark, 'order_status_history')}/order_status_history.parquet"
+    restatement.order_status_history(open_store(spark, path)).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def standardise_store(spark: SparkSession, path: str) -> DataFrame:
+    """Write a store in which each text value has one spelling and return the replacements."""
+    from vitrine.sources.build import write_store
+    from vitrine.sources.workspace import run_folder
+    store, replaced = spelling.standardise_store(open_store(spark, path))
+    write_store(store, f"{run_folder(spark, 'standardise_store')}/store")
+    return replaced
+
+
 # ------------------------------------------------------------------- streams
 # A stream resumes when it gets the work folder of an earlier run; without one it starts anew.
 

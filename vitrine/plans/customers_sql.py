@@ -15,7 +15,7 @@ ot AS (SELECT o.order_id, o.customer_id, o.order_date,
        WHERE o.status = 'Livrée' GROUP BY 1, 2, 3),
 as_of AS (SELECT max(order_date) AS day FROM v_shop_orders WHERE status = 'Livrée')"""
 
-RFM_SEGMENTS_SQL = with_validated(_ORDER_TOTALS + """,
+_RFM = """,
 b AS (SELECT c.customer_id, c.first_name || ' ' || c.last_name AS customer_name,
              CAST(date_diff('day', max(ot.order_date), (SELECT day FROM as_of)) AS INTEGER) AS recency_days,
              count(*) AS frequency, CAST(round(sum(ot.total), 2) AS DECIMAL(38,2)) AS monetary
@@ -32,7 +32,16 @@ SELECT customer_id, customer_name, recency_days, frequency, monetary,
             WHEN score_r <= 2 AND score_f >= 3 THEN 'at_risk'
             WHEN score_r >= 3 AND score_f <= 2 THEN 'new_or_occasional'
             ELSE 'lost' END AS segment
-FROM s""")
+FROM s"""
+
+RFM_SEGMENTS_SQL = with_validated(_ORDER_TOTALS + _RFM)
+
+# The same scores a year before the latest delivery, from the orders known then.
+RFM_SEGMENTS_AS_OF_SQL = with_validated(""",
+as_of AS (SELECT (max(order_date) - INTERVAL 365 DAY)::DATE AS day FROM v_shop_orders WHERE status = 'Livrée'),
+ot AS (SELECT o.order_id, o.customer_id, o.order_date, sum(CAST(i.quantity AS DECIMAL(38,2)) * i.unit_price) AS total
+       FROM v_shop_orders o JOIN v_order_items i ON i.order_id = o.order_id
+       WHERE o.status = 'Livrée' AND o.order_date <= (SELECT day FROM as_of) GROUP BY 1, 2, 3)""" + _RFM)
 
 RFM_SEGMENT_SUMMARY_SQL = (
     "WITH rfm AS (" + RFM_SEGMENTS_SQL + f""")
