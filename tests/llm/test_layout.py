@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.conftest import data_dir
-from vitrine.llm.mixing import draw_mixture, rake
+from vitrine.llm.mixing import draw_mixture, rake, whole_from
 from vitrine.llm.sharding import EIGHT_SHARDS, shard_documents, shard_of
 
 
@@ -33,6 +33,23 @@ def test_a_mixture_draws_each_document_at_most_once(spark):
     assert draw_mixture(docs.limit(0), {"source": F.col("source")}, {"source": 1.0}).count() == 0
 
 
+def test_a_rare_value_is_drawn_whole_and_shrinks_nothing(spark):
+    rows = [(i, "en", "word " * 20) for i in range(2000)] + [(-1, "eo", "word")]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    found = draw_mixture(docs, {"lang": F.col("lang")}, {"lang": 0.8})
+    assert found.where("_mix.drawn").count() == len(rows)
+    share = 1 / (1 + 40000**0.8)
+    gaps = {r[0]: r[1] for r in found.select("_mix.lang", "_mix.lang_gap").distinct().collect()}
+    assert gaps == pytest.approx({"eo": 1 / 40001 - share, "en": share - 1 / 40001})
+
+
+def test_a_sample_keeps_half_of_the_tokens_whatever_the_targets(spark):
+    cells = spark.createDataFrame([(900.0, 0.1), (100.0, 9.1)], "tokens double, factor double")
+    scale = whole_from(cells)
+    assert 900 * 0.1 / scale + 100 == pytest.approx(500)
+    assert whole_from(cells, least_drawn=0.0) == pytest.approx(9.1 - 0.02 * 1000 / 100)
+
+
 def test_one_more_shard_takes_rows_only_into_itself(spark):
     rows = shard_documents(spark.range(20000).withColumnRenamed("id", "doc_id")).collect()
     assert all(r["grown_shard"] in (r["shard"], 8) for r in rows)

@@ -3,8 +3,9 @@
 Tokens are summed per cell, a cell being one combination of source, language
 and topic. Each sweep scales the cells to the targets of one dimension after
 the other until all marginals agree. A document is then drawn with a probability
-in proportion to its cell's factor; the largest factor gets a probability of 1,
-which makes the largest sample that meets the targets without repeating rows.
+in proportion to its cell's factor. Rows are never repeated, so a rare value that
+is wanted more often than it occurs is drawn whole and misses its target, instead
+of shrinking the rest of the sample to its own size.
 
 The cells are aggregated before anything else, so a source that holds a third
 of all documents is a handful of rows here.
@@ -12,6 +13,8 @@ of all documents is a handful of rows here.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +30,9 @@ TOPIC_PATTERNS = {
 #: Cells that one task scales. As many are also broadcast to the documents; more are joined by a shuffle.
 CELLS_PER_TASK = 100_000
 
+#: The share of the mixture that may be missing because rare cells are drawn whole, and the share of all tokens that is drawn in any case.
+MISSING, LEAST_DRAWN = 0.02, 0.5
+
 
 def topic(text: Column) -> Column:
     """The topic of a whole text; null is "general"."""
@@ -65,51 +71,92 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     # In as few parts as their number needs, a sweep over the cells shuffles little or nothing.
     parts = 1 + n // CELLS_PER_TASK
     cells = cells.coalesce(parts)
-    if not total:
-        return cells.withColumn("factor", F.lit(0.0))
-    wanted = {}
     for name, target in targets.items():
         shares = cells.select(name).distinct().join(target.withColumnRenamed("value", name), name, "left").fillna(0.0, ["share"])
         whole = shares.agg(F.sum("share")).first()[0]
-        wanted[name] = shares.select(name, (F.col("share") / whole).alias("wanted")).checkpoint().coalesce(parts)
-    cells = cells.withColumn("scaled", F.col("tokens") / total)
-    marginal = lambda name: cells.groupBy(name).agg(F.sum("scaled").alias("got")).join(wanted[name], name)
+        cells = cells.join(shares.select(name, (F.col("share") / F.lit(whole)).alias(f"{name}_target")), name)
+    if not total:
+        return cells.withColumn("factor", F.lit(0.0))
+    cells = cells.withColumn("scaled", F.col("tokens") / total).checkpoint().coalesce(parts)
     for _ in range(sweeps):
-        for name in wanted:
-            factors = marginal(name).select(name, F.when(F.col("got") > 0, F.col("wanted") / F.col("got")).otherwise(0.0).alias("step"))
-            cells = cells.join(factors, name).withColumn("scaled", F.col("scaled") * F.col("step")).drop("step")
+        for name in targets:
+            got = cells.groupBy(name).agg(F.sum("scaled").alias("got"))
+            step = F.when(F.col("got") > 0, F.col(f"{name}_target") / F.col("got")).otherwise(0.0)
+            cells = cells.join(got, name).withColumn("scaled", F.col("scaled") * step).drop("got")
         cells = cells.checkpoint().coalesce(parts)
-        furthest = [marginal(name).agg(F.max(F.abs(F.col("got") - F.col("wanted")))).first()[0] for name in wanted]
+        furthest = [_gap(cells, "scaled", name).agg(F.max(F.abs(f"{name}_gap"))).first()[0] for name in targets]
         if max(furthest) <= tolerance:
             return cells.withColumn("factor", F.col("scaled") * total / F.col("tokens")).drop("scaled")
     raise ValueError(f"no mixture of these documents meets the targets within {tolerance} after {sweeps} sweeps")
 
 
+def _gap(cells: DataFrame, share: str, name: str) -> DataFrame:
+    """(value, gap): the sum of the shares of each value of a dimension, less its target."""
+    return cells.groupBy(name).agg((F.sum(share) - F.first(f"{name}_target")).alias(f"{name}_gap"))
+
+
+def whole_from(cells: DataFrame, missing: float = MISSING, least_drawn: float = LEAST_DRAWN) -> float:
+    """The factor from which on cells are drawn whole; smaller factors are drawn in proportion to it.
+
+    The lower it is, the larger the sample and the more tokens rare cells lack.
+    It is the lowest at which they lack at most the share ``missing`` of the
+    mixture, and lower still where less than ``least_drawn`` of all tokens
+    would be drawn.
+    """
+    # Cells of nearly equal factors count as one, so that a bounded number reaches the driver.
+    level = F.floor(F.log2("factor") * 64)
+    rows = cells.where("factor > 0").groupBy(level).agg(F.sum("tokens"), F.sum(F.col("tokens") * F.col("factor")), F.min("factor"), F.max("factor")).collect()
+    if not rows:
+        return 1.0
+    levels = [(tokens, wanted / tokens) for _, tokens, wanted, _, _ in rows]
+    tokens, wanted = sum(t for t, _ in levels), sum(t * f for t, f in levels)
+
+    def enough(scale: float) -> bool:
+        lacking = sum(t * max(0.0, f - scale) for t, f in levels)
+        return lacking <= missing * wanted or sum(t * min(1.0, f / scale) for t, f in levels) < least_drawn * tokens
+
+    low, high = min(r[3] for r in rows), max(r[4] for r in rows)
+    if enough(low):
+        return low
+    for _ in range(50):
+        middle = math.sqrt(low * high)
+        low, high = (low, middle) if enough(middle) else (middle, high)
+    return high
+
+
 def draw_mixture(
     docs: DataFrame, dimensions: dict[str, Column], powers: dict[str, float], seed: int = 0, text: str = "text"
 ) -> DataFrame:
-    """Add _mix: the dimensions' values, the probability of each document and whether it is drawn.
-
-    Targets are the tempered shares of each dimension. Takes doc_id, the text and
-    the columns that ``dimensions`` use; other columns pass through. The draw
-    depends on doc_id and seed alone: rows that repeat a doc_id within a cell are
-    drawn together, and so are rows without one. A text without words has no
-    tokens to balance and is drawn whenever its cell is; where the whole cell
-    has none, it is always drawn.
+    """Add _mix: the dimensions' values, the gap of each, the probability of the document and whether it is drawn.
+
+    Targets are the tempered shares of each dimension. ``<dimension>_gap`` is
+    the share of the drawn tokens that the document's value is expected to have,
+    less its target; it is null where the cell has no tokens.
+
+    Takes doc_id, the text and the columns that ``dimensions`` use; other
+    columns pass through. The draw depends on doc_id and seed alone: rows that
+    repeat a doc_id within a cell are drawn together, and so are rows without
+    one. A text without words has no tokens to balance and is drawn whenever its
+    cell is; where the whole cell has none, it is always drawn.
     """
     cells = token_cells(docs, dimensions, text).checkpoint()
     n = cells.count()
     cells = cells.coalesce(1 + n // CELLS_PER_TASK)
     factors = rake(cells, {name: tempered_shares(cells, name, powers[name]) for name in dimensions})
-    most = factors.agg(F.max("factor")).first()[0]
-    keys = [f"_mix_{name}" for name in dimensions]
-    factors = factors.select(*(F.col(n).alias(k) for n, k in zip(dimensions, keys, strict=True)), (F.col("factor") / (most or 1.0)).alias("_mix_p"))
+    factors = factors.withColumn("p", F.least(F.lit(1.0), F.col("factor") / whole_from(factors)))
+    whole = factors.agg(F.sum(F.col("tokens") * F.col("p"))).first()[0]
+    drawn = factors.withColumn("share", F.col("tokens") * F.col("p") / F.lit(whole))
+    for name in dimensions:
+        factors = factors.join(_gap(drawn, "share", name), name)
+    keys, gaps = [f"_mix_{name}" for name in dimensions], [f"{name}_gap" for name in dimensions]
+    factors = factors.select(*(F.col(n).alias(k) for n, k in zip(dimensions, keys, strict=True)), F.col("p").alias("_mix_p"), F.struct(*gaps).alias("_mix_gaps"))
     if n <= CELLS_PER_TASK:
         factors = F.broadcast(factors)
     placed = docs.withColumns({k: _value(c) for k, c in zip(keys, dimensions.values(), strict=True)})
     chance = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
     mixed = F.struct(
         *(F.col(k).alias(n) for n, k in zip(dimensions, keys, strict=True)),
+        *(F.col("_mix_gaps")[gap].alias(gap) for gap in gaps),
         F.coalesce("_mix_p", F.lit(1.0)).alias("probability"),
         (chance < F.coalesce("_mix_p", F.lit(1.0))).alias("drawn"),
     )
