@@ -22,6 +22,15 @@ def test_raked_cells_meet_their_targets(spark):
         assert {r[0]: r[1] for r in mixed.groupBy(name).agg(F.sum("now")).collect()} == pytest.approx(want, abs=0.2)
 
 
+def test_contradicting_targets_give_a_mixture_and_its_gaps(spark):
+    languages = {"a": "en", "b": "en", "c": "de"}
+    docs = spark.createDataFrame([(i, s, languages[s], "two words") for i, s in enumerate("abc" * 500)], "doc_id long, source string, lang string, text string")
+    found = draw_mixture(docs, {"source": F.col("source"), "lang": F.col("lang")}, {"source": 0.8, "lang": 0.8})
+    row = found.where("_mix.lang = 'en'").select("_mix.*").first()
+    assert found.where("_mix.drawn").count() > 1000
+    assert 0.02 < abs(row["source_gap"]) * 2 + abs(row["lang_gap"]) < 0.05
+
+
 def test_a_mixture_draws_each_document_at_most_once(spark):
     rows = [(i, "hot" if i % 3 else "cold", "two words") for i in range(6000)] + [(-1, None, None), (None, "", "x"), (None, "hot", "")]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")

@@ -60,12 +60,15 @@ def tempered_shares(cells: DataFrame, dimension: str, power: float) -> DataFrame
 
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-3, sweeps: int = 50) -> DataFrame:
-    """Add ``factor``, by which to scale each cell's tokens so that every marginal meets its target.
+    """Add ``factor``, by which to scale each cell's tokens so that every marginal meets its target, and the gaps that remain.
 
     ``targets`` maps a dimension to (value, share). Shares count relative to
     their sum over the values that occur; a value without a target gets nothing.
     Sweeps end when no marginal is off by more than ``tolerance`` of all tokens.
-    Targets that no mixture of the cells meets raise an error after ``sweeps``.
+    Targets can contradict each other, for instance where every source has one
+    language. Sweeps then end when they no longer improve, or after ``sweeps``.
+    ``<dimension>_target`` is the share that the cell's value should have, and
+    ``<dimension>_gap`` by how much the share it has is larger.
     """
     n, total = cells.agg(F.count("*"), F.sum("tokens")).first()
     # In as few parts as their number needs, a sweep over the cells shuffles little or nothing.
@@ -76,18 +79,19 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
         whole = shares.agg(F.sum("share")).first()[0]
         cells = cells.join(shares.select(name, (F.col("share") / F.lit(whole)).alias(f"{name}_target")), name)
     if not total:
-        return cells.withColumn("factor", F.lit(0.0))
+        return cells.withColumns({"factor": F.lit(0.0)} | {f"{name}_gap": F.lit(0.0) for name in targets})
     cells = cells.withColumn("scaled", F.col("tokens") / total).checkpoint().coalesce(parts)
+    furthest = math.inf
     for _ in range(sweeps):
         for name in targets:
             got = cells.groupBy(name).agg(F.sum("scaled").alias("got"))
             step = F.when(F.col("got") > 0, F.col(f"{name}_target") / F.col("got")).otherwise(0.0)
             cells = cells.join(got, name).withColumn("scaled", F.col("scaled") * step).drop("got")
         cells = cells.checkpoint().coalesce(parts)
-        furthest = [_gap(cells, "scaled", name).agg(F.max(F.abs(f"{name}_gap"))).first()[0] for name in targets]
-        if max(furthest) <= tolerance:
-            return cells.withColumn("factor", F.col("scaled") * total / F.col("tokens")).drop("scaled")
-    raise ValueError(f"no mixture of these documents meets the targets within {tolerance} after {sweeps} sweeps")
+        before, furthest = furthest, max(_gap(cells, "scaled", name).agg(F.max(F.abs(f"{name}_gap"))).first()[0] for name in targets)
+        if furthest <= tolerance or before - furthest < tolerance / 100:
+            break
+    return _with_gaps(cells, "scaled", list(targets)).withColumn("factor", F.col("scaled") * total / F.col("tokens")).drop("scaled")
 
 
 def _gap(cells: DataFrame, share: str, name: str) -> DataFrame:
@@ -95,6 +99,13 @@ def _gap(cells: DataFrame, share: str, name: str) -> DataFrame:
     return cells.groupBy(name).agg((F.sum(share) - F.first(f"{name}_target")).alias(f"{name}_gap"))
 
 
+def _with_gaps(cells: DataFrame, share: str, dimensions: list[str]) -> DataFrame:
+    found = cells
+    for name in dimensions:
+        found = found.join(_gap(cells, share, name), name)
+    return found
+
+
 def whole_from(cells: DataFrame, missing: float = MISSING, least_drawn: float = LEAST_DRAWN) -> float:
     """The factor from which on cells are drawn whole; smaller factors are drawn in proportion to it.
 
@@ -145,9 +156,8 @@ def draw_mixture(
     factors = rake(cells, {name: tempered_shares(cells, name, powers[name]) for name in dimensions})
     factors = factors.withColumn("p", F.least(F.lit(1.0), F.col("factor") / whole_from(factors)))
     whole = factors.agg(F.sum(F.col("tokens") * F.col("p"))).first()[0]
-    drawn = factors.withColumn("share", F.col("tokens") * F.col("p") / F.lit(whole))
-    for name in dimensions:
-        factors = factors.join(_gap(drawn, "share", name), name)
+    drawn = factors.withColumn("share", F.col("tokens") * F.col("p") / F.lit(whole)).drop(*(f"{name}_gap" for name in dimensions))
+    factors = _with_gaps(drawn, "share", list(dimensions))
     keys, gaps = [f"_mix_{name}" for name in dimensions], [f"{name}_gap" for name in dimensions]
     factors = factors.select(*(F.col(n).alias(k) for n, k in zip(dimensions, keys, strict=True)), F.col("p").alias("_mix_p"), F.struct(*gaps).alias("_mix_gaps"))
     if n <= CELLS_PER_TASK:
