@@ -120,3 +120,10 @@ def test_repeated_lines_match_brute_force(corpus):
     twice = without_repeated_lines(corpus([(1, passage), (1, passage), (None, passage)])).collect()
     assert [r["text"] for r in twice] == [passage] * 3
     assert without_repeated_lines(corpus([])).collect() == []
+
+
+def test_long_lines_and_whole_copies_are_removed(corpus):
+    long, other = (" ".join(f"{w}{i}" for i in range(60)) for w in "ab")
+    rows = [(1, f"first\n{long}\nnext"), (2, f"second\n{long}\nelse"), (3, long), (4, f"Title\n\n{other}\n\nThe end"), (5, f"Title\n\n{other}\n\nThe end"), (6, "next")]
+    found = {r["doc_id"]: (r["text"], r["n_removed"]) for r in without_repeated_lines(corpus(rows)).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("second\nelse", 1), 3: ("", 1), 4: (rows[3][1], 0), 5: ("", 5), 6: ("next", 0)}

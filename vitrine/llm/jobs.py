@@ -41,7 +41,7 @@ def repeated_text_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without passages of several lines that stand earlier in the corpus."""
+    """Each document without long lines and passages of several lines that stand earlier in the corpus."""
     return without_repeated_lines(_table(spark, folder, "documents"))
 
 

@@ -1,9 +1,13 @@
-"""Remove passages of several lines that already stand earlier in the corpus.
+"""Remove long lines and passages of several lines that already stand earlier in the corpus.
 
-A document's lines are cut into chunks where a rolling hash over the last two
-line hashes meets a condition. A boundary depends on the lines around it alone,
-so an insertion moves no boundary but its neighbours, and copied passages fall
-into equal chunks wherever they stand.
+A long line is a chunk of its own. Short lines are cut into chunks where a
+rolling hash over the last two line hashes meets a condition. A boundary depends
+on the lines around it alone, so an insertion moves no boundary but its
+neighbours, and copied passages fall into equal chunks wherever they stand.
+
+A single short line or white space says too little to be a repeat by itself. It
+is compared together with the chunk before it (the first one with the chunk
+after it), so that it goes with the passage it belongs to.
 
 Repeats within a document are found where it is cut. Across documents, only
 hashes are counted at first; the text of a chunk travels when its hash recurs,
@@ -22,26 +26,47 @@ from pyspark.sql import functions as F
 
 #: One in so many places between lines is a boundary, and the lines a chunk has before the next one counts.
 BOUNDARY, LEAST_LINES = 3, 2
+#: A line of so many words, or of so many characters in writing without spaces, is a chunk of its own.
+LONG_WORDS, LONG_CHARS = 10, 100
+
+
+def _long(line: str) -> bool:
+    return len(line) >= LONG_CHARS or len(line.split()) >= LONG_WORDS
 
 
 def chunks(text: str) -> list[tuple[int, str]]:
     """(number of lines, text) of each chunk; joined by line breaks they give the text again."""
     found, lines, before = [], [], 0
     for line in text.split("\n"):
+        alone = _long(line)
+        if alone and lines:
+            found.append((len(lines), "\n".join(lines)))
+            lines = []
         lines.append(line)
         now = zlib.crc32(line.encode())
         # The hash rolls over this line and the one before it.
-        if len(lines) >= LEAST_LINES and zlib.crc32(before.to_bytes(4, "little"), now) % BOUNDARY == 0:
+        if alone or len(lines) >= LEAST_LINES and zlib.crc32(before.to_bytes(4, "little"), now) % BOUNDARY == 0:
             found.append((len(lines), "\n".join(lines)))
             lines = []
         before = now
     return [*found, (len(lines), "\n".join(lines))] if lines else found
 
 
+def compared(text: str) -> list[tuple[int, str, str]]:
+    """(number of lines, text, passage that must stand earlier for the chunk to be a repeat) of each chunk."""
+    parts, found = chunks(text), []
+    for i, (n, chunk) in enumerate(parts):
+        passage = chunk
+        if not chunk.strip() or n < LEAST_LINES and not _long(chunk):
+            passage = "\n".join(c for _, c in (parts[i - 1 : i + 1] if i else parts[:2]))
+        found.append((n, chunk, passage))
+    return found
+
+
 def _passages(text: str | None) -> dict[str, bytes]:
-    """The hash of each distinct chunk that can be removed."""
-    found = {chunk for n, chunk in chunks(text or "") if n >= LEAST_LINES and chunk.strip()}
-    return {chunk: hashlib.blake2b(chunk.encode(), digest_size=16).digest() for chunk in found}
+    """The hash of each distinct passage that can be a repeat."""
+    found = {passage for _, _, passage in compared(text or "") if passage.strip()}
+    return {passage: hashlib.blake2b(passage.encode(), digest_size=16).digest() for passage in found}
 
 
 def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,18 +94,18 @@ def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         total, gone, texts = [], [], []
         for doc_id, text, repeated in zip(batch["doc_id"], batch["text"].to_pylist(), batch["repeated"].to_pylist(), strict=True):
-            parts, removed, left, seen = chunks(text or ""), 0, [], set()
+            parts, removed, left, seen = compared(text or ""), 0, [], set()
             if repeated:
                 repeated = set(repeated)
                 seen = {chunk for chunk, h in _passages(text).items() if h in repeated}
-            for n, chunk in parts:
-                if chunk in seen:
+            for n, chunk, passage in parts:
+                if passage in seen:
                     removed += n
                     continue
                 left.append(chunk)
-                if doc_id.is_valid and n >= LEAST_LINES and chunk.strip():
-                    seen.add(chunk)
-            total.append(sum(n for n, _ in parts) if text else 0)
+                if doc_id.is_valid and passage.strip():
+                    seen.add(passage)
+            total.append(sum(n for n, _, _ in parts) if text else 0)
             gone.append(removed)
             texts.append("\n".join(left))
         yield pa.RecordBatch.from_arrays(
@@ -90,13 +115,16 @@ def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Remove each chunk of two or more lines that an earlier place of the corpus holds byte for byte.
+    """Remove each long line and each chunk of short lines that an earlier place of the corpus holds byte for byte.
 
     Takes (doc_id long, text) and any other columns. Earlier means a smaller
     doc_id, or an earlier chunk of the same document. Returns for each row:
     doc_id, n_lines, n_removed (lines) and text (what is left).
 
-    A null text is empty and has no lines. Chunks of white space alone stay.
+    A null text is empty and has no lines. A single short line and white space
+    go only where they repeat together with their neighbour; a text of white
+    space alone stays. Short lines at the edges of a repeated passage stay when
+    their chunk reaches beyond it.
     Rows that repeat a doc_id are one document and don't repeat each other. Rows
     without a doc_id stay whole and are compared with nothing. Should different
     chunks ever share a 128-bit hash, the comparison finds them and they stay.
