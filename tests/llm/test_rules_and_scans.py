@@ -116,6 +116,15 @@ def test_main_text_of_a_page(spark):
     assert [r["text"] for r in found] == [want, want, "", "", "cut of", ""]
 
 
+def test_names_of_layouts_exclude_no_article():
+    article = "<p>A paragraph, long enough to count, of the article itself.</p>" * 3
+    comments = '<div class="comments">' + "<p>Nice article, thank you, friend.</p>" * 8 + "</div>"
+    want = "\n\n".join(["A paragraph, long enough to count, of the article itself."] * 3)
+    assert main_text(f'<body class="has-sidebar">{article}</body>') == want
+    assert main_text(f'<body><article class="post comments-open">{article}{comments}</article></body>') == want
+    assert main_text(f'<body><div class="with-sidebar"><div>{article}</div>{comments}</div></body>') == want
+
+
 def test_classifier_on_held_out_labels(spark):
     folder = data_dir("sf0.01")
     docs, labels = (spark.read.parquet(os.path.join(folder, f"{t}.parquet")) for t in ("documents", "labels"))

@@ -4,8 +4,8 @@ Blocks of text that share a path of tags from the root play the same part in a
 page: paragraphs of the article hold long text with punctuation, menu entries
 short linked text. Text length and punctuation are averaged per path, smoothed
 over neighbouring blocks, fused into one score and compared with a threshold.
-Containers that name themselves as navigation, forms, adverts or comments never
-count.
+Containers that name themselves as navigation, forms, adverts or comments don't
+count, unless they hold most of the page: then the name speaks of its layout.
 """
 
 from __future__ import annotations
@@ -35,6 +35,12 @@ MARKS = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs sidebar widget footer masthead toolbar share sharing social related comment comments "
     "disqus reply replies respond search login signup".split()
 )
+#: Elements whose names say how the page looks, never that it isn't the article.
+UNMARKED = frozenset("html body main article".split())
+#: Marks of discussions, which are often longer than the article they follow.
+DISCUSSION = frozenset("comment comments disqus reply replies respond".split())
+#: A marked container with a larger share of the page's text than this counts as any other; the second is for discussions.
+MOST, MOST_DISCUSSED = 0.5, 0.9
 #: Share of the page's mean score that a block must reach, and the weights of a block and its neighbours.
 THRESHOLD, OWN, NEXT = 0.1, 0.6, 0.2
 
@@ -45,16 +51,24 @@ _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 
 
-def _marked(attributes: str) -> bool:
-    if not attributes or "=" not in attributes:
-        return False
+def _mark(name: str, attributes: str) -> float:
+    """The share of the page's text up to which the names of an element exclude it; 0 without a mark."""
+    if name in UNMARKED or not attributes or "=" not in attributes:
+        return 0.0
     names = " ".join("".join(found) for found in _NAMED.findall(attributes)).lower()
-    return not MARKS.isdisjoint(re.split(r"[^a-z]+", names)) or "hidden" in names.split()
+    marks = MARKS.intersection(re.split(r"[^a-z]+", names))
+    if marks and marks <= DISCUSSION:
+        return MOST_DISCUSSED
+    return MOST if marks or "hidden" in names.split() else 0.0
 
 
-def _blocks(page: str) -> Iterator[tuple[str, str, int]]:
-    """The path, text and characters of linked text of every block outside skipped containers, in page order."""
-    open_tags: list[tuple[str, bool]] = []  # name, whether text below it is skipped
+def _blocks(page: str, elements: list[tuple[int, str, float]]) -> Iterator[tuple[str, str, int, int]]:
+    """The path, text, characters of linked text and element of every block outside skipped elements, in page order.
+
+    Adds (parent, name, mark) of each element to ``elements``, whose first entry stands for the page.
+    """
+    open_tags: list[tuple[str, bool, int]] = []  # name, whether text below it is skipped, place in elements
+    element = 0
     path, parts, linked, at = "", [], 0, 0
     while at < len(page):
         token = _TOKEN.match(page, at)
@@ -64,7 +78,7 @@ def _blocks(page: str) -> Iterator[tuple[str, str, int]]:
             if token[0][:1] != "<" or token[0] == "<":
                 if not (open_tags and open_tags[-1][1]):
                     parts.append(token[0])
-                    linked += len(token[0]) if any(t == "a" for t, _ in open_tags) else 0
+                    linked += len(token[0]) if any(t == "a" for t, _, _ in open_tags) else 0
             continue
         name = name.lower()
         if name in INLINE and name != "a":
@@ -72,7 +86,7 @@ def _blocks(page: str) -> Iterator[tuple[str, str, int]]:
                 parts.append(" ")
             continue
         if name not in INLINE and parts:
-            yield path, " ".join(html.unescape("".join(parts)).split()), linked
+            yield path, " ".join(html.unescape("".join(parts)).split()), linked, element
             parts, linked = [], 0
         if closing:
             depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == name), None)
@@ -86,35 +100,54 @@ def _blocks(page: str) -> Iterator[tuple[str, str, int]]:
                 # A block ends an open paragraph, and an entry ends the one before it.
                 ends = {"p", name} if name in ("li", "dt", "dd", "tr", "td", "th") else {"p"}
                 depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] in ends), None)
-                if depth is not None and not any(t in ("ul", "ol", "table") for t, _ in open_tags[depth:]):
+                if depth is not None and not any(t in ("ul", "ol", "table") for t, _, _ in open_tags[depth:]):
                     del open_tags[depth:]
             above = bool(open_tags) and open_tags[-1][1]
-            open_tags.append((name, above or name in SKIPPED or _marked(attributes)))
+            mark = _mark(name, attributes)
+            elements.append((open_tags[-1][2] if open_tags else 0, name, mark))
+            open_tags.append((name, above or name in SKIPPED or name == "a" and mark > 0, len(elements) - 1))
         if name not in INLINE:
-            path = "/".join(t for t, _ in open_tags if t != "a")
+            path = "/".join(t for t, _, _ in open_tags if t != "a")
+            element = open_tags[-1][2] if open_tags else 0
     if parts:
-        yield path, " ".join(html.unescape("".join(parts)).split()), linked
+        yield path, " ".join(html.unescape("".join(parts)).split()), linked, element
+
+
+def _excluded(elements: list[tuple[int, str, float]], blocks: list[tuple[str, str, int, int]]) -> list[bool]:
+    """Whether each element lies in a marked container that doesn't hold most of the page's text."""
+    held = [0] * len(elements)
+    for _, text, linked, element in blocks:
+        held[element] += max(0, len(text) - linked)
+    for i in range(len(elements) - 1, 0, -1):  # parents come before their children
+        held[elements[i][0]] += held[i]
+    found = [False]
+    for i, (parent, _, mark) in enumerate(elements[1:], 1):
+        found.append(found[parent] or mark > 0 and held[i] <= mark * held[0])
+    return found
 
 
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks in page order, parted by empty lines."""
-    blocks = [b for b in _blocks(page or "") if b[1]]
+    elements = [(0, "", 0.0)]
+    blocks = [b for b in _blocks(page or "", elements) if b[1]]
+    excluded = _excluded(elements, blocks)
+    blocks = [b for b in blocks if not excluded[b[3]]]
     if not blocks:
         return ""
     totals = defaultdict(lambda: [0, 0, 0])
-    for path, text, linked in blocks:
+    for path, text, linked, _ in blocks:
         total = totals[path]
         total[0] += max(0, len(text) - linked)
         total[1] += len(_PUNCTUATION.findall(text)) if linked < len(text) else 0
         total[2] += 1
-    ratios = [(totals[path][0] / totals[path][2], totals[path][1] / totals[path][2]) for path, _, _ in blocks]
+    ratios = [(totals[path][0] / totals[path][2], totals[path][1] / totals[path][2]) for path, _, _, _ in blocks]
     smooth = lambda i, k: OWN * ratios[i][k] + NEXT * (ratios[max(0, i - 1)][k] + ratios[min(len(ratios) - 1, i + 1)][k])
     scores = [smooth(i, 0) * (1 + smooth(i, 1)) for i in range(len(blocks))]
     for i in range(len(blocks) - 2, -1, -1):  # a heading counts as what it opens
         if re.search(r"/h[1-6]$", blocks[i][0]):
             scores[i] = max(scores[i], scores[i + 1])
     least = THRESHOLD * sum(scores) / len(scores)
-    return "\n\n".join(text for (_, text, linked), score in zip(blocks, scores, strict=True) if score >= least and linked < len(text))
+    return "\n\n".join(text for (_, text, linked, _), score in zip(blocks, scores, strict=True) if score >= least and linked < len(text))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
