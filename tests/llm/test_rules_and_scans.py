@@ -125,6 +125,17 @@ def test_names_of_layouts_exclude_no_article():
     assert main_text(f'<body><div class="with-sidebar"><div>{article}</div>{comments}</div></body>') == want
 
 
+def test_an_article_keeps_its_short_and_linked_blocks():
+    long = "Words, and more words, of a paragraph, that go on, and on. " * 5
+    items = [f"entry {i}" for i in range(5)]
+    article = f'<h1><a href="/x">Title</a></h1>{f"<p>{long}</p>" * 5}<ul>{"".join(f"<li>{i}</li>" for i in items)}</ul><table><tr><td>7</td><td><a href="/y">8</a></td></tr></table>'
+    want = "\n\n".join(["Title", *[long.strip()] * 5, *items, "7", "8"])
+    menu = '<div><ul><li><a href="/a">Home</a></li><li><a href="/b">News</a></li><li><a href="/c">About</a></li></ul></div>'
+    assert main_text(f"<body>{menu}<article>{article}</article>{menu}</body>") == want
+    assert main_text(f"<body>{menu}<div>{article}</div>{menu}</body>") == want
+    assert main_text(f'<p>Said by <a href="/z">{"&eacute;" * 9}</a> in the town.</p>') == f"Said by {'é' * 9} in the town."
+
+
 def test_classifier_on_held_out_labels(spark):
     folder = data_dir("sf0.01")
     docs, labels = (spark.read.parquet(os.path.join(folder, f"{t}.parquet")) for t in ("documents", "labels"))

@@ -4,6 +4,8 @@ Blocks of text that share a path of tags from the root play the same part in a
 page: paragraphs of the article hold long text with punctuation, menu entries
 short linked text. Text length and punctuation are averaged per path, smoothed
 over neighbouring blocks, fused into one score and compared with a threshold.
+The container of a path that passes is the article, and all its blocks belong to
+it, however short they are or however many links they hold.
 Containers that name themselves as navigation, forms, adverts or comments don't
 count, unless they hold most of the page: then the name speaks of its layout.
 """
@@ -41,6 +43,8 @@ UNMARKED = frozenset("html body main article".split())
 DISCUSSION = frozenset("comment comments disqus reply replies respond".split())
 #: A marked container with a larger share of the page's text than this counts as any other; the second is for discussions.
 MOST, MOST_DISCUSSED = 0.5, 0.9
+#: Elements that structure text within a container.
+FLOW = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr td th blockquote pre address figure details summary a".split())
 #: Share of the page's mean score that a block must reach, and the weights of a block and its neighbours.
 THRESHOLD, OWN, NEXT = 0.1, 0.6, 0.2
 
@@ -62,6 +66,10 @@ def _mark(name: str, attributes: str) -> float:
     return MOST if marks or "hidden" in names.split() else 0.0
 
 
+def _plain(parts: list[str]) -> str:
+    return " ".join(html.unescape("".join(parts)).split()) if parts else ""
+
+
 def _blocks(page: str, elements: list[tuple[int, str, float]]) -> Iterator[tuple[str, str, int, int]]:
     """The path, text, characters of linked text and element of every block outside skipped elements, in page order.
 
@@ -69,7 +77,7 @@ def _blocks(page: str, elements: list[tuple[int, str, float]]) -> Iterator[tuple
     """
     open_tags: list[tuple[str, bool, int]] = []  # name, whether text below it is skipped, place in elements
     element = 0
-    path, parts, linked, at = "", [], 0, 0
+    path, parts, links, at = "", [], [], 0
     while at < len(page):
         token = _TOKEN.match(page, at)
         at = token.end()
@@ -78,7 +86,8 @@ def _blocks(page: str, elements: list[tuple[int, str, float]]) -> Iterator[tuple
             if token[0][:1] != "<" or token[0] == "<":
                 if not (open_tags and open_tags[-1][1]):
                     parts.append(token[0])
-                    linked += len(token[0]) if any(t == "a" for t, _, _ in open_tags) else 0
+                    if any(t == "a" for t, _, _ in open_tags):
+                        links.append(token[0])
             continue
         name = name.lower()
         if name in INLINE and name != "a":
@@ -86,8 +95,8 @@ def _blocks(page: str, elements: list[tuple[int, str, float]]) -> Iterator[tuple
                 parts.append(" ")
             continue
         if name not in INLINE and parts:
-            yield path, " ".join(html.unescape("".join(parts)).split()), linked, element
-            parts, linked = [], 0
+            yield path, _plain(parts), len(_plain(links)), element
+            parts, links = [], []
         if closing:
             depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == name), None)
             if depth is not None:
@@ -110,7 +119,7 @@ def _blocks(page: str, elements: list[tuple[int, str, float]]) -> Iterator[tuple
             path = "/".join(t for t, _, _ in open_tags if t != "a")
             element = open_tags[-1][2] if open_tags else 0
     if parts:
-        yield path, " ".join(html.unescape("".join(parts)).split()), linked, element
+        yield path, _plain(parts), len(_plain(links)), element
 
 
 def _excluded(elements: list[tuple[int, str, float]], blocks: list[tuple[str, str, int, int]]) -> list[bool]:
@@ -126,6 +135,26 @@ def _excluded(elements: list[tuple[int, str, float]], blocks: list[tuple[str, st
     return found
 
 
+def _containers(elements: list[tuple[int, str, float]]) -> list[int]:
+    """The element that holds the text of each element; 0 is the page itself."""
+    found = [0]
+    for i, (parent, name, _) in enumerate(elements[1:], 1):
+        found.append(found[parent] if name in FLOW else 0 if name in ("html", "body") else i)
+    return found
+
+
+def _in_article(elements: list[tuple[int, str, float]], container: list[int], chosen: set[int]) -> list[bool]:
+    """Whether each element belongs to a container of the chosen ones.
+
+    The page is a container of what stands directly in it alone, as it holds everything else too.
+    """
+    articles = {container[i] for i in chosen}
+    found = [0 in articles]
+    for i, (parent, _, _) in enumerate(elements[1:], 1):
+        found.append(container[i] in articles or container[parent] != 0 and found[parent])
+    return found
+
+
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks in page order, parted by empty lines."""
     elements = [(0, "", 0.0)]
@@ -147,7 +176,16 @@ def main_text(page: str | None) -> str:
         if re.search(r"/h[1-6]$", blocks[i][0]):
             scores[i] = max(scores[i], scores[i + 1])
     least = THRESHOLD * sum(scores) / len(scores)
-    return "\n\n".join(text for (_, text, linked, _), score in zip(blocks, scores, strict=True) if score >= least and linked < len(text))
+    chosen = {at for (_, _, _, at), (length, marks) in zip(blocks, ratios, strict=True) if length > 0 and length * (1 + marks) >= least}
+    container = _containers(elements)
+    article = _in_article(elements, container, chosen)
+    kept = []
+    for (path, text, linked, at), score in zip(blocks, scores, strict=True):
+        # Directly in the page or outside the article, what is wholly linked is a menu, unless it is a title or its path holds text.
+        own = linked < len(text) or at in chosen or path.endswith("h1")
+        if article[at] and (own or container[at] != 0) or score >= least and own:
+            kept.append(text)
+    return "\n\n".join(kept)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
