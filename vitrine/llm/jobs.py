@@ -19,6 +19,7 @@ from vitrine.llm.quality_rules import quality_verdicts
 from vitrine.llm.repeated_lines import without_repeated_lines
 from vitrine.llm.repeated_text import without_repeated_text
 from vitrine.llm.sharding import shard_documents
+from vitrine.llm.whitening import on_grid, whiten
 
 #: How strongly the present shares of tokens are kept when sources are mixed.
 MIX_POWERS = {"source": 0.8, "lang": 0.8, "topic": 1.0}
@@ -112,3 +113,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of each document, learned from three quarters of the labels."""
     found = score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
     return found.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's values on the 32 strongest components, one row for each, with what the components explain."""
+    found = whiten(_table(spark, folder, "embeddings").select("vec_id", on_grid(F.col("embedding")).alias("x")))
+    entries = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "entry")
+    return found.select("vec_id", "n", "deviation", "identity_error", entries).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", F.col("deviation").cast("long").alias("deviation"), "entry.whitened", "entry.explained", "identity_error"
+    )
