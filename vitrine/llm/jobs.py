@@ -19,6 +19,7 @@ from vitrine.llm.quality_rules import quality_verdicts
 from vitrine.llm.repeated_lines import without_repeated_lines
 from vitrine.llm.repeated_text import without_repeated_text
 from vitrine.llm.sharding import shard_documents
+from vitrine.llm.simhash import simhash_components
 from vitrine.llm.whitening import on_grid, whiten
 
 #: How strongly the present shares of tokens are kept when sources are mixed.
@@ -122,3 +123,9 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("vec_id", "n", "deviation", "identity_error", entries).select(
         "vec_id", (F.col("place") + 1).alias("component"), "n", F.col("deviation").cast("long").alias("deviation"), "entry.whitened", "entry.explained", "identity_error"
     )
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of each document, and its group under links of at most three differing bits."""
+    found = simhash_components(_table(spark, folder, "documents"), shingle_words=3, max_bits=3)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
