@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -65,7 +66,7 @@ def _deviation(offsets: np.ndarray, n: int, rest: np.ndarray) -> pa.Array:
     reach = n * (int(np.abs(offsets).max(initial=0)) + 1)
     exact = np.int64 if reach * reach * len(rest) < 2**63 else object
     scaled = offsets.astype(exact) * n - rest.astype(exact)
-    return pa.array((scaled * scaled).sum(axis=1)).cast(pa.decimal128(38, 0))
+    return pa.array([Decimal(x) for x in (scaled * scaled).sum(axis=1).tolist()], pa.decimal128(38, 0))
 
 
 def whiten(vectors: DataFrame, components: int = 32, count_copies: bool = True) -> DataFrame:
