@@ -9,7 +9,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql.types import StructType
 
-from vitrine.plans.quality import load_counts, quarantine_rows
+from vitrine.plans.quality import quarantine_rows
+from vitrine.sources.build import load_tables
 from vitrine.sources.csv import read_csv
 from vitrine.sources.schemas import SCHEMAS, TABLES
 from vitrine.sources.store import validate_table
@@ -42,10 +43,10 @@ def test_optional_columns_may_be_null(spark):
     assert [r.product_id for r in kept] == [1]
 
 
-def test_counts_and_quarantine_agree(spark):
+def test_counts_and_quarantine_agree(spark, tmp_path):
     raw = {t: spark.createDataFrame([], SCHEMAS[t]) for t in TABLES}
     raw["shop_orders"] = orders(spark)
-    counts = {r.table_name: r for r in load_counts(raw).collect()}
+    counts = {r.table_name: r for r in load_tables(spark, raw, str(tmp_path)).collect()}
     o = counts["shop_orders"]
     assert (o.rows_read, o.distinct_rows, o.key_conflict_rows, o.null_rows, o.rows_written) == (7, 6, 2, 1, 3)
     assert counts["products"].rows_read == 0

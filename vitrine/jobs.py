@@ -16,6 +16,13 @@ from vitrine.plans import campaigns, customers, products, quality, restatement,
 from vitrine.sources.raw import read_raw_tables, read_table
 from vitrine.sources.store import open_store
 
+#: Where the order system keeps the store's tables: its name for each, and for their columns.
+ORDER_SYSTEM: dict[str, tuple[str, dict[str, str]]] = {
+    "customers": ("customer", {"customer_id": "c_custkey", "acquisition_channel": "c_mktsegment"}),
+    "shop_orders": ("orders", {"order_id": "o_orderkey", "customer_id": "o_custkey", "order_date": "o_orderdate", "status": "o_orderstatus"}),
+    "order_items": ("lineitem", {"order_id": "l_orderkey", "product_id": "l_partkey", "quantity": "l_quantity", "unit_price": "l_extendedprice"}),
+}
+
 
 def monthly_revenue_growth(spark: SparkSession, path: str) -> DataFrame:
     return revenue.monthly_revenue_growth(open_store(spark, path))
@@ -289,10 +296,11 @@ def apply_status_log(spark: SparkSession, path: str) -> DataFrame:
 
 # ------------------------------------------------------- jobs that write files
 
-def build_store(spark: SparkSession, path: str) -> DataFrame:
+def build_store(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Validate the raw tables into the store at ``out``, in place of an earlier one."""
     from vitrine.sources.build import build_store as build
     from vitrine.sources.workspace import run_folder
-    return build(spark, path, run_folder(spark, "build_store"))
+    return build(spark, path, out or run_folder(spark, "build_store"))
 
 
 def _validated_copy(spark: SparkSession, path: str, job: str):
@@ -326,12 +334,26 @@ def customer_sample(spark: SparkSession, path: str) -> DataFrame:
     return customers.customer_sample_summary(read_validated_store(spark, f"{folder}/sample"))
 
 
-def apply_status_log_table(spark: SparkSession, path: str) -> DataFrame:
-    """Merge the status log into the orders and write the merged orders table."""
+def apply_status_log_table(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Merge the status log into the orders of the store at ``out``, which is built first if it is new."""
+    from vitrine.sources.build import build_store as build
+    from vitrine.sources.build import merge_status_log
+    from vitrine.sources.versions import current_tables
+    from vitrine.sources.workspace import run_folder
+    store = out or run_folder(spark, "apply_status_log")
+    if not current_tables(spark, store):
+        build(spark, path, store)
+    return merge_status_log(spark, store, read_table(spark, path, "order_status_log"))
+
+
+def conform_store(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Take over the order system's tables as the store at ``out`` and report its channels."""
+    from vitrine.sources.build import import_store
     from vitrine.sources.workspace import run_folder
-    folder = run_folder(spark, "apply_status_log")
-    quality.apply_status_log(open_store(spark, path)).write.mode("overwrite").parquet(f"{folder}/orders")
-    return spark.read.parquet(f"{folder}/orders")
+    tables = {table: spark.read.parquet(f"{path}/{given}.parquet") for table, (given, _) in ORDER_SYSTEM.items()}
+    names = {table: columns for table, (_, columns) in ORDER_SYSTEM.items()}
+    store = import_store(spark, tables, out or run_folder(spark, "conform_store"), names, delivered_status="F")
+    return customers.channel_performance(store)
 
 
 def order_status_history(spark: SparkSession, path: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.money import MONEY_OUT, mean_money, percent, round_money, round_ratio
 from vitrine.functions.periods import customer_name, month_index, month_label
-from vitrine.functions.status import CANCELLED, CANONICAL_STATUSES, DELIVERED, REFUNDED
+from vitrine.functions.status import CANCELLED, REFUNDED
 from vitrine.operators.ranking import ntile, number_rows
 from vitrine.plans.facts import order_totals
 from vitrine.sources.store import Store
@@ -356,10 +356,10 @@ def channel_performance(store: Store, repeat_min: int = 2) -> DataFrame:
 
 def status_mix_by_channel(store: Store) -> DataFrame:
     """Share of delivered, cancelled and refunded orders per acquisition channel."""
-    orders = store.orders.filter(F.col("status").isin(*CANONICAL_STATUSES)).select("customer_id", "status")
+    orders = store.orders.filter(F.col("status").isin(store.delivered_status, CANCELLED, REFUNDED)).select("customer_id", "status")
     per_customer = orders.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("status") == DELIVERED).alias("d"),
+        F.count_if(F.col("status") == store.delivered_status).alias("d"),
         F.count_if(F.col("status") == CANCELLED).alias("c"),
         F.count_if(F.col("status") == REFUNDED).alias("r"),
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.money import MONEY_OUT, percent, round_money
-from vitrine.functions.status import CANCELLED, CANONICAL_STATUSES, DELIVERED, REFUNDED
+from vitrine.functions.status import CANCELLED, REFUNDED
 from vitrine.operators.pairs import name_pair_counts, order_products, product_id_pairs
 from vitrine.operators.ranking import number_rows
 from vitrine.plans.facts import delivered_lines
@@ -101,10 +101,10 @@ def products_never_sold(store: Store) -> DataFrame:
 
 def product_refund_rates(store: Store) -> DataFrame:
     """Lines on delivered, cancelled and refunded orders per product, with the refund rate."""
-    orders = store.orders.filter(F.col("status").isin(*CANONICAL_STATUSES)).select("order_id", "status")
+    orders = store.orders.filter(F.col("status").isin(store.delivered_status, CANCELLED, REFUNDED)).select("order_id", "status")
     lines = store.items.select("order_id", "product_id").join(orders, "order_id")
     agg = lines.groupBy("product_id").agg(
-        F.count_if(F.col("status") == DELIVERED).alias("delivered_lines"),
+        F.count_if(F.col("status") == store.delivered_status).alias("delivered_lines"),
         F.count_if(F.col("status") == CANCELLED).alias("cancelled_lines"),
         F.count_if(F.col("status") == REFUNDED).alias("refunded_lines"),
     )

@@ -40,29 +40,6 @@ def key_summary(raw: DataFrame, table: str) -> DataFrame:
     )
 
 
-def load_counts(raw: dict[str, DataFrame]) -> DataFrame:
-    """Per table: rows read, distinct rows, key conflicts, required-null rejections, rows kept."""
-    frames = []
-    for table in TABLES:
-        s = key_summary(raw[table], table)
-        conflict = F.col("distinct_rows") > 1
-        frames.append(s.agg(
-            F.lit(table).alias("table_name"),
-            F.sum("raw_rows").cast("bigint").alias("rows_read"),
-            F.sum("distinct_rows").cast("bigint").alias("distinct_rows"),
-            F.sum(F.when(conflict, F.col("distinct_rows")).otherwise(0)).cast("bigint").alias("key_conflict_rows"),
-            F.sum(F.when(~conflict & (F.col("has_null") == 1), 1).otherwise(0)).cast("bigint").alias("null_rows"),
-        ))
-    counts = _union(frames)
-    return counts.select(
-        "table_name",
-        F.coalesce("rows_read", F.lit(0)).cast("bigint").alias("rows_read"),
-        F.coalesce("distinct_rows", F.lit(0)).cast("bigint").alias("distinct_rows"),
-        F.coalesce("key_conflict_rows", F.lit(0)).cast("bigint").alias("key_conflict_rows"),
-        F.coalesce("null_rows", F.lit(0)).cast("bigint").alias("null_rows"),
-    ).withColumn("rows_written", F.col("distinct_rows") - F.col("key_conflict_rows") - F.col("null_rows"))
-
-
 def quarantine_rows(raw: dict[str, DataFrame]) -> DataFrame:
     """Every key the store load rejects, with the reason and the distinct rows set aside."""
     frames = []
@@ -78,15 +55,6 @@ def quarantine_rows(raw: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def rejected_rows(raw: DataFrame, table: str) -> DataFrame:
-    """The distinct raw rows of one table that the store load sets aside, with their reason."""
-    key = key_column(table)
-    s = key_summary(raw, table).select(key, "distinct_rows")
-    distinct = raw.distinct().join(s, key)
-    reason = F.when(F.col("distinct_rows") > 1, "key_conflict").when(_has_required_null(table), "null_required")
-    return distinct.withColumn("reason", reason).filter(F.col("reason").isNotNull()).drop("distinct_rows")
-
-
 def row_counts(raw: dict[str, DataFrame]) -> DataFrame:
     """Rows of each raw table, repeats included."""
     return _union([raw[t].agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for t in TABLES])

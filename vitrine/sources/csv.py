@@ -10,11 +10,14 @@ fields are the null marker.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-_NULL_MARK = "\u0001"
+# Stands for unquoted empty fields while a file is read; drawn anew for each session, so that no text equals it.
+_NULL_MARK = uuid.uuid4().hex
 
 _COMMON = {
     "header": "true",
@@ -43,3 +46,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             .option("multiLine", "true").option("mode", "FAILFAST").option("enforceSchema", "false")
             .option("nullValue", _NULL_MARK).option("emptyValue", "")
             .csv(path))
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read any CSV file with a header: every column as text, under its own name.
+
+    Lines with more or fewer fields than the header keep the fields that they have.
+    """
+    options = _COMMON | {"multiLine": "true", "enforceSchema": "false", "nullValue": _NULL_MARK, "emptyValue": ""}
+    names = spark.read.options(**options).csv(path).columns
+    return spark.read.schema(T.StructType([T.StructField(n, T.StringType()) for n in names])).options(**options).csv(path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.sources.csv import read_csv
 from vitrine.sources.schemas import SCHEMAS, TABLES
 
 
@@ -16,15 +17,15 @@ def read_table(spark: SparkSession, root: str, table: str, fmt: str = "parquet")
     """Read one raw table, projected onto its declared schema.
 
     Parquet keeps its own physical types, so columns are selected by name and
-    cast to the declared type; CSV is parsed with the declared schema.
+    cast to the declared type, and so do other formats that name their columns;
+    CSV is parsed with the declared schema.
     """
     schema = SCHEMAS[table]
     path = table_path(root, table, fmt)
-    if fmt == "parquet":
-        df = spark.read.parquet(path)
-        return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-    from vitrine.sources.csv import read_csv
-    return read_csv(spark, path, schema)
+    if fmt == "csv":
+        return read_csv(spark, path, schema)
+    df = spark.read.format(fmt).load(path)
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_raw_tables(spark: SparkSession, root: str, fmt: str = "parquet",

@@ -25,8 +25,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.status import DELIVERED
-from vitrine.sources.raw import read_raw_tables, table_path
+from vitrine.sources.raw import read_raw_tables, read_table, table_path
 from vitrine.sources.schemas import SCHEMAS, TABLES, key_column, required_columns
+from vitrine.sources.versions import current_tables
 
 
 def _row(df: DataFrame) -> Column:
@@ -107,23 +108,22 @@ def store_from_tables(tables: dict[str, DataFrame], validate: bool = True,
     )
 
 
-def open_store(spark: SparkSession, root: str, fmt: str = "parquet") -> Store:
+def open_store(spark: SparkSession, root: str, fmt: str = "parquet", delivered_status: str = DELIVERED) -> Store:
     """Raw tables of a store folder, validated on the fly."""
-    return store_from_tables(read_raw_tables(spark, root, fmt))
+    return store_from_tables(read_raw_tables(spark, root, fmt), delivered_status=delivered_status)
 
 
 def read_validated_store(spark: SparkSession, root: str, status_log_root: str | None = None) -> Store:
-    """A store written by ``build_store``: its tables are read as they are.
+    """A store written by ``build_store`` or ``write_store``: its tables are read as they are.
 
     The validated store also holds a validated status log; the raw log may be
     read from ``status_log_root`` instead when a job needs the raw messages.
     """
-    tables = {}
+    tables, published = {}, current_tables(spark, root)
     for t in TABLES:
-        df = spark.read.parquet(table_path(root, t))
+        df = spark.read.parquet(published.get(t, table_path(root, t)))
         tables[t] = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[t].fields])
     store = store_from_tables(tables, validate=False)
     if status_log_root is not None:
-        from vitrine.sources.raw import read_table
         store = replace(store, raw_status_log=read_table(spark, status_log_root, "order_status_log"))
     return store
