@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.plans import campaigns, customers, products, quality, restatement, revenue, spelling
+from vitrine.plans import activity, campaigns, closing, cube, customers, products, quality, restatement, revenue, sequences, spelling, survival
 from vitrine.sources.raw import read_raw_tables, read_table
 from vitrine.sources.store import open_store
 
@@ -100,8 +100,20 @@ def approx_basket_median_by_quarter(spark: SparkSession, path: str) -> DataFrame
     return revenue.approx_basket_median_by_quarter(open_store(spark, path))
 
 
+def revenue_cube(spark: SparkSession, path: str) -> DataFrame:
+    return cube.revenue_cube(open_store(spark, path))
+
+
 # ----------------------------------------------------------------- customers
 
+def customer_survival(spark: SparkSession, path: str) -> DataFrame:
+    return survival.customer_survival(open_store(spark, path))
+
+
+def frequent_purchase_sequences(spark: SparkSession, path: str) -> DataFrame:
+    return sequences.frequent_purchase_sequences(open_store(spark, path))
+
+
 def rfm_segments(spark: SparkSession, path: str) -> DataFrame:
     return customers.rfm_segments(open_store(spark, path))
 
@@ -356,6 +368,24 @@ def conform_store(spark: SparkSession, path: str, out: str | None = None) -> Dat
     return customers.channel_performance(store)
 
 
+def rolling_active_customers(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Store a summary of each day's customers at ``out`` and answer for the last 3 and 12 months from these alone."""
+    from vitrine.sources.workspace import run_folder
+    target = f"{out or run_folder(spark, 'rolling_active_customers')}/daily_customer_sketches.parquet"
+    activity.daily_customer_sketches(open_store(spark, path)).write.mode("overwrite").parquet(target)
+    return activity.rolling_active_customers(spark.read.parquet(target))
+
+
+def monthly_close(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Store at ``out`` what each month's end knew of the orders, and its figures; return the figures."""
+    from vitrine.sources.workspace import run_folder
+    folder, store = out or run_folder(spark, "monthly_close"), open_store(spark, path)
+    closing.known_statuses(store).write.mode("overwrite").parquet(f"{folder}/known_statuses.parquet")
+    known = spark.read.parquet(f"{folder}/known_statuses.parquet")
+    closing.monthly_close(store, known).write.mode("overwrite").parquet(f"{folder}/monthly_close.parquet")
+    return spark.read.parquet(f"{folder}/monthly_close.parquet")
+
+
 def order_status_history(spark: SparkSession, path: str) -> DataFrame:
     """Write the status history of all orders as a table and return it."""
     from vitrine.sources.workspace import run_folder
