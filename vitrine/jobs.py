@@ -12,7 +12,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.plans import activity, campaigns, closing, cube, customers, products, quality, restatement, revenue, sequences, spelling, survival
+from vitrine.plans import (
+    activity,
+    breaks,
+    campaigns,
+    closing,
+    communities,
+    cube,
+    customers,
+    forecast,
+    products,
+    quality,
+    recommendations,
+    restatement,
+    revenue,
+    sequences,
+    spelling,
+    survival,
+)
 from vitrine.sources.raw import read_raw_tables, read_table
 from vitrine.sources.store import open_store
 
@@ -100,6 +117,10 @@ def approx_basket_median_by_quarter(spark: SparkSession, path: str) -> DataFrame
     return revenue.approx_basket_median_by_quarter(open_store(spark, path))
 
 
+def revenue_breaks(spark: SparkSession, path: str) -> DataFrame:
+    return breaks.revenue_breaks(open_store(spark, path))
+
+
 def revenue_cube(spark: SparkSession, path: str) -> DataFrame:
     return cube.revenue_cube(open_store(spark, path))
 
@@ -268,6 +289,20 @@ def association_rules(spark: SparkSession, path: str) -> DataFrame:
     return products.association_rules(open_store(spark, path))
 
 
+def product_recommendations(spark: SparkSession, path: str) -> DataFrame:
+    return recommendations.product_recommendations(open_store(spark, path))
+
+
+def product_demand_forecast(spark: SparkSession, path: str, held_back_days: int = 28) -> DataFrame:
+    """The forecast as it would have been made four weeks ago, so that it can be compared with what was sold since."""
+    store = open_store(spark, path)
+    return forecast.product_demand_forecast(store, F.date_sub(customers.latest_delivery_date(store), held_back_days))
+
+
+def product_communities(spark: SparkSession, path: str) -> DataFrame:
+    return communities.product_communities(open_store(spark, path))
+
+
 # ------------------------------------------------------------------- quality
 
 def row_counts(spark: SparkSession, path: str) -> DataFrame:
