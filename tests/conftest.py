@@ -6,6 +6,7 @@ TEST_DATA_DIR environment variable.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 from decimal import Decimal
@@ -14,7 +15,10 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("categories", "products", "customers", "shop_orders", "order_items", "order_status_log")
+from vitrine.sources.schemas import SCHEMAS
+from vitrine.sources.store import store_from_tables
+
+TABLES = ("categories", "products", "customers", "shop_orders", "order_items", "order_status_log", "customer", "orders", "lineitem")
 
 
 def data_dir(name: str) -> str:
@@ -37,6 +41,30 @@ def spark():
     yield session
 
 
+@pytest.fixture
+def shop(spark):
+    """A store from made-up rows: (customer, order, day, products) for each order, all delivered.
+
+    Every customer comes from the channel that ``channels`` names for them, or from "shop".
+    """
+
+    def make(orders, channels=None):
+        tables = {t: spark.createDataFrame([], schema) for t, schema in SCHEMAS.items()}
+        day = dt.date(2024, 1, 1)
+        items = [(o, p) for _, o, _, products in orders for p in products]
+        rows = {
+            "categories": [(1, "All")],
+            "products": [(p, f"Product {p}", 1, Decimal("2.00"), None) for p in sorted({p for _, p in items})],
+            "customers": [(c, "A", "B", None, day, (channels or {}).get(c, "shop")) for c in sorted({c for c, *_ in orders})],
+            "shop_orders": [(o, c, d if isinstance(d, dt.date) else day + dt.timedelta(days=d), "Livrée") for c, o, d, _ in orders],
+            "order_items": [(i, o, p, 1, Decimal("2.00")) for i, (o, p) in enumerate(items)],
+        }
+        tables |= {t: spark.createDataFrame(r, SCHEMAS[t]) for t, r in rows.items()}
+        return store_from_tables(tables, validate=False)
+
+    return make
+
+
 def run_sql(folder: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     for t in TABLES:

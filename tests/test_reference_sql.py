@@ -13,6 +13,7 @@ from vitrine import jobs
 from vitrine.plans import (
     campaigns_sql,
     customers_sql,
+    periods_sql,
     products_sql,
     quality_sql,
     reports_sql,
@@ -91,6 +92,11 @@ CASES = {
     "revenue_reconciliation": (jobs.revenue_reconciliation, restatement_sql.REVENUE_RECONCILIATION_SQL),
     "order_status_history": (jobs.order_status_history, restatement_sql.ORDER_STATUS_HISTORY_SQL),
     "standardise_store": (jobs.standardise_store, spelling_sql.STANDARDISE_STORE_SQL),
+    "conform_store": (jobs.conform_store, periods_sql.CONFORM_STORE_SQL),
+    "revenue_cube": (jobs.revenue_cube, periods_sql.REVENUE_CUBE_SQL),
+    "monthly_close": (jobs.monthly_close, periods_sql.MONTHLY_CLOSE_SQL),
+    "customer_survival": (jobs.customer_survival, periods_sql.CUSTOMER_SURVIVAL_SQL),
+    "frequent_purchase_sequences": (jobs.frequent_purchase_sequences, periods_sql.FREQUENT_PURCHASE_SEQUENCES_SQL),
 }
 
 

@@ -43,7 +43,7 @@ def _turns(least_weeks: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
         paces = 100 * np.expm1(WEEKS_A_YEAR * (slopes[len(turns)] + np.concatenate([[0], np.cumsum(slopes[: len(turns)])])))
         first = pd.Timestamp(weeks["week"].iloc[0])
         return pd.DataFrame({
-            "from_week": [(first + pd.Timedelta(weeks=int(round(x)))).date() for x in turns],
+            "from_week": pd.Series([(first + pd.Timedelta(weeks=int(round(x)))).date() for x in turns], dtype="object"),
             "yearly_growth_before_pct": paces[:-1],
             "yearly_growth_after_pct": paces[1:],
         })
@@ -67,4 +67,4 @@ def revenue_breaks(store: Store, least_weeks: int = 13) -> DataFrame:
     weeks = lines.groupBy(week.alias("week")).agg(F.sum("amount").alias("revenue")).where("revenue > 0")
     whole = weeks.where((F.col("week") >= first) & (F.date_add("week", 6) <= last))
     # One row for each week of the shop's life, so a single task fits them all.
-    return whole.groupBy(F.lit(1)).applyInPandas(_turns(least_weeks), "from_week date, yearly_growth_before_pct double, yearly_growth_after_pct double")
+    return whole.groupBy().applyInPandas(_turns(least_weeks), "from_week date, yearly_growth_before_pct double, yearly_growth_after_pct double")
