@@ -9,22 +9,22 @@ from vitrine.plans import customers, products
 from vitrine.sources.store import open_store
 
 
-def test_rankings_do_not_depend_on_bucket_size(spark):
+def test_rankings_do_not_depend_on_number_of_ranges(spark):
     store = open_store(spark, data_dir("sf0.001"))
     one = customers.rfm_segments(store).collect()
-    many = customers.rfm_segments(store, rows_per_bucket=37).collect()
+    many = customers.rfm_segments(store, ranges=16).collect()
     assert normalise(one) == normalise(many)
     assert normalise(customers.customer_value_deciles(store).collect()) == normalise(
-        customers.customer_value_deciles(store, rows_per_bucket=11).collect())
+        customers.customer_value_deciles(store, ranges=50).collect())
     assert normalise(products.product_abc(store).collect()) == normalise(
-        products.product_abc(store, rows_per_bucket=5).collect())
+        products.product_abc(store, ranges=8).collect())
     assert normalise(products.product_revenue_ranking(store).collect()) == normalise(
-        products.product_revenue_ranking(store, rows_per_bucket=3).collect())
+        products.product_revenue_ranking(store, ranges=12).collect())
 
 
 def test_value_ranking_top_rows_equal_full_ranking(spark):
     store = open_store(spark, data_dir("sf0.001"))
-    full = customers.customer_value_ranking(store, limit=None, rows_per_bucket=13).limit(30).collect()
+    full = customers.customer_value_ranking(store, limit=None, ranges=45).limit(30).collect()
     top = customers.customer_value_ranking(store).collect()
     assert [tuple(r) for r in full] == [tuple(r) for r in top]
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.money import MONEY_OUT, mean_money, percent, round_money, round_ratio
 from vitrine.functions.periods import customer_name, month_index, month_label
 from vitrine.functions.status import CANCELLED, REFUNDED
-from vitrine.operators.ranking import ntile, number_rows
+from vitrine.operators.ranking import ntile, number_rows, tile_of
 from vitrine.plans.facts import order_totals
 from vitrine.sources.store import Store
 
@@ -68,24 +68,18 @@ def rfm_base(store: Store, as_of: date | Column | None = None) -> DataFrame:
     )
 
 
-def _quartile(df: DataFrame, value: str, name: str, rows_per_bucket: int | None) -> DataFrame:
-    kw = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
-    numbered, n = number_rows(df, [(value, True), ("customer_id", True)], **kw)
-    return numbered.withColumn(name, ntile(F.col("row_number"), n, 4)).drop("row_number")
-
-
 def rfm_segments(store: Store, as_of: date | Column | None = None,
-                 rows_per_bucket: int | None = None) -> DataFrame:
+                 ranges: int | None = None) -> DataFrame:
     """Score buying customers on recency, frequency and spend quartiles; assign a segment.
 
     Quartiles split rows ordered by (value, customer_id) into four tiles whose
     sizes differ by at most one, larger tiles first.  Recency scores
     ``5 - quartile`` so recent buyers score high.
     """
-    base = rfm_base(store, as_of)
-    scored = _quartile(base, "recency_days", "q_r", rows_per_bucket)
-    scored = _quartile(scored, "frequency", "score_f", rows_per_bucket)
-    scored = _quartile(scored, "monetary", "score_m", rows_per_bucket)
+    base = rfm_base(store, as_of).checkpoint()
+    quartile = lambda value: tile_of(base, value, "customer_id", 4, ranges)
+    scored = base.select("*", (5 - quartile("recency_days")).alias("score_r"), quartile("frequency").alias("score_f"),
+                         quartile("monetary").alias("score_m"))
     r, f, m = F.col("score_r"), F.col("score_f"), F.col("score_m")
     segment = (
         F.when((r >= 3) & (f >= 3) & (m >= 3), "champion")
@@ -94,14 +88,11 @@ def rfm_segments(store: Store, as_of: date | Column | None = None,
         .when((r >= 3) & (f <= 2), "new_or_occasional")
         .otherwise("lost")
     )
-    return (
-        scored.withColumn("score_r", (F.lit(5) - F.col("q_r")).cast("int"))
-        .select(
-            "customer_id", "customer_name", "recency_days", "frequency", "monetary",
-            "score_r", "score_f", "score_m",
-            (r + f + m).cast("int").alias("score_total"),
-            segment.alias("segment"),
-        )
+    return scored.select(
+        "customer_id", "customer_name", "recency_days", "frequency", "monetary",
+        "score_r", "score_f", "score_m",
+        (r + f + m).cast("int").alias("score_total"),
+        segment.alias("segment"),
     )
 
 
@@ -115,12 +106,12 @@ def rfm_segment_summary(rfm: DataFrame) -> DataFrame:
     )
 
 
-def segment_migration(store: Store, days: int = 365, rows_per_bucket: int | None = None) -> DataFrame:
+def segment_migration(store: Store, days: int = 365, ranges: int | None = None) -> DataFrame:
     """How customers moved between RFM segments over the last ``days`` days."""
     after_as_of = latest_delivery_date(store)
-    before = rfm_segments(store, F.date_sub(after_as_of, days), rows_per_bucket).select(
+    before = rfm_segments(store, F.date_sub(after_as_of, days), ranges).select(
         "customer_id", F.col("segment").alias("segment_before"))
-    after = rfm_segments(store, None, rows_per_bucket).select("customer_id", F.col("segment").alias("segment_after"))
+    after = rfm_segments(store, None, ranges).select("customer_id", F.col("segment").alias("segment_after"))
     moved = (
         store.customers.select("customer_id")
         .join(before, "customer_id", "left")
@@ -408,7 +399,7 @@ def _tier(lower: Column, n_minus_1: Column, tiers: tuple[float, float]) -> Colum
 
 
 def customer_value_ranking(store: Store, limit: int | None = 30, tiers: tuple[float, float] = (0.9, 0.75),
-                           rows_per_bucket: int | None = None) -> DataFrame:
+                           ranges: int | None = None) -> DataFrame:
     """Rank buying customers by lifetime value: dense rank, percentile and tier.
 
     Ranks and percentiles cover every buyer.  With a limit, only the values
@@ -435,8 +426,7 @@ def customer_value_ranking(store: Store, limit: int | None = 30, tiers: tuple[fl
         ranked = top.join(ranks, "lifetime_value")
     else:
         values = pop.groupBy("lifetime_value").agg(F.count(F.lit(1)).alias("k"))
-        kw = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
-        numbered, _ = number_rows(values, [("lifetime_value", False)], sums=["k"], **kw)
+        numbered, _ = number_rows(values, [("lifetime_value", False)], sums=["k"], ranges=ranges)
         ranks = numbered.select("lifetime_value", F.col("row_number").alias("value_rank"),
                                 F.col("cum_k").alias("at_or_above"))
         ranked = pop.join(ranks, "lifetime_value")
@@ -451,11 +441,10 @@ def customer_value_ranking(store: Store, limit: int | None = 30, tiers: tuple[fl
     return out if limit is None else out.limit(limit)
 
 
-def customer_value_deciles(store: Store, tiles: int = 10, rows_per_bucket: int | None = None) -> DataFrame:
+def customer_value_deciles(store: Store, tiles: int = 10, ranges: int | None = None) -> DataFrame:
     """Split buyers into value deciles (1 = highest) and report each decile's share of revenue."""
     pop = buyer_lifetime_values(store).select("customer_id", "lifetime_value")
-    kw = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
-    numbered, n = number_rows(pop, [("lifetime_value", False), ("customer_id", True)], **kw)
+    numbered, n = number_rows(pop, [("lifetime_value", False), ("customer_id", True)], ranges=ranges)
     tiled = numbered.withColumn("decile", ntile(F.col("row_number"), n, tiles))
     agg = tiled.groupBy("decile").agg(
         F.count(F.lit(1)).alias("customer_count"), F.sum("lifetime_value").alias("revenue"),

@@ -1,7 +1,7 @@
 """Reference SQL for the customer reports, over the raw tables registered as views.
 
 Written with plain SQL window functions (NTILE, RANK, LAG) rather than the
-bucketed operators the Spark plans use, so each statement is an independent
+ranged operators the Spark plans use, so each statement is an independent
 statement of what the report returns.
 """
 

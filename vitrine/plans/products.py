@@ -2,7 +2,7 @@
 
 Line-level work is aggregated per product id before any join with the
 catalogue, so a product found on a large share of lines (gift wrap) reaches
-the join as one row.  Rankings across the whole catalogue use the bucketed
+the join as one row.  Rankings across the whole catalogue use the ranged
 numbering of :mod:`vitrine.operators.ranking`; per-category top-k uses a rank
 filter, which Spark trims inside each map task before shuffling.
 """
@@ -50,16 +50,15 @@ def _name_revenue(store: Store) -> DataFrame:
     )
 
 
-def product_abc(store: Store, cuts: tuple[int, int] = (80, 95), rows_per_bucket: int | None = None) -> DataFrame:
+def product_abc(store: Store, cuts: tuple[int, int] = (80, 95), ranges: int | None = None) -> DataFrame:
     """ABC classes of sold product names by cumulative share of delivered revenue.
 
     Names with equal revenue share one cumulative value (a RANGE frame).  The
-    cumulative sums run over distinct revenue values, numbered in buckets.
+    cumulative sums run over distinct revenue values, numbered in ranges.
     """
     names = _name_revenue(store)
     values = names.groupBy("revenue").agg(F.sum("revenue").alias("tied"))
-    kw = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
-    numbered, _ = number_rows(values, [("revenue", False)], sums=["tied"], **kw)
+    numbered, _ = number_rows(values, [("revenue", False)], sums=["tied"], ranges=ranges)
     total = names.agg(F.sum("revenue")).scalar()
     cum = F.col("cum_tied")
     a, b = cuts
@@ -76,14 +75,13 @@ def abc_class_summary(abc: DataFrame) -> DataFrame:
                       percent(F.col("revenue"), total).alias("revenue_pct"))
 
 
-def product_revenue_ranking(store: Store, rows_per_bucket: int | None = None) -> DataFrame:
+def product_revenue_ranking(store: Store, ranges: int | None = None) -> DataFrame:
     """Every sold product id ranked by delivered revenue across the catalogue."""
     per = _per_product(store).join(store.products.select("product_id", "product_name"), "product_id").select(
         "product_id", "product_name", F.col("units").cast("bigint").alias("units"),
         "amount", round_money(F.col("amount")).alias("revenue"))
     values = per.groupBy("revenue").agg(F.count(F.lit(1)).alias("k"))
-    kw = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
-    numbered, _ = number_rows(values, [("revenue", False)], sums=["k"], **kw)
+    numbered, _ = number_rows(values, [("revenue", False)], sums=["k"], ranges=ranges)
     ranks = numbered.select("revenue", (F.col("cum_k") - F.col("k") + 1).cast("int").alias("revenue_rank"))
     total = per.agg(F.sum("amount")).scalar()
     return per.join(ranks, "revenue").select(
