@@ -350,19 +350,20 @@ def build_store(spark: SparkSession, path: str, out: str | None = None) -> DataF
     return build(spark, path, out or run_folder(spark, "build_store"))
 
 
-def _validated_copy(spark: SparkSession, path: str, job: str):
-    """Build the validated store once into a run folder and read it back, with the raw log kept."""
+def _validated_copy(spark: SparkSession, path: str, job: str, out: str | None = None):
+    """Build the validated store once into a folder and read it back, with the raw log kept."""
     from vitrine.sources.build import build_store as build
     from vitrine.sources.store import read_validated_store
     from vitrine.sources.workspace import run_folder
-    folder = run_folder(spark, job)
+    folder = out or run_folder(spark, job)
     build(spark, path, f"{folder}/store")
     return read_validated_store(spark, f"{folder}/store", status_log_root=path), folder
 
 
-def export_reports(spark: SparkSession, path: str) -> DataFrame:
+def export_reports(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Write the twelve analyses as CSV to ``<out>/reports``, in place of earlier ones."""
     from vitrine.plans.reports import export_reports as export
-    store, folder = _validated_copy(spark, path, "export_reports")
+    store, folder = _validated_copy(spark, path, "export_reports", out)
     return export(store, f"{folder}/reports")
 
 

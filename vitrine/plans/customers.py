@@ -430,6 +430,9 @@ def customer_value_ranking(store: Store, limit: int | None = 30, tiers: tuple[fl
         ranks = numbered.select("lifetime_value", F.col("row_number").alias("value_rank"),
                                 F.col("cum_k").alias("at_or_above"))
         ranked = pop.join(ranks, "lifetime_value")
+    # As a column the total is looked up once, not in each expression.
+    ranked = ranked.withColumn("buyers", n)
+    n = F.col("buyers")
     lower = n - F.col("at_or_above")
     out = ranked.select(
         "customer_id", "customer_name", "lifetime_value", "order_count",

@@ -178,7 +178,8 @@ def _frequent(store: Store, min_support: float):
     singles = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("support")).filter(
         frequent(F.col("support")))
     # Apriori: a frequent pair only holds frequent products, so baskets are cut to those first.
-    kept = baskets.join(singles.select("product_id"), "product_id", "left_semi")
+    # With b products in a mean basket there are at most b / min_support frequent ones, so they fit a broadcast.
+    kept = baskets.join(F.broadcast(singles.select("product_id")), "product_id", "left_semi")
     pairs = product_id_pairs(kept.withColumn("lines", F.lit(1)), None)
     pair_support = pairs.groupBy("product_a_id", "product_b_id").agg(F.count(F.lit(1)).alias("support")).filter(
         frequent(F.col("support")))

@@ -28,8 +28,10 @@ def frequent_purchase_sequences(store: Store, min_share_pct: int = 1) -> DataFra
     frequent: Column = F.col("buyers") * 100 >= total * min_share_pct
 
     singles = spans.groupBy("product_id").agg(F.count("*").alias("buyers")).where(frequent).checkpoint()
-    spans = spans.join(singles.select("product_id"), "product_id").checkpoint()
-    bought = bought.join(singles.select("product_id"), "product_id")
+    # Buyers of b products on average leave at most 100 b / min_share_pct of them, so they fit a broadcast.
+    few = F.broadcast(singles.select("product_id"))
+    spans = spans.join(few, "product_id").checkpoint()
+    bought = bought.join(few, "product_id")
 
     first = spans.select("customer_id", F.col("product_id").alias("a"), F.col("first_day").alias("since"))
     then = bought.select("customer_id", F.col("product_id").alias("b"), "order_date")
