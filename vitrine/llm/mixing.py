@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.expressions import spaced_words
+from vitrine.llm.expressions import spaced_words, unused
 
 #: A text belongs to the first topic whose pattern it holds, else to "general".
 TOPIC_PATTERNS = {
@@ -30,8 +30,8 @@ TOPIC_PATTERNS = {
 #: Cells that one task scales. As many are also broadcast to the documents; more are joined by a shuffle.
 CELLS_PER_TASK = 100_000
 
-#: The share of the mixture that may be missing because rare cells are drawn whole, and the share of all tokens that is drawn in any case.
-MISSING, LEAST_DRAWN = 0.02, 0.5
+#: The share of the mixture that may be missing because rare cells are drawn whole.
+MISSING = 0.02
 
 
 def topic(text: Column) -> Column:
@@ -59,6 +59,12 @@ def tempered_shares(cells: DataFrame, dimension: str, power: float) -> DataFrame
     return cells.groupBy(F.col(dimension).alias("value")).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("share"))
 
 
+def _target(cells: DataFrame, dimension: str, wanted: float | dict[str, float]) -> DataFrame:
+    if isinstance(wanted, dict):
+        return cells.sparkSession.createDataFrame([(v, float(share)) for v, share in wanted.items()], "value string, share double")
+    return tempered_shares(cells, dimension, wanted)
+
+
 def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-3, sweeps: int = 50) -> DataFrame:
     """Add ``factor``, by which to scale each cell's tokens so that every marginal meets its target, and the gaps that remain.
 
@@ -106,7 +112,7 @@ def _with_gaps(cells: DataFrame, share: str, dimensions: list[str]) -> DataFrame
     return found
 
 
-def whole_from(cells: DataFrame, missing: float = MISSING, least_drawn: float = LEAST_DRAWN) -> float:
+def whole_from(cells: DataFrame, missing: float = MISSING, least_drawn: float = 0.0) -> float:
     """The factor from which on cells are drawn whole; smaller factors are drawn in proportion to it.
 
     The lower it is, the larger the sample and the more tokens rare cells lack.
@@ -136,13 +142,26 @@ def whole_from(cells: DataFrame, missing: float = MISSING, least_drawn: float =
 
 
 def draw_mixture(
-    docs: DataFrame, dimensions: dict[str, Column], powers: dict[str, float], seed: int = 0, text: str = "text"
+    docs: DataFrame,
+    dimensions: dict[str, Column],
+    targets: dict[str, float | dict[str, float]],
+    seed: int = 0,
+    text: str = "text",
+    missing: float = MISSING,
+    least_drawn: float = 0.0,
 ) -> DataFrame:
     """Add _mix: the dimensions' values, the gap of each, the probability of the document and whether it is drawn.
 
-    Targets are the tempered shares of each dimension. ``<dimension>_gap`` is
-    the share of the drawn tokens that the document's value is expected to have,
-    less its target; it is null where the cell has no tokens.
+    ``targets`` gives each dimension either the weights of its values, where a
+    value that isn't named gets nothing, or a power: its present shares raised to
+    it are the target. ``<dimension>_gap`` is the share of the drawn tokens that
+    the document's value is expected to have, less its target; it is null where
+    the cell has no tokens.
+
+    No document is drawn twice, so a wanted value that is rare limits the sample.
+    Up to the share ``missing`` of the mixture may be lacking for a larger one.
+    With ``least_drawn`` at least that share of all tokens is drawn, at the
+    expense of the targets.
 
     Takes doc_id, the text and the columns that ``dimensions`` use; other
     columns pass through. The draw depends on doc_id and seed alone: rows that
@@ -153,21 +172,23 @@ def draw_mixture(
     cells = token_cells(docs, dimensions, text).checkpoint()
     n = cells.count()
     cells = cells.coalesce(1 + n // CELLS_PER_TASK)
-    factors = rake(cells, {name: tempered_shares(cells, name, powers[name]) for name in dimensions})
-    factors = factors.withColumn("p", F.least(F.lit(1.0), F.col("factor") / whole_from(factors)))
+    factors = rake(cells, {name: _target(cells, name, targets[name]) for name in dimensions})
+    factors = factors.withColumn("p", F.least(F.lit(1.0), F.col("factor") / whole_from(factors, missing, least_drawn)))
     whole = factors.agg(F.sum(F.col("tokens") * F.col("p"))).first()[0]
     drawn = factors.withColumn("share", F.col("tokens") * F.col("p") / F.lit(whole)).drop(*(f"{name}_gap" for name in dimensions))
     factors = _with_gaps(drawn, "share", list(dimensions))
-    keys, gaps = [f"_mix_{name}" for name in dimensions], [f"{name}_gap" for name in dimensions]
-    factors = factors.select(*(F.col(n).alias(k) for n, k in zip(dimensions, keys, strict=True)), F.col("p").alias("_mix_p"), F.struct(*gaps).alias("_mix_gaps"))
+    own = unused(docs, "_mixing")
+    keys, gaps = [f"{own}_value_{name}" for name in dimensions], [f"{name}_gap" for name in dimensions]
+    factors = factors.select(*(F.col(n).alias(k) for n, k in zip(dimensions, keys, strict=True)), F.struct("p", *gaps).alias(own))
     if n <= CELLS_PER_TASK:
         factors = F.broadcast(factors)
     placed = docs.withColumns({k: _value(c) for k, c in zip(keys, dimensions.values(), strict=True)})
     chance = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
+    probability = F.coalesce(F.col(own)["p"], F.lit(1.0))
     mixed = F.struct(
         *(F.col(k).alias(n) for n, k in zip(dimensions, keys, strict=True)),
-        *(F.col("_mix_gaps")[gap].alias(gap) for gap in gaps),
-        F.coalesce("_mix_p", F.lit(1.0)).alias("probability"),
-        (chance < F.coalesce("_mix_p", F.lit(1.0))).alias("drawn"),
+        *(F.col(own)[gap].alias(gap) for gap in gaps),
+        probability.alias("probability"),
+        (chance < probability).alias("drawn"),
     )
-    return placed.join(factors, keys, "left").select(*(docs[c] for c in docs.columns), mixed.alias("_mix"))
+    return placed.join(factors, keys, "left").select(*(docs[f"`{c}`"] for c in docs.columns if c != "_mix"), mixed.alias("_mix"))
