@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.llm.expressions import unused
+
 #: Weights of the shards of each rack of each region.
 Tree = tuple[tuple[tuple[float, ...], ...], ...]
 
@@ -56,20 +58,22 @@ def shard_documents(docs: DataFrame, tree: Tree = EIGHT_SHARDS) -> DataFrame:
     parts of bounded size, whose offsets are summed from their row counts.
     """
     docs = docs.drop("shard", "grown_shard", "slot")
+    own = unused(docs, "_slots")
+    part, offset, row = f"{own}_part", f"{own}_offset", f"{own}_row"
     parts = 1 + docs.count() // NUMBERED_ROWS
     placed = docs.withColumns({
         "shard": shard_of(F.col("doc_id"), tree),
         "grown_shard": shard_of(F.col("doc_id"), with_new_region(tree)),
-        "_part": F.pmod(F.xxhash64("doc_id", F.lit("slot")), F.lit(parts)),
+        part: F.pmod(F.xxhash64("doc_id", F.lit("slot")), F.lit(parts)),
     })
-    before = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("shard").orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        placed.groupBy("shard", "_part").agg(F.count("*").alias("n"))
-        .select("shard", "_part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_offset"))
+        placed.groupBy("shard", part).agg(F.count("*").alias("n"))
+        .select("shard", part, F.coalesce(F.sum("n").over(before), F.lit(0)).alias(offset))
     )
-    order = Window.partitionBy("shard", "_part").orderBy("doc_id")
+    order = Window.partitionBy("shard", part).orderBy("doc_id")
     return (
-        placed.withColumn("_row", F.row_number().over(order))
-        .join(offsets, ["shard", "_part"])
-        .select(*(c for c in docs.columns), "shard", "grown_shard", (F.col("_offset") + F.col("_row") - 1).alias("slot"))
+        placed.withColumn(row, F.row_number().over(order))
+        .join(offsets, ["shard", part])
+        .select(*(c for c in docs.columns), "shard", "grown_shard", (F.col(offset) + F.col(row) - 1).alias("slot"))
     )
