@@ -86,10 +86,14 @@ def template_matches(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLAT
     )
     order = Window.partitionBy("doc_id", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > NEIGHBOURS, F.lit(True)).cast("int")
+    # A short statement that is repeated at once merges with its copies. A quotation that grows too long so is cut by lengths of the template.
+    run, length = Window.partitionBy("doc_id", "template", "quotation"), F.col("grams") + GRAM - 1
+    long = F.max("last").over(run) + GRAM - 1 - F.min("first").over(run) >= 2 * (F.col("grams") + GRAM)
     return (
         votes.withColumn("apart", apart)
         .withColumn("quotation", F.sum("apart").over(order))
-        .groupBy("doc_id", "template", "label", "grams", "quotation")
+        .withColumn("part", F.when(long, F.floor((F.col("diagonal") - F.min("diagonal").over(run)) / length)).otherwise(0))
+        .groupBy("doc_id", "template", "label", "grams", "quotation", "part")
         .agg(
             F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"),
             F.min("first").cast("long").alias("first_word"),
