@@ -76,12 +76,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, span: int = 13) -> Data
 
     Texts that are null or hold no word hit nothing. Repeated rows are judged
     one by one, as are rows without a doc_id. Items that repeat an item_id count
-    once; items without one can't be named and are left out.
+    once; words of items without one are hit like others, but can't be named in
+    item_ids.
     """
     docs = docs.select("doc_id", "text")
     items = (
-        benchmark.where("item_id is not null")
-        .select(F.col("item_id").cast("string").alias("item_id"), plain_words(F.col("text")).alias("words"))
+        benchmark.select(F.col("item_id").cast("string").alias("item_id"), plain_words(F.col("text")).alias("words"))
         .where(F.size("words") > 0)
         .withColumn("span", F.least(F.size("words"), F.lit(span)))
     )
@@ -119,7 +119,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, span: int = 13) -> Data
             "doc_id",
             "c.n_words",
             F.size(F.array_distinct(F.flatten("c.hits.places"))).cast("long").alias("n_hit"),
-            F.sort_array(F.array_distinct("c.hits.item_id")).alias("item_ids"),
+            F.sort_array(F.array_distinct(F.array_compact("c.hits.item_id"))).alias("item_ids"),
         )
         .withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
     )
