@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements whose text is never part of an article.
-SKIPPED = frozenset("nav header footer aside form button select option noscript template iframe svg canvas object dialog menu figcaption head".split())
+SKIPPED = frozenset("nav header footer aside form button select option noscript template iframe svg canvas object dialog menu head".split())
 #: Elements whose content isn't markup.
 RAW = frozenset("script style textarea title xmp".split())
 #: Elements that never hold text.
@@ -43,24 +43,34 @@ UNMARKED = frozenset("html body main article".split())
 DISCUSSION = frozenset("comment comments disqus reply replies respond".split())
 #: A marked container with a larger share of the page's text than this counts as any other; the second is for discussions.
 MOST, MOST_DISCUSSED = 0.5, 0.9
+#: Elements whose id can mark them. Other ids, and those inside an article, are places to link to, made from headings such as "Search".
+ID_MARKED = frozenset("div ul table td".split())
 #: Elements that structure text within a container.
-FLOW = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr td th blockquote pre address figure details summary a".split())
+FLOW = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr td th blockquote pre address figure figcaption details summary a".split())
 #: Share of the page's mean score that a block must reach, and the weights of a block and its neighbours.
 THRESHOLD, OWN, NEXT = 0.1, 0.6, 0.2
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|[^<]+|<", re.DOTALL
 )
-_NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_NAMED = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_MAIN = re.compile(r"(?<![\w-])role\s*=\s*[\"']?main\b", re.IGNORECASE)
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 
 
-def _mark(name: str, attributes: str) -> float:
-    """The share of the page's text up to which the names of an element exclude it; 0 without a mark."""
+def _mark(name: str, attributes: str, inside: bool) -> float:
+    """The share of the page's text up to which the names of an element exclude it; 0 without a mark.
+
+    ``inside`` tells whether the element is part of what the page calls its article.
+    """
     if name in UNMARKED or not attributes or "=" not in attributes:
         return 0.0
-    names = " ".join("".join(found) for found in _NAMED.findall(attributes)).lower()
+    found = [(kind.lower(), "".join(values).lower()) for kind, *values in _NAMED.findall(attributes)]
+    names = " ".join(value for kind, value in found if kind != "id")
     marks = MARKS.intersection(re.split(r"[^a-z]+", names))
+    if name in ID_MARKED:
+        ids = re.split(r"[^a-z]+", " ".join(value for kind, value in found if kind == "id"))
+        marks |= (DISCUSSION if inside else MARKS).intersection(ids)
     if marks and marks <= DISCUSSION:
         return MOST_DISCUSSED
     return MOST if marks or "hidden" in names.split() else 0.0
@@ -76,7 +86,7 @@ def _blocks(page: str, elements: list[tuple[int, str, float]]) -> Iterator[tuple
     Adds (parent, name, mark) of each element to ``elements``, whose first entry stands for the page.
     """
     open_tags: list[tuple[str, bool, int]] = []  # name, whether text below it is skipped, place in elements
-    element = 0
+    element, articles = 0, set()
     path, parts, links, at = "", [], [], 0
     while at < len(page):
         token = _TOKEN.match(page, at)
@@ -112,7 +122,10 @@ def _blocks(page: str, elements: list[tuple[int, str, float]]) -> Iterator[tuple
                 if depth is not None and not any(t in ("ul", "ol", "table") for t, _, _ in open_tags[depth:]):
                     del open_tags[depth:]
             above = bool(open_tags) and open_tags[-1][1]
-            mark = _mark(name, attributes)
+            inside = any(t in ("main", "article") or place in articles for t, _, place in open_tags)
+            mark = _mark(name, attributes, inside)
+            if _MAIN.search(attributes or ""):
+                articles.add(len(elements))
             elements.append((open_tags[-1][2] if open_tags else 0, name, mark))
             open_tags.append((name, above or name in SKIPPED or name == "a" and mark > 0, len(elements) - 1))
         if name not in INLINE:
