@@ -42,6 +42,19 @@ def test_a_mixture_draws_each_document_at_most_once(spark):
     assert draw_mixture(docs.limit(0), {"source": F.col("source")}, {"source": 1.0}).count() == 0
 
 
+def test_stated_weights_are_met(spark):
+    """Half and half is wanted of a corpus that is nine tenths "a", with columns named like helpers."""
+    rows = [(i, "b" if i % 10 == 0 else "a", "ten words " * 5, 1.0, 2.0) for i in range(20000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, _mix_p double, _mixing double")
+    mixed = draw_mixture(docs, {"source": F.col("source")}, {"source": {"a": 1, "b": 1}}, missing=0.0)
+    drawn = {r[0]: r[1] for r in mixed.where("_mix.drawn").groupBy("source").count().collect()}
+    assert drawn["b"] == 2000 and drawn["a"] == pytest.approx(2000, rel=0.08)
+    assert mixed.columns == [*docs.columns, "_mix"]
+    three = draw_mixture(docs, {"source": F.col("source")}, {"source": {"a": 3, "b": 1}}, missing=0.0).where("_mix.drawn")
+    assert three.where("source = 'a'").count() == pytest.approx(6000, rel=0.05)
+    assert draw_mixture(docs, {"source": F.col("source")}, {"source": {"b": 1}}).where("_mix.drawn and source = 'a'").count() == 0
+
+
 def test_a_rare_value_is_drawn_whole_and_shrinks_nothing(spark):
     rows = [(i, "en", "word " * 20) for i in range(2000)] + [(-1, "eo", "word")]
     docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
@@ -52,11 +65,11 @@ def test_a_rare_value_is_drawn_whole_and_shrinks_nothing(spark):
     assert gaps == pytest.approx({"eo": 1 / 40001 - share, "en": share - 1 / 40001})
 
 
-def test_a_sample_keeps_half_of_the_tokens_whatever_the_targets(spark):
+def test_a_sample_can_keep_half_of_the_tokens_whatever_the_targets(spark):
     cells = spark.createDataFrame([(900.0, 0.1), (100.0, 9.1)], "tokens double, factor double")
-    scale = whole_from(cells)
+    scale = whole_from(cells, least_drawn=0.5)
     assert 900 * 0.1 / scale + 100 == pytest.approx(500)
-    assert whole_from(cells, least_drawn=0.0) == pytest.approx(9.1 - 0.02 * 1000 / 100)
+    assert whole_from(cells) == pytest.approx(9.1 - 0.02 * 1000 / 100)
 
 
 def test_one_more_shard_takes_rows_only_into_itself(spark):
@@ -88,3 +101,10 @@ def test_pipeline(spark):
     assert set(docs.columns) < set(found.columns)
     assert 0 < found.count() == found.select("doc_id").distinct().count() < docs.count()
     assert found.select(*docs.columns).exceptAll(docs).count() == 0
+
+
+def test_shards_leave_columns_with_names_of_helpers_alone(spark):
+    docs = spark.range(50).select(F.col("id").alias("doc_id"), F.lit("mine").alias("_part"), F.lit("too").alias("_slots_row"), F.lit(1).alias("_offset"))
+    rows = shard_documents(docs).collect()
+    assert {(r["_part"], r["_slots_row"], r["_offset"]) for r in rows} == {("mine", "too", 1)}
+    assert len({(r["shard"], r["slot"]) for r in rows}) == 50

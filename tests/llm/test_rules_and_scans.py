@@ -83,6 +83,13 @@ def test_contamination_matches_brute_force(spark, corpus):
     assert contamination(corpus([(None, long), (None, long)]), benchmark).where("contaminated").count() == 2
 
 
+def test_items_without_an_id_are_hit_but_not_named(spark, corpus):
+    passage = " ".join(f"word{i}" for i in range(13))
+    items = spark.createDataFrame([(None, passage), ("b", "short item"), (None, None)], "item_id string, text string")
+    found = {r["doc_id"]: (r["n_hit"], r["item_ids"], r["contaminated"]) for r in contamination(corpus([(1, f"x {passage} y"), (2, "a short item"), (3, passage[:-1])]), items).collect()}
+    assert found == {1: (13, [], True), 2: (2, ["b"], True), 3: (0, [], False)}
+
+
 def test_licenses(corpus):
     texts = {
         1: "Code. Released under the MIT License. The MIT license",
@@ -100,6 +107,12 @@ def test_licenses(corpus):
     assert scan_licenses(corpus([])).collect() == []
 
 
+def test_statements_that_are_repeated_at_once_are_found(corpus):
+    rows = [(n, "All rights reserved. " * n) for n in (1, 2, 3, 50)] + [(100, "reserved all rights")]
+    found = {r["doc_id"]: r["labels"] for r in scan_licenses(corpus(rows)).collect()}
+    assert found == {n: ["all-rights-reserved"] for n in (1, 2, 3, 50)} | {100: []}
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
 <nav><ul><li><a href="/a">Home</a></li></ul></nav><div class="top ad">Buy this now, it is cheap, really cheap.</div>
 <div id="cookie-notice">We use cookies, as every page does.</div>
@@ -125,6 +138,26 @@ def test_names_of_layouts_exclude_no_article():
     assert main_text(f'<body><div class="with-sidebar"><div>{article}</div>{comments}</div></body>') == want
 
 
+def test_ids_made_from_headings_exclude_nothing():
+    """Made-up pages in five layouts, with captions and sections named like menus; real menus are left out."""
+    long = "<p>" + "Words, and more words, of a paragraph, that go on. " * 5 + "</p>"
+    paragraph = long[3:-4].strip()
+    caption = "<figure><img src=x><figcaption>A bridge, 1900.</figcaption></figure>"
+    body = f'<h2 id="search">Search</h2>{long}{caption}<section id="navigation"><h2>Navigation</h2>{long}</section>{long}'
+    want = "\n\n".join(["Search", paragraph, "A bridge, 1900.", "Navigation", paragraph, paragraph])
+    side = '<div id="sidebar"><p>Other things, to read.</p></div><div class="menu"><ul><li><a href="/a">Home</a></li></ul></div>'
+    for layout in (
+        "<article>{}</article>",
+        "<main><div>{}</div></main>",
+        '<div class="document"><div role="main">{}</div></div>',
+        '<div id="content">{}</div>',
+        "<table><tr><td>{}</td></tr></table>",
+    ):
+        assert main_text(f"<body>{side}{layout.format(body)}<footer>Imprint</footer></body>") == want, layout
+    sections = f'<div role="main"><div id="login"><h2>Login</h2>{long}</div><div id="comments"><p>Nice one, friend.</p></div></div>'
+    assert main_text(f"<body>{side}{sections}</body>") == f"Login\n\n{paragraph}"
+
+
 def test_an_article_keeps_its_short_and_linked_blocks():
     long = "Words, and more words, of a paragraph, that go on, and on. " * 5
     items = [f"entry {i}" for i in range(5)]
