@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -83,6 +84,19 @@ def test_contamination_matches_brute_force(spark, corpus):
     assert contamination(corpus([(None, long), (None, long)]), benchmark).where("contaminated").count() == 2
 
 
+def test_items_that_share_a_stem_and_repeated_texts_match_brute_force(spark, corpus):
+    rng = random.Random(3)
+    stem = "which of the following statements about the text above is"
+    some = lambda n: " ".join(rng.choice("abcdefgh") * rng.randint(1, 2) for _ in range(n))
+    items = [(i, f"{stem} {some(rng.randint(1, 9))}") for i in range(40)]
+    texts = [f"{some(5)} {stem} {some(9)}" for _ in range(20)]
+    texts += [f"{some(rng.randint(0, 9))} {rng.choice(items)[1]} {rng.choice(items)[1]}" for _ in range(20)]
+    texts += ["a " * 3000 + items[0][1] + " b" * 3000]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {r["doc_id"]: (r["n_words"], r["n_hit"], r["item_ids"]) for r in contamination(corpus(list(enumerate(texts))), benchmark).collect()}
+    assert found == {i: brute_hits(text, items) for i, text in enumerate(texts)}
+
+
 def test_items_without_an_id_are_hit_but_not_named(spark, corpus):
     passage = " ".join(f"word{i}" for i in range(13))
     items = spark.createDataFrame([(None, passage), ("b", "short item"), (None, None)], "item_id string, text string")
