@@ -56,6 +56,26 @@ def test_cutoffs_reject_noise_and_keep_good_documents(spark, corpus):
     assert found.where("not kept and failed_measures = array('symbols')").count() == 100
 
 
+def test_few_labels_give_a_cutoff_and_too_few_are_reported(spark):
+    plain = lambda i, end="": " ".join(f"w{i}x{k}{end}" for k in range(30))
+    sizes = {"en": 217, "de": 217, "fr": 217, "es": 217, "it": 140, "pt": 1}
+    good = [(lang, plain(i)) for lang, n in sizes.items() for i in range(n)]
+    # One good Spanish document in ten has as many symbols as words, so the cutoff must spare such texts.
+    good = [(lang, plain(i, " #") if lang == "es" and i % 10 == 0 else text) for i, (lang, text) in enumerate(good)]
+    noisy = [(lang, plain(i, " #")) for i, lang in enumerate([*sizes, None])]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(good + noisy)], "doc_id long, lang string, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(len(good))], "doc_id long, quality int")
+    found = {r["doc_id"]: r for r in quality_verdicts(docs, labels).collect()}
+    assert all(found[i]["kept"] for i in range(len(good)))
+    judged = {lang: found[len(good) + i] for i, lang in enumerate([*sizes, None])}
+    assert {lang for lang, r in judged.items() if not r["kept"]} == {"en", "de", "fr"}
+    assert {lang for lang, r in judged.items() if r["cutoff"] is None} == {"it", "pt", None}
+
+
+def test_quality_rules_without_documents(spark, corpus):
+    assert quality_verdicts(corpus([]), spark.createDataFrame([(1, 1)], "doc_id long, quality int")).collect() == []
+
+
 def brute_hits(text, items, span=13):
     lower = lambda x: words_of(re.sub("[A-Z]", lambda m: m[0].lower(), x or ""), r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     words, hit, found = lower(text), set(), set()

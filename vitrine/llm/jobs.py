@@ -60,10 +60,10 @@ def mixture_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts, failed rules and verdict for each document."""
+    """Counts, failed rules and verdict for each document; without a cutoff, its language has too few labels."""
     found = quality_verdicts(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return found.select("doc_id", *counts, "base_failed", "kept", "failed_measures")
+    return found.select("doc_id", *counts, "base_failed", "kept", "cutoff", "failed_measures")
 
 
 def shard_layout(spark: SparkSession, folder: str) -> DataFrame:

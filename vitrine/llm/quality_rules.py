@@ -1,17 +1,19 @@
 """Quality rules whose cutoffs keep the rate of wrongly rejected good documents under a stated limit.
 
 A document fails the base rule when it has fewer than ten words or when more
-than a fifth of its words lie in repeated five-word windows. Four measures of
-noise judge the rest. For each stratum and measure, labelled good documents
-decide how low the cutoff may go: the exact binomial distribution gives the
-number of them that a cutoff may reject while the true rate stays under the
-limit with the stated confidence. Cutoffs of one measure are nested and are
-tried from the most lenient one down, which needs no correction; strata and
-measures share the allowed error by Bonferroni's rule. A stratum with too few
-labels for any guarantee gets no cutoff and loses nothing beyond the base rule.
+than a fifth of its words lie in repeated five-word windows. The rest is judged
+by one noise level: four measures, each as a percentage of the limit that text
+filters commonly use for it, of which the highest counts. A stratum's cutoff
+starts at these limits and is raised until labelled good documents show it to be
+safe: the exact binomial distribution gives the number of them that a cutoff may
+reject while the true rate stays under the limit with the stated confidence.
+Cutoffs are nested and are tried from the most lenient one down, which needs no
+correction; strata share the allowed error by Bonferroni's rule. A stratum with
+too few labels for any guarantee gets no cutoff and loses nothing beyond the
+base rule; its documents say so.
 
 Everything is a column expression or an aggregation; the histogram of each
-measure has a fixed number of levels, whatever the number of labels.
+stratum has a fixed number of levels, whatever the number of labels.
 """
 
 from __future__ import annotations
@@ -23,17 +25,11 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.expressions import SPACES, let, spaced_words
 
-#: Measures of noise, each from 0 upwards, with what a level of 1 means.
-MEASURES = {
-    "symbols": "symbols of # * $ % & | < > for each word",
-    "exclamations": "exclamation marks for each word",
-    "repeated_words": "share of words in repeated five-word windows",
-    "repeated_lines": "share of lines that repeat an earlier one",
-}
-#: Levels for each unit of a measure, and the level that stands for everything above.
-LEVELS, TOP_LEVEL = 200, 1000
-#: No cutoff goes below this level: a few marks in a long text aren't noise, however rare they are among the labelled.
-LOWEST_CUTOFF = LEVELS // 20
+#: Measures of noise and their usual limits: symbols of # * $ % & | < > and exclamation marks for each word,
+#: words in repeated five-word windows for each word, repeated lines for each line.
+LIMITS = {"symbols": 0.1, "exclamations": 0.1, "repeated_words": 0.2, "repeated_lines": 0.3}
+#: Noise of a document at a usual limit, and the level that stands for everything above.
+AT_LIMIT, TOP_LEVEL = 100, 1000
 
 
 def _words_in_repeated_windows(words: Column, length: int = 5) -> Column:
@@ -84,12 +80,14 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def _levels() -> dict[str, Column]:
-    per = lambda n, of: F.least(F.ceil(LEVELS * F.col(n) / F.greatest(F.col(of), F.lit(1))), F.lit(TOP_LEVEL)).cast("int")
+    per = lambda name, n, of: F.least(
+        F.ceil(F.round(AT_LIMIT / LIMITS[name] * F.col(n) / F.greatest(F.col(of), F.lit(1)), 6)), F.lit(TOP_LEVEL)
+    ).cast("int")
     return {
-        "symbols": per("n_symbols", "n_words"),
-        "exclamations": per("n_exclamations", "n_words"),
-        "repeated_words": per("n_repeat_words", "n_words"),
-        "repeated_lines": per("n_dup_lines", "n_lines"),
+        "symbols": per("symbols", "n_symbols", "n_words"),
+        "exclamations": per("exclamations", "n_exclamations", "n_words"),
+        "repeated_words": per("repeated_words", "n_repeat_words", "n_words"),
+        "repeated_lines": per("repeated_lines", "n_dup_lines", "n_lines"),
     }
 
 
@@ -113,36 +111,32 @@ def allowed_rejections(n: Column, rate: float, log_error: Column) -> Column:
 def risk_controlled_cutoffs(
     statistics: DataFrame, good: DataFrame, stratum: str, false_rejections: float = 0.02, error: float = 0.05
 ) -> DataFrame:
-    """(stratum, measure, cutoff): reject a document whose level of the measure is above the cutoff.
+    """(stratum, n_labelled, cutoff): reject a document whose noise is above the cutoff; null where labels are too few.
 
     ``statistics`` comes from :func:`with_statistics`; ``good(doc_id)`` names
-    labelled documents that ought to stay. In each stratum, all cutoffs
-    together reject at most the share ``false_rejections`` of good documents
-    that pass the base rule, with a probability of at least 1 - ``error`` over
-    all strata.
+    labelled documents that ought to stay. In each stratum, the cutoff rejects
+    at most the share ``false_rejections`` of good documents that pass the base
+    rule, with a probability of at least 1 - ``error`` over all strata. Four
+    strata need 217 labels each.
     """
     labelled = statistics.where(~_base_failed()).join(good.select("doc_id").distinct(), "doc_id", "left_semi")
-    levels = F.array(*(F.struct(F.lit(k).alias("measure"), v.alias("level")) for k, v in _levels().items()))
     histogram = (
-        labelled.select(F.col(stratum).alias("stratum"), F.explode(levels).alias("m"))
-        .groupBy("stratum", "m.measure", "m.level")
+        labelled.groupBy(F.col(stratum).alias("stratum"), F.greatest(*_levels().values()).alias("level"))
         .agg(F.count("*").alias("n"))
-        .groupBy("stratum", "measure")
-        .agg(F.sum("n").alias("n"), F.sort_array(F.collect_list(F.struct("level", "n")), asc=False).alias("levels"))
+        .groupBy("stratum")
+        .agg(F.sum("n").alias("n_labelled"), F.sort_array(F.collect_list(F.struct("level", "n")), asc=False).alias("levels"))
+        .checkpoint()
     )
-    histogram = histogram.checkpoint()
-    tests = max(1, histogram.count())
-    most = allowed_rejections(F.col("n").cast("double"), false_rejections / len(MEASURES), F.lit(math.log(error / tests)))
-    start = lambda: F.struct(F.lit(0).cast("long").alias("above"), F.lit(TOP_LEVEL).alias("cutoff"))
+    # Strata that no share of the error could give a cutoff aren't tested, so they take none of it.
+    tests = max(1, histogram.where(F.col("n_labelled") * math.log1p(-false_rejections) <= math.log(error)).count())
+    most = allowed_rejections(F.col("n_labelled").cast("double"), false_rejections, F.lit(math.log(error / tests)))
+    start = F.struct(F.lit(0).cast("long").alias("above"), F.lit(TOP_LEVEL).alias("cutoff"))
     down = lambda s, x: F.struct(
         (s["above"] + x["n"]).alias("above"),
-        F.when(s["above"] <= F.col("most"), x["level"]).otherwise(s["cutoff"]).alias("cutoff"),
+        F.when(s["above"] <= F.col("most"), F.greatest(x["level"], F.lit(AT_LIMIT))).otherwise(s["cutoff"]).alias("cutoff"),
     )
-    return (
-        histogram.withColumn("most", most)
-        .where("most >= 0")
-        .withColumn("all_levels", F.concat("levels", F.array(F.struct(F.lit(0).alias("level"), F.lit(0).cast("long").alias("n")))))
-        .select("stratum", "measure", F.aggregate("all_levels", start(), down, lambda s: F.greatest(s["cutoff"], F.lit(LOWEST_CUTOFF))).alias("cutoff"))
+    return histogram.withColumn("most", most).select(
+        "stratum", "n_labelled", F.when(F.col("most") >= 0, F.aggregate("levels", start, down, lambda s: s["cutoff"])).alias("cutoff")
     )
 
 
@@ -151,25 +145,25 @@ def _base_failed() -> Column:
 
 
 def judge(statistics: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:
-    """Add base_failed, failed_measures (sorted names) and kept to each row of statistics."""
-    limits = cutoffs.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("measure", "cutoff"))).alias("_cutoffs"))
-    above = F.array(*(F.when(level > F.col("_cutoffs")[name], F.lit(name)) for name, level in sorted(_levels().items())))
+    """Add base_failed, cutoff, failed_measures (sorted names) and kept to each row of statistics."""
+    above = F.array(*(F.when(level > F.col("cutoff"), F.lit(name)) for name, level in sorted(_levels().items())))
     return (
-        statistics.join(limits, F.col(stratum).eqNullSafe(F.col("stratum")), "left")
+        statistics.join(cutoffs.select("stratum", "cutoff"), F.col(stratum).eqNullSafe(F.col("stratum")), "left")
         .withColumn("base_failed", _base_failed())
-        .withColumn("failed_measures", F.coalesce(F.array_compact(above), F.array().cast("array<string>")))
+        .withColumn("failed_measures", F.array_compact(above))
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_measures") == 0))
-        .drop("stratum", "_cutoffs")
+        .drop("stratum")
     )
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
-    """Judge every document: counts, base_failed, failed_measures and kept.
+    """Judge every document: counts, base_failed, the stratum's cutoff, failed_measures and kept.
 
     Takes (doc_id, text, the stratum) and labels (doc_id, quality), where 1
     marks a good document. A null text has no words and fails the base rule;
-    a null stratum is a stratum of its own; without labels the base rule alone
-    decides. Repeated rows are judged row by row.
+    a null stratum is a stratum of its own. Where a stratum has too few labels,
+    its cutoff is null and the base rule alone decides. Repeated rows are judged
+    row by row, texts may have any length, and an empty table gives no rows.
     """
     # Statistics are narrow, and both the cutoffs and the verdicts read them.
     statistics = with_statistics(docs.select("doc_id", F.col(stratum).alias("_stratum"), "text")).checkpoint()
