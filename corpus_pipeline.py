@@ -9,36 +9,51 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.decontamination import contamination
+from vitrine.llm.expressions import unused
 from vitrine.llm.jobs import mix
 from vitrine.llm.near_duplicates import near_duplicate_components
 from vitrine.llm.quality_rules import quality_verdicts
 from vitrine.llm.sharding import shard_documents
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not among the rejected; those without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _identity() -> Column:
+    """The doc_id; rows without one get a number above 2**62 that follows from their text."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(2**62))
+
+
+def _identified(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("doc_id", _identity())
+
+
+def _without(docs: DataFrame, rejected: DataFrame, once: bool = False) -> DataFrame:
+    """The documents that are not among the rejected; with ``once``, one row of each id and text."""
+    key = unused(docs, "_identity")
+    left = docs.withColumn(key, _identity()).join(rejected.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti")
+    if once:
+        digest = unused(docs, "_digest")
+        left = left.withColumn(digest, F.xxhash64("text")).dropDuplicates([key, digest])
+    return left.select(*docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the base rule or a risk-controlled cutoff of their language."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return _without(docs, quality_verdicts(docs, labels).where("not kept"))
+    return _without(docs, quality_verdicts(_identified(docs), labels).where("not kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group that shares 80 % of its five-word shingles."""
-    return _without(docs, near_duplicate_components(docs).where("not kept"))
+    """Keep the first document of each group that shares 80 % of its five-word shingles, and one row of each that is repeated."""
+    return _without(docs, near_duplicate_components(_identified(docs)).where("not kept"), once=True)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return _without(docs, contamination(docs, benchmark).where("contaminated"))
+    return _without(docs, contamination(_identified(docs), benchmark).where("contaminated"))
 
 
 def draw_mixture_sample(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
