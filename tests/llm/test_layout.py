@@ -103,6 +103,28 @@ def test_pipeline(spark):
     assert found.select(*docs.columns).exceptAll(docs).count() == 0
 
 
+DOCS = "doc_id long, text string, lang string, source string, _identity string, _mix_p int"
+
+
+def test_stages_judge_rows_without_an_id_and_keep_one_of_repeated_rows(spark, tmp_path):
+    text = lambda name, n=40: " ".join(f"{name}{i}" for i in range(n))
+    rows = [(1, text("a")), (1, text("a")), (2, text("b")), (None, text("b")), (None, text("c")), (None, text("c")), (None, text("leak")), (None, "short"), (3, None)]
+    docs = spark.createDataFrame([(*row, "en", "web", "mine", 1) for row in rows], DOCS)
+    spark.createDataFrame([(2, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([("x", text("leak", 20))], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for stage in (corpus_pipeline.drop_low_quality, corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_contaminated):
+        docs = stage(spark, docs, str(tmp_path)).checkpoint()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in docs.collect()) == [(0, text("c")), (1, text("a")), (2, text("b"))]
+    assert docs.schema.names == [c.split()[0] for c in DOCS.split(", ")]
+
+
+def test_pipeline_without_documents(spark, tmp_path):
+    spark.createDataFrame([], DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
 def test_shards_leave_columns_with_names_of_helpers_alone(spark):
     docs = spark.range(50).select(F.col("id").alias("doc_id"), F.lit("mine").alias("_part"), F.lit("too").alias("_slots_row"), F.lit(1).alias("_offset"))
     rows = shard_documents(docs).collect()
