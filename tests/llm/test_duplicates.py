@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from vitrine.llm.components import connected_components
-from vitrine.llm.near_duplicates import near_duplicate_components
+from vitrine.llm.near_duplicates import near_duplicate_components, rare_shingles, shingle_sets
 from vitrine.llm.repeated_lines import chunks, without_repeated_lines
 from vitrine.llm.repeated_text import without_repeated_text
 
@@ -53,6 +54,46 @@ def test_components_match_brute_force(corpus, words):
     assert all(r["kept"] == (r["component_id"] == i) for i, r in found.items())
 
 
+def templated_pages(n: int, own: int = 24, shared: int = 100) -> list[tuple[int, str]]:
+    """Made-up pages that share a template and, in every tenth page, the text of the page before."""
+    pick = random.Random(n)
+    template = " ".join(f"t{i}" for i in range(shared))
+    rows: list[tuple[int, str]] = []
+    for i in range(n):
+        text = [f"w{pick.randrange(5000)}" for _ in range(own)]
+        if i % 10 == 9:
+            text = [*rows[-1][1].split()[shared:-1], "changed"]
+        rows.append((i, f"{template} {' '.join(text)}"))
+    return rows
+
+
+@pytest.mark.parametrize("words", [2, 5])
+def test_pages_of_one_template_match_brute_force(corpus, words):
+    rows = [*templated_pages(150), (1000, " ".join(f"t{i}" for i in range(60)))]
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicate_components(corpus(rows), words).collect()}
+    assert found == brute_components(rows, words)
+    assert 100 < len(set(found.values())) < 150
+
+
+def test_pages_of_one_template_meet_only_on_rare_shingles(corpus):
+    rows = templated_pages(300)
+    found = rare_shingles(corpus(rows), 5, 0.8).where("leads").groupBy("shingle").count().collect()
+    assert found and max(r["count"] for r in found) <= 3
+
+
+def test_similar_sets_share_a_leading_rare_shingle(corpus):
+    rows = made_up_corpus(8)
+    marks: dict[int, dict[int, bool]] = {}
+    for r in rare_shingles(corpus(rows), 2, 0.8).collect():
+        marks.setdefault(r["doc_id"], {})[r["shingle"]] = r["leads"]
+    sets = {i: set(s.tolist()) for (i, _), s in zip(rows, shingle_sets(pa.array([t for _, t in rows]), 2), strict=True)}
+    alike = [(a, b) for a in sets for b in sets if a != b and sets[a] and 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b])]
+    assert len(alike) > 20
+    for a, b in alike:
+        small, large = sorted((a, b), key=lambda i: len(sets[i]))
+        assert any(leads and x in marks[large] for x, leads in marks[small].items())
+
+
 def test_repeated_and_missing_ids_share_or_lack_a_component(corpus):
     text = "a b c d e f g h"
     found = near_duplicate_components(corpus([(4, text), (4, text), (None, text), (2, text)])).collect()

@@ -10,9 +10,12 @@
    several components, members of the smaller ones visit all members of the
    larger ones, so a link that runs past the bucket's smallest class is found too.
    Components of one class are visited only if the signatures allow a link.
+5. Pages that share a template, but little else, fill buckets with components
+   that aren't alike. In buckets of many components, classes therefore meet only
+   where they share one of their rarest shingles, which no link can do without.
 
-No bucket is expanded into pairs, and a visited group of any size is cut into
-blocks, so that no task holds more than a few hundred texts at a time.
+A visited group of any size is cut into blocks, so that no task holds more than
+a few hundred texts at a time.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
@@ -34,6 +37,8 @@ BANDS, ROWS = 40, 6
 BLOCK = 256
 #: Four standard errors of a similarity of 0.8 that is estimated from all minima.
 SLACK = 0.105
+#: Components of one bucket that still meet each other directly.
+CROWD = 32
 
 _seeds = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64))
 _FACTORS = (_seeds[::2] >> np.uint64(32)).astype(np.uint32)[:, None] | np.uint32(1)
@@ -218,32 +223,96 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, threshold
     return grouped.unionByName(alone).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def _links_between_groups(
+def _shingle_rows(words: int):
+    """One row for each document and shingle, with the number of the document's shingles."""
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 100):
+                batch = whole.slice(at, 100)
+                sets = list(shingle_sets(batch["text"], words))
+                sizes = np.array([len(x) for x in sets])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.repeat(batch["doc_id"].to_numpy(), sizes)),
+                        pa.array(np.repeat(sizes, sizes), pa.int32()),
+                        pa.array(np.concatenate(sets).view(np.int64)),
+                    ],
+                    ["doc_id", "size", "shingle"],
+                )
+
+    return of_batches
+
+
+def rare_shingles(texts: DataFrame, words: int, threshold: float) -> DataFrame:
+    """The shingles (shingle, doc_id, leads) on which documents with a similarity of ``threshold`` must meet.
+
+    All shingles are ordered from rare to common. Two sets that are alike share
+    one that is early in both: among the first 1 - threshold of the larger set,
+    and among the first (1 - threshold) / (1 + threshold) of the smaller one,
+    where it ``leads``. Shingles of a single document are left out.
+    """
+    shingles = texts.select("doc_id", "text").mapInArrow(_shingle_rows(words), "doc_id long, size int, shingle long")
+    counts = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    whole = Window.partitionBy("doc_id")
+    # Shingles of a single document are the rarest, so they take the first places.
+    place = F.col("size") - F.count("*").over(whole) + F.row_number().over(whole.orderBy("n", "shingle"))
+    least_shared = lambda share: F.ceil(F.col("size") * share - 1e-6)
+    return (
+        shingles.join(counts, "shingle")
+        .withColumn("place", place)
+        .where(F.col("place") <= F.col("size") - least_shared(threshold) + 1)
+        .select("shingle", "doc_id", (F.col("place") <= F.col("size") - least_shared(2 * threshold / (1 + threshold)) + 1).alias("leads"))
+    )
+
+
+def _group_of(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Add the first_group of the class in column ``key``; a class without links is its own."""
+    named = groups.select(F.col("node").alias(key), "first_group")
+    return rows.join(named, key, "left").withColumn("first_group", F.coalesce("first_group", key))
+
+
+def visits_between_groups(
     texts: DataFrame, shared: DataFrame, groups: DataFrame, sketches: DataFrame, words: int, threshold: float
 ) -> DataFrame:
-    """Links (a, b) between groups that share a band bucket: documents of the smaller visit the larger."""
-    group_of = lambda rows, key: rows.join(groups.select(F.col("node").alias(key), "first_group"), key, "left").withColumn(
-        "first_group", F.coalesce("first_group", key)
-    )
-    placed = group_of(shared.select("band", "doc_id"), "doc_id")
-    mixed = placed.groupBy("band").agg(F.min("first_group").alias("low"), F.max("first_group").alias("high")).where("low < high")
+    """Which documents (doc_id) have to be compared with which other group (group), each of them once."""
+    banded = _group_of(shared.select("band", "doc_id"), groups, "doc_id")
+    mixed = banded.groupBy("band").agg(F.count_distinct("first_group").alias("n_groups")).where("n_groups > 1")
+    banded = banded.join(mixed, "band").checkpoint()
+    crowded = banded.where(F.col("n_groups") > CROWD).select("doc_id").distinct()
+    rare = _group_of(rare_shingles(texts.join(crowded, "doc_id", "left_semi"), words, threshold), groups, "doc_id")
+    met = rare.groupBy("shingle").agg(F.min("first_group").alias("low"), F.max("first_group").alias("high"), F.max("leads").alias("led"))
+    rare = rare.join(met.where("low < high and led").select("shingle"), "shingle")
     sizes = groups.groupBy("first_group").agg(F.count("*").alias("size"))
     placed = (
-        placed.join(mixed.select("band"), "band")
+        banded.where(F.col("n_groups") <= CROWD)
+        .select(F.col("band").alias("key"), "doc_id", "first_group", F.lit(True).alias("leads"))
+        .unionByName(rare.withColumnRenamed("shingle", "key"))
         .join(sizes, "first_group", "left")
         .join(sketches, "doc_id")
-        .select("band", "doc_id", F.struct(F.coalesce("size", F.lit(1)).alias("size"), "first_group").alias("rank"), "sketch")
+        .select("key", "doc_id", "leads", F.struct(F.coalesce("size", F.lit(1)).alias("size"), "first_group").alias("rank"), "sketch")
         .checkpoint()
     )
     single = F.when(F.col("rank.size") == 1, F.col("sketch"))
-    present = placed.groupBy("band", F.col("rank").alias("target")).agg(F.min(single).alias("target_sketch"))
-    possible = _sketched_similarity(F.col("sketch"), F.col("target_sketch")) >= threshold - SLACK
-    here = (placed["band"] == present["band"]) & (F.col("rank") < F.col("target")) & F.coalesce(possible, F.lit(True))
-    visits = placed.join(present, here).select(F.col("target.first_group").alias("group"), "doc_id").distinct().checkpoint()
+    present = placed.groupBy("key", F.col("rank").alias("target")).agg(F.min(single).alias("target_sketch"), F.max("leads").alias("led"))
+    possible = F.coalesce(_sketched_similarity(F.col("sketch"), F.col("target_sketch")) >= threshold - SLACK, F.lit(True))
+    meet = lambda rows, targets: (
+        rows.join(targets, "key").where((F.col("rank") < F.col("target")) & possible).select(F.col("target.first_group").alias("group"), "doc_id")
+    )
+    # A shingle that leads on neither side, such as one of a template, brings nobody together.
+    return meet(placed.where("leads"), present).unionByName(meet(placed.where("not leads"), present.where("led"))).distinct()
+
+
+def _links_between_groups(
+    texts: DataFrame, shared: DataFrame, groups: DataFrame, sketches: DataFrame, words: int, threshold: float
+) -> DataFrame:
+    """Links (a, b) between groups that share a band bucket: documents of the smaller visit the larger."""
+    visits = visits_between_groups(texts, shared, groups, sketches, words, threshold).checkpoint()
     members = (
         visits.select("group").distinct()
         .join(groups.withColumnRenamed("first_group", "group"), "group", "left")
         .select("group", F.coalesce("node", "group").alias("doc_id"))
     )
     links = _confirmed_links(texts, members, visits, words, threshold).checkpoint()
-    return group_of(group_of(links, "a").select(F.col("first_group").alias("x"), "b"), "b").select(F.col("x").alias("a"), F.col("first_group").alias("b"))
+    ends = _group_of(links, groups, "a").select(F.col("first_group").alias("x"), "b")
+    return _group_of(ends, groups, "b").select(F.col("x").alias("a"), F.col("first_group").alias("b"))
