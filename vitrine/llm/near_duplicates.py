@@ -276,18 +276,23 @@ def visits_between_groups(
     texts: DataFrame, shared: DataFrame, groups: DataFrame, sketches: DataFrame, words: int, threshold: float
 ) -> DataFrame:
     """Which documents (doc_id) have to be compared with which other group (group), each of them once."""
-    banded = _group_of(shared.select("band", "doc_id"), groups, "doc_id")
+    banded = _group_of(shared, groups, "doc_id")
     mixed = banded.groupBy("band").agg(F.count_distinct("first_group").alias("n_groups")).where("n_groups > 1")
     banded = banded.join(mixed, "band").checkpoint()
-    crowded = banded.where(F.col("n_groups") > CROWD).select("doc_id").distinct()
-    rare = _group_of(rare_shingles(texts.join(crowded, "doc_id", "left_semi"), words, threshold), groups, "doc_id")
-    met = rare.groupBy("shingle").agg(F.min("first_group").alias("low"), F.max("first_group").alias("high"), F.max("leads").alias("led"))
-    rare = rare.join(met.where("low < high and led").select("shingle"), "shingle")
+    # Members of a bucket share its smallest class, so only documents around the same one have to meet.
+    crowded = banded.where(F.col("n_groups") > CROWD).select("hub", "doc_id", "first_group").distinct()
+    rare = (
+        rare_shingles(texts.join(crowded, "doc_id", "left_semi"), words, threshold)
+        .join(crowded, "doc_id")
+        .select(F.xxhash64("hub", "shingle").alias("key"), "doc_id", "first_group", "leads")
+    )
+    met = rare.groupBy("key").agg(F.min("first_group").alias("low"), F.max("first_group").alias("high"), F.max("leads").alias("led"))
+    rare = rare.join(met.where("low < high and led").select("key"), "key")
     sizes = groups.groupBy("first_group").agg(F.count("*").alias("size"))
     placed = (
         banded.where(F.col("n_groups") <= CROWD)
         .select(F.col("band").alias("key"), "doc_id", "first_group", F.lit(True).alias("leads"))
-        .unionByName(rare.withColumnRenamed("shingle", "key"))
+        .unionByName(rare)
         .join(sizes, "first_group", "left")
         .join(sketches, "doc_id")
         .select("key", "doc_id", "leads", F.struct(F.coalesce("size", F.lit(1)).alias("size"), "first_group").alias("rank"), "sketch")
