@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -45,3 +48,18 @@ def test_kmeans_clusters_are_numbered_by_spend(spark):
     assert [r.cluster for r in stats] == [1, 2, 3, 4]
     means = [r.m for r in stats]
     assert means == sorted(means, reverse=True)
+
+
+@pytest.mark.parametrize("job", [models.churn_propensity])
+def test_models_read_the_order_lines_once(spark, shop, job):
+    """However often an estimator reads its features, the orders behind them are totalled a single time."""
+    store = shop([(c, 10 * c + i, 97 * i + c, [1 + (c + i) % 7] * (1 + c % 3)) for c in range(1, 10) for i in range(1 + c % 6)])
+    reads = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        reads.add(1)
+        return row
+
+    items = spark.createDataFrame(store.items.rdd.map(seen), store.items.schema)
+    assert job(replace(store, items=items)).collect()
+    assert reads.value == store.items.count()

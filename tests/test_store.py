@@ -58,3 +58,10 @@ def test_csv_with_columns_in_another_order_is_refused(spark, tmp_path):
     (tmp_path / "pairs.csv").write_text("b,a\n1,2\n")
     with pytest.raises(Exception, match="(?i)header"):
         read_csv(spark, str(tmp_path / "pairs.csv"), StructType.fromDDL("a long, b long")).collect()
+
+
+def test_customers_and_orders_are_never_broadcast(shop, capsys):
+    store = shop([(1, 1, 0, [1]), (2, 2, 0, [1])])
+    store.items.join(store.orders, "order_id").join(store.customers.select("customer_id"), "customer_id").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan

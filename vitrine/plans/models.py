@@ -3,7 +3,9 @@
 Features come from the same delivered-order facts as the rule-based reports,
 computed "as of" a date so a model can learn from an earlier cut-off and
 score the present.  Training and scoring run as distributed Spark ML jobs;
-only model coefficients and cluster centres reach the driver.
+only model coefficients and cluster centres reach the driver.  An estimator
+reads its input several times, so orders and features are computed once and
+checkpointed.
 """
 
 from __future__ import annotations
@@ -18,17 +20,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.money import MONEY_OUT
-from vitrine.plans.customers import latest_delivery_date, rfm_base
+from vitrine.plans.customers import rfm_base
 from vitrine.plans.facts import order_totals
 from vitrine.sources.store import Store
 
 FEATURES = ["recency_days", "frequency", "log_spend", "tenure_days", "recent_orders", "log_recent_spend"]
 
 
-def customer_features(store: Store, as_of: Column, recent_days: int = 365) -> DataFrame:
-    """Per customer with a delivered order on or before ``as_of``: behaviour features at that date."""
-    orders = order_totals(store).filter(F.col("order_date") <= as_of).withColumn(
-        "total", F.coalesce(F.col("order_total"), F.lit(0)))
+def _totalled_once(store: Store) -> tuple[DataFrame, Column]:
+    """The order totals as a checkpoint, and the latest delivery date, for several looks at the same orders."""
+    orders = order_totals(store).select("customer_id", "order_date", "order_total").checkpoint()
+    return orders, F.lit(orders.agg(F.max("order_date")).first()[0]).cast("date")
+
+
+def customer_features(store: Store, as_of: Column, recent_days: int = 365, orders: DataFrame | None = None) -> DataFrame:
+    """Per customer with a delivered order on or before ``as_of``: behaviour features at that date.
+
+    ``orders`` are the store's order totals, if they are at hand.
+    """
+    orders = order_totals(store) if orders is None else orders
+    orders = orders.filter(F.col("order_date") <= as_of).withColumn("total", F.coalesce(F.col("order_total"), F.lit(0)))
     recent = F.col("order_date") > F.date_sub(as_of, recent_days)
     per = orders.groupBy("customer_id").agg(
         F.min("order_date").alias("first_order"),
@@ -51,9 +62,9 @@ def customer_features(store: Store, as_of: Column, recent_days: int = 365) -> Da
     )
 
 
-def _spend_between(store: Store, start: Column, end: Column) -> DataFrame:
+def _spend_between(orders: DataFrame, start: Column, end: Column) -> DataFrame:
     """customer_id, delivered spend with order_date in (start, end]."""
-    return (order_totals(store).filter((F.col("order_date") > start) & (F.col("order_date") <= end))
+    return (orders.filter((F.col("order_date") > start) & (F.col("order_date") <= end))
             .groupBy("customer_id").agg(F.sum(F.coalesce("order_total", F.lit(0))).alias("future_spend"),
                                         F.count(F.lit(1)).alias("future_orders")))
 
@@ -66,12 +77,13 @@ def _scaled(features: list[str], estimator) -> Pipeline:
     ])
 
 
-def churn_training_set(store: Store, horizon_days: int = 180) -> DataFrame:
+def churn_training_set(store: Store, horizon_days: int = 180, orders: DataFrame | None = None, as_of: Column | None = None) -> DataFrame:
     """Repeat customers at (latest date - horizon), labelled 1 when no delivered order followed."""
-    as_of = latest_delivery_date(store)
+    if orders is None:
+        orders, as_of = _totalled_once(store)
     cutoff = F.date_sub(as_of, horizon_days)
-    later = _spend_between(store, cutoff, as_of)
-    feats = customer_features(store, cutoff).filter(F.col("frequency") >= 2)
+    later = _spend_between(orders, cutoff, as_of)
+    feats = customer_features(store, cutoff, orders=orders).filter(F.col("frequency") >= 2)
     return feats.join(later, "customer_id", "left").withColumn(
         "label", F.col("future_orders").isNull().cast("double"))
 
@@ -83,9 +95,10 @@ def churn_propensity(store: Store, horizon_days: int = 180) -> DataFrame:
     ``horizon_days`` before the latest delivery date and whether they ordered
     again; it then scores today's repeat buyers from today's features.
     """
-    train = churn_training_set(store, horizon_days)
+    orders, as_of = _totalled_once(store)
+    train = churn_training_set(store, horizon_days, orders, as_of).select(*FEATURES, "label").checkpoint()
     model = _scaled(FEATURES, LogisticRegression(maxIter=100, regParam=0.01)).fit(train)
-    current = customer_features(store, latest_delivery_date(store)).filter(F.col("frequency") >= 2)
+    current = customer_features(store, as_of, orders=orders).filter(F.col("frequency") >= 2)
     scored = model.transform(current)
     return scored.select(
         "customer_id", F.col("recency_days").cast("int"), F.col("frequency").cast("bigint"),
@@ -94,12 +107,13 @@ def churn_propensity(store: Store, horizon_days: int = 180) -> DataFrame:
     )
 
 
-def value_training_set(store: Store, horizon_days: int = 365) -> DataFrame:
+def value_training_set(store: Store, horizon_days: int = 365, orders: DataFrame | None = None, as_of: Column | None = None) -> DataFrame:
     """Buyers at (latest date - horizon) with the spend of the following ``horizon_days``."""
-    as_of = latest_delivery_date(store)
+    if orders is None:
+        orders, as_of = _totalled_once(store)
     cutoff = F.date_sub(as_of, horizon_days)
-    later = _spend_between(store, cutoff, as_of)
-    return customer_features(store, cutoff).join(later, "customer_id", "left").withColumn(
+    later = _spend_between(orders, cutoff, as_of)
+    return customer_features(store, cutoff, orders=orders).join(later, "customer_id", "left").withColumn(
         "label", F.coalesce(F.col("future_spend"), F.lit(0)).cast("double"))
 
 
@@ -109,9 +123,10 @@ def customer_value_forecast(store: Store, horizon_days: int = 365, seed: int = 7
     Gradient-boosted trees learn the next-year spend from features one year
     before the latest delivery date, then predict from today's features.
     """
-    train = value_training_set(store, horizon_days)
+    orders, as_of = _totalled_once(store)
+    train = value_training_set(store, horizon_days, orders, as_of)
     model = _scaled(FEATURES, GBTRegressor(maxIter=40, maxDepth=4, seed=seed)).fit(train)
-    current = customer_features(store, latest_delivery_date(store))
+    current = customer_features(store, as_of, orders=orders)
     return model.transform(current).select(
         "customer_id", F.col("recent_spend").alias("spend_last_12_months"),
         F.round(F.greatest(F.col("prediction"), F.lit(0.0)), 2).cast(MONEY_OUT).alias("forecast_next_12_months"),

@@ -74,6 +74,10 @@ OPTIONAL_COLUMNS: dict[str, frozenset[str]] = {
     "customers": frozenset({"city"}),
 }
 
+#: Tables that grow with the shop's business. Their compressed files make a column of keys look small enough
+#: to broadcast when it is in fact too large for the driver, so joins with these tables are merged.
+MERGED_TABLES = frozenset({"customers", "shop_orders"})
+
 # Child table, child column, parent table: the references between tables.
 FOREIGN_KEYS: tuple[tuple[str, str, str], ...] = (
     ("products", "category_id", "categories"),

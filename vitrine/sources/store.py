@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.status import DELIVERED
 from vitrine.sources.raw import read_raw_tables, read_table, table_path
-from vitrine.sources.schemas import SCHEMAS, TABLES, key_column, required_columns
+from vitrine.sources.schemas import MERGED_TABLES, SCHEMAS, TABLES, key_column, required_columns
 from vitrine.sources.versions import current_tables
 
 
@@ -96,6 +96,7 @@ def store_from_tables(tables: dict[str, DataFrame], validate: bool = True,
     :func:`vitrine.sources.build.build_store`.
     """
     v = {t: (validate_table(df, t) if validate else df) for t, df in tables.items()}
+    v |= {t: v[t].hint("merge") for t in MERGED_TABLES}
     return Store(
         categories=v["categories"],
         products=v["products"],
