@@ -142,7 +142,7 @@ def rfm_kmeans_segments(store: Store, k: int = 5, seed: int = 7) -> DataFrame:
     """
     base = rfm_base(store).withColumn("log_frequency", F.log1p(F.col("frequency").cast("double"))).withColumn(
         "log_monetary", F.log1p(F.col("monetary").cast("double"))).withColumn(
-        "recency", F.col("recency_days").cast("double"))
+        "recency", F.col("recency_days").cast("double")).checkpoint()
     model = _scaled(["recency", "log_frequency", "log_monetary"],
                     KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster_id")).fit(base)
     clustered = model.transform(base)
