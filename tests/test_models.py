@@ -50,7 +50,7 @@ def test_kmeans_clusters_are_numbered_by_spend(spark):
     assert means == sorted(means, reverse=True)
 
 
-@pytest.mark.parametrize("job", [models.churn_propensity, models.rfm_kmeans_segments])
+@pytest.mark.parametrize("job", [models.churn_propensity, models.customer_value_forecast, models.rfm_kmeans_segments])
 def test_models_read_the_order_lines_once(spark, shop, job):
     """However often an estimator reads its features, the orders behind them are totalled a single time."""
     store = shop([(c, 10 * c + i, 97 * i + c, [1 + (c + i) % 7] * (1 + c % 3)) for c in range(1, 10) for i in range(1 + c % 6)])

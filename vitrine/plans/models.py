@@ -124,7 +124,7 @@ def customer_value_forecast(store: Store, horizon_days: int = 365, seed: int = 7
     before the latest delivery date, then predict from today's features.
     """
     orders, as_of = _totalled_once(store)
-    train = value_training_set(store, horizon_days, orders, as_of)
+    train = value_training_set(store, horizon_days, orders, as_of).select(*FEATURES, "label").checkpoint()
     model = _scaled(FEATURES, GBTRegressor(maxIter=40, maxDepth=4, seed=seed)).fit(train)
     current = customer_features(store, as_of, orders=orders)
     return model.transform(current).select(
