@@ -13,6 +13,7 @@ from tests.conftest import data_dir
 from vitrine.plans.activity import active_customers, daily_customer_sketches
 from vitrine.plans.breaks import revenue_breaks
 from vitrine.plans.communities import product_communities
+from vitrine.plans.cube import revenue_cube
 from vitrine.plans.forecast import product_demand_forecast
 from vitrine.plans.recommendations import recommend_products
 from vitrine.plans.sequences import frequent_purchase_sequences
@@ -125,3 +126,14 @@ def test_forecast_reads_nothing_after_its_date_and_beats_the_last_month(spark):
     sold = {r["product_id"]: r["units"] for r in later.collect()}
     error = lambda column: sum(abs(r[column] - sold.get(p, 0)) for p, r in found.items())
     assert error("forecast_units") < 0.8 * error("recent_units")
+
+
+def test_cube_adds_up_buyers_instead_of_telling_them_apart_in_each_grouping(shop, capsys):
+    store = shop([(1, 1, 0, [1, 2]), (1, 2, 40, [1]), (2, 3, 41, [2]), (3, 4, 80, [1])], {3: "web"})
+    cube = revenue_cube(store)
+    cube.explain()
+    assert "distinct" not in capsys.readouterr().out
+    found = {(r["acquisition_channel"], r["month"]): (r["orders"], r["buyers"]) for r in cube.where("not by_category").collect()}
+    assert found == {
+        (None, None): (4, 3), ("shop", None): (3, 2), ("web", None): (1, 1), (None, "2024-01"): (1, 1), (None, "2024-02"): (2, 2),
+        (None, "2024-03"): (1, 1), ("shop", "2024-01"): (1, 1), ("shop", "2024-02"): (2, 2), ("web", "2024-03"): (1, 1)}
