@@ -65,3 +65,10 @@ def test_customers_and_orders_are_never_broadcast(shop, capsys):
     store.items.join(store.orders, "order_id").join(store.customers.select("customer_id"), "customer_id").explain()
     plan = capsys.readouterr().out
     assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
+
+
+def test_rows_are_dealt_out_before_they_are_compared(spark, capsys):
+    """The plan reads from the bottom up: every aggregation stands above the only exchange."""
+    validate_table(orders(spark), "shop_orders").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")

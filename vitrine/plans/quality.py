@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from vitrine.functions.periods import utc_date
 from vitrine.functions.status import CANONICAL_STATUSES
-from vitrine.sources.schemas import FOREIGN_KEYS, SCHEMAS, TABLES, key_column, required_columns
+from vitrine.sources.schemas import FOREIGN_KEYS, MERGED_TABLES, SCHEMAS, TABLES, key_column, required_columns
 from vitrine.sources.store import Store
 
 
@@ -61,7 +61,9 @@ def row_counts(raw: dict[str, DataFrame]) -> DataFrame:
 
 
 def _parent_keys(raw: dict[str, DataFrame], parent: str) -> DataFrame:
-    return raw[parent].select(F.col(key_column(parent)).alias("_pk")).distinct()
+    # Repeated keys do no harm in an anti join.
+    keys = raw[parent].select(F.col(key_column(parent)).alias("_pk"))
+    return keys.hint("merge") if parent in MERGED_TABLES else keys
 
 
 def _orphans(raw: dict[str, DataFrame], child: str, column: str, parent: str) -> DataFrame:
