@@ -137,3 +137,10 @@ def test_cube_adds_up_buyers_instead_of_telling_them_apart_in_each_grouping(shop
     assert found == {
         (None, None): (4, 3), ("shop", None): (3, 2), ("web", None): (1, 1), (None, "2024-01"): (1, 1), (None, "2024-02"): (2, 2),
         (None, "2024-03"): (1, 1), ("shop", "2024-01"): (1, 1), ("shop", "2024-02"): (2, 2), ("web", "2024-03"): (1, 1)}
+
+
+def test_recommendations_bring_customers_together_once(spark, capsys):
+    """Scores are added, compared with own purchases and ranked without another exchange."""
+    recommend_products(spark.createDataFrame([(1, 1), (1, 2), (2, 1)], "customer_id long, product_id long")).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan[:plan.index("Generate")] and "LeftAnti" not in plan
