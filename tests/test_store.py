@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from vitrine.plans.quality import quarantine_rows
-from vitrine.sources.build import load_tables
+from vitrine.sources.build import load_tables, store_csv_round_trip
 from vitrine.sources.csv import read_csv
 from vitrine.sources.schemas import SCHEMAS, TABLES
 from vitrine.sources.store import validate_table
@@ -72,3 +72,10 @@ def test_rows_are_dealt_out_before_they_are_compared(spark, capsys):
     validate_table(orders(spark), "shop_orders").explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
+
+
+def test_round_trip_reads_each_written_table_once(shop, tmp_path, capsys):
+    compared = store_csv_round_trip(shop([(1, 1, 0, [1])]), str(tmp_path))
+    compared.explain()
+    assert capsys.readouterr().out.count("FileScan csv") == len(TABLES)
+    assert {tuple(r)[1:] for r in compared.where("table_name in ('shop_orders', 'order_items')").collect()} == {(1, 1, 0)}
