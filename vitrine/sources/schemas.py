@@ -78,6 +78,9 @@ OPTIONAL_COLUMNS: dict[str, frozenset[str]] = {
 #: to broadcast when it is in fact too large for the driver, so joins with these tables are merged.
 MERGED_TABLES = frozenset({"customers", "shop_orders"})
 
+#: All tables that grow with the shop's business, whether or not other tables refer to them.
+GROWING_TABLES = MERGED_TABLES | {"order_items", "order_status_log"}
+
 # Child table, child column, parent table: the references between tables.
 FOREIGN_KEYS: tuple[tuple[str, str, str], ...] = (
     ("products", "category_id", "categories"),

@@ -26,8 +26,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.status import DELIVERED
+from vitrine.operators.dealing import deal_out
 from vitrine.sources.raw import read_raw_tables, read_table, table_path
-from vitrine.sources.schemas import MERGED_TABLES, SCHEMAS, TABLES, key_column, required_columns
+from vitrine.sources.schemas import GROWING_TABLES, MERGED_TABLES, SCHEMAS, TABLES, key_column, required_columns
 from vitrine.sources.versions import current_tables
 
 
@@ -40,12 +41,14 @@ def validate_table(df: DataFrame, table: str) -> DataFrame:
     key = key_column(table)
     cols = df.columns
     # The key is required, so rows without one never survive and needn't gather in one task.
-    dealt = df.where(F.col(key).isNotNull()).repartition(key)
+    keyed = df.where(F.col(key).isNotNull())
+    dealt = deal_out(keyed, key) if table in GROWING_TABLES else keyed.repartition(key)
     grouped = dealt.groupBy(key).agg(F.min(_row(df)).alias("_lo"), F.max(_row(df)).alias("_hi"))
     ok = F.col("_lo").eqNullSafe(F.col("_hi"))
     for c in required_columns(table):
         ok = ok & F.col(f"_lo.{c}").isNotNull()
-    return grouped.filter(ok).select(*[F.col(f"_lo.{c}").alias(c) for c in cols])
+    # The key comes from the grouping, so Spark knows that the rows are dealt out and sorted by it: joins on it needn't do so again.
+    return grouped.filter(ok).select(*[F.col(key) if c == key else F.col(f"_lo.{c}").alias(c) for c in cols])
 
 
 @dataclass(frozen=True)
