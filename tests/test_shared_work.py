@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from vitrine.plans.quality import audit_store
 from vitrine.sources.schemas import SCHEMAS
 from vitrine.sources.store import validate_table
 
@@ -18,3 +19,15 @@ def test_validated_rows_stay_dealt_out_by_key(spark, table):
     valid = validate_table(spark.createDataFrame([], SCHEMAS[table]), table)
     text = plan(valid.groupBy(key).count())
     assert text.count("Exchange") == 1 and "REPARTITION_BY_NUM" in text
+
+
+def test_audit_counts_missing_and_repeated_keys(spark):
+    raw = {t: spark.createDataFrame([], s) for t, s in SCHEMAS.items()}
+    raw["categories"] = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, "c"), (None, "d"), (None, "e")], SCHEMAS["categories"])
+    audit = audit_store(raw)
+    found = {(r["table_name"], r["column_name"], r["rule"]): r["violations"] for r in audit.collect()}
+    assert found["categories", "category_id", "primary_key"] == 4
+    assert found["categories", "category_id", "not_null"] == 2
+    assert found["customers", "customer_id", "primary_key"] == 0
+    # Keys are told apart only after they are dealt out, never within a whole file.
+    assert "count(distinct" not in plan(audit) and "REPARTITION_BY_NUM" in plan(audit)

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from vitrine.functions.periods import utc_date
 from vitrine.functions.status import CANONICAL_STATUSES
+from vitrine.operators.dealing import deal_out
 from vitrine.sources.schemas import FOREIGN_KEYS, MERGED_TABLES, SCHEMAS, TABLES, key_column, required_columns
 from vitrine.sources.store import Store
 
@@ -63,7 +64,7 @@ def row_counts(raw: dict[str, DataFrame]) -> DataFrame:
 def _parent_keys(raw: dict[str, DataFrame], parent: str) -> DataFrame:
     # Repeated keys do no harm in an anti join.
     keys = raw[parent].select(F.col(key_column(parent)).alias("_pk"))
-    return keys.hint("merge") if parent in MERGED_TABLES else keys
+    return deal_out(keys, "_pk").hint("merge") if parent in MERGED_TABLES else keys
 
 
 def _orphans(raw: dict[str, DataFrame], child: str, column: str, parent: str) -> DataFrame:
@@ -72,7 +73,10 @@ def _orphans(raw: dict[str, DataFrame], child: str, column: str, parent: str) ->
 
 
 def audit_store(raw: dict[str, DataFrame]) -> DataFrame:
-    """Counts of not-null, primary-key and foreign-key violations in the raw tables."""
+    """Counts of not-null, primary-key and foreign-key violations in the raw tables.
+
+    A row without a key violates the primary key, and so does every row but one of each key.
+    """
     frames = []
     for table in TABLES:
         df = raw[table]
@@ -81,13 +85,17 @@ def audit_store(raw: dict[str, DataFrame]) -> DataFrame:
         checks = [F.struct(F.lit(c).alias("column_name"), F.lit("not_null").alias("rule"),
                            F.count_if(F.col(c).isNull()).cast("bigint").alias("violations")) for c in cols]
         checks.append(F.struct(F.lit(key).alias("column_name"), F.lit("primary_key").alias("rule"),
-                               (F.count(F.lit(1)) - F.count_distinct(key)).cast("bigint").alias("violations")))
+                               F.count_if(F.col(key).isNull()).cast("bigint").alias("violations")))
         frames.append(df.agg(F.array(*checks).alias("c")).select(F.lit(table).alias("table_name"), F.inline("c")))
+        # Rows are dealt out before keys are told apart: one file can hold more keys than a task's memory.
+        copies = deal_out(df.select(key).where(F.col(key).isNotNull()), key).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        frames.append(copies.agg(F.lit(table).alias("table_name"), F.lit(key).alias("column_name"),
+                                 F.lit("primary_key").alias("rule"), F.sum(F.col("n") - 1).alias("violations")))
     for child, column, parent in FOREIGN_KEYS:
         frames.append(_orphans(raw, child, column, parent).agg(
             F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),
             F.lit("foreign_key").alias("rule"), F.count(F.lit(1)).cast("bigint").alias("violations")))
-    return _union(frames)
+    return _union(frames).groupBy("table_name", "column_name", "rule").agg(F.sum("violations").alias("violations"))
 
 
 def orphan_references(raw: dict[str, DataFrame]) -> DataFrame:
