@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
+from vitrine.plans.products import product_revenue_ranking
 from vitrine.plans.quality import audit_store
 from vitrine.sources.schemas import SCHEMAS
 from vitrine.sources.store import validate_table
@@ -13,6 +16,21 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("report", [product_revenue_ranking])
+def test_order_lines_are_read_once(spark, shop, report):
+    store = shop([(c, 10 * c + k, 30 * k, [1, 2 + k]) for c in range(1, 9) for k in range(3)])
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    items = store.items
+    report(replace(store, items=items.mapInArrow(counted, items.schema))).collect()
+    assert read.value == items.count()
+
+
 @pytest.mark.parametrize("table", ["customers", "shop_orders", "order_items", "order_status_log"])
 def test_validated_rows_stay_dealt_out_by_key(spark, table):
     key = SCHEMAS[table].fieldNames()[0]

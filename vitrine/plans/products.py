@@ -56,7 +56,7 @@ def product_abc(store: Store, cuts: tuple[int, int] = (80, 95), ranges: int | No
     Names with equal revenue share one cumulative value (a RANGE frame).  The
     cumulative sums run over distinct revenue values, numbered in ranges.
     """
-    names = _name_revenue(store)
+    names = _name_revenue(store).checkpoint()
     values = names.groupBy("revenue").agg(F.sum("revenue").alias("tied"))
     numbered, _ = number_rows(values, [("revenue", False)], sums=["tied"], ranges=ranges)
     total = names.agg(F.sum("revenue")).scalar()
@@ -79,7 +79,7 @@ def product_revenue_ranking(store: Store, ranges: int | None = None) -> DataFram
     """Every sold product id ranked by delivered revenue across the catalogue."""
     per = _per_product(store).join(store.products.select("product_id", "product_name"), "product_id").select(
         "product_id", "product_name", F.col("units").cast("bigint").alias("units"),
-        "amount", round_money(F.col("amount")).alias("revenue"))
+        "amount", round_money(F.col("amount")).alias("revenue")).checkpoint()
     values = per.groupBy("revenue").agg(F.count(F.lit(1)).alias("k"))
     numbered, _ = number_rows(values, [("revenue", False)], sums=["k"], ranges=ranges)
     ranks = numbered.select("revenue", (F.col("cum_k") - F.col("k") + 1).cast("int").alias("revenue_rank"))
