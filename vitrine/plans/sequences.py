@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.plans.facts import delivered_lines
 from vitrine.sources.store import Store
+from vitrine.sources.workspace import written_once
 
 
 def frequent_purchase_sequences(store: Store, min_share_pct: int = 1) -> DataFrame:
@@ -23,6 +24,7 @@ def frequent_purchase_sequences(store: Store, min_share_pct: int = 1) -> DataFra
     """
     bought = delivered_lines(store, ("customer_id", "order_date")).groupBy("customer_id", "product_id", "order_date").agg(F.lit(1)).select(
         "customer_id", "product_id", "order_date")
+    bought = written_once(bought, "frequent_purchase_sequences")
     spans = bought.groupBy("customer_id", "product_id").agg(F.min("order_date").alias("first_day"), F.max("order_date").alias("last_day"))
     total = bought.agg(F.count_distinct("customer_id")).first()[0]
     frequent: Column = F.col("buyers") * 100 >= total * min_share_pct

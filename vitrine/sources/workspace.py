@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -21,3 +21,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job``."""
     return f"{checkpoint_root(spark)}/vitrine/{job}/{uuid.uuid4().hex}"
+
+
+def written_once(df: DataFrame, job: str) -> DataFrame:
+    """Compute ``df`` now and return it as stored, for plans that read it several times.
+
+    Like ``checkpoint``, but as compressed columns, which suits large tables: each reader takes the columns it needs.
+    """
+    path = f"{run_folder(df.sparkSession, job)}/rows.parquet"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
