@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import pytest
 
+from vitrine.plans.campaigns import reactivation_targets
 from vitrine.plans.products import product_revenue_ranking
 from vitrine.plans.quality import audit_store
 from vitrine.plans.sequences import frequent_purchase_sequences
@@ -17,7 +18,7 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("report", [product_revenue_ranking, frequent_purchase_sequences])
+@pytest.mark.parametrize("report", [product_revenue_ranking, reactivation_targets, frequent_purchase_sequences])
 def test_order_lines_are_read_once(spark, shop, report):
     store = shop([(c, 10 * c + k, 30 * k, [1, 2 + k]) for c in range(1, 9) for k in range(3)])
     read = spark.sparkContext.accumulator(0)

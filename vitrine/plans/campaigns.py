@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.money import percent
 from vitrine.plans.customers import rfm_segments
-from vitrine.plans.facts import delivered_lines
+from vitrine.plans.facts import delivered_lines, totals_of_lines
 from vitrine.sources.store import Store
+from vitrine.sources.workspace import written_once
 
 
 def _product_categories(store: Store) -> DataFrame:
     return store.products.select("product_id", "category_id").join(store.categories, "category_id").select("product_id", "category_name")
 
 
-def favourite_categories(store: Store) -> DataFrame:
-    """(customer_id, favourite_category): the category each customer spent most on; ties go to the smaller name."""
+def favourite_categories(store: Store, lines: DataFrame) -> DataFrame:
+    """(customer_id, favourite_category): the category each customer of ``lines`` spent most on; ties go to the smaller name."""
     spent = (
-        delivered_lines(store, ("customer_id",))
-        .groupBy("customer_id", "product_id").agg(F.sum("amount").alias("amount"))
+        lines.groupBy("customer_id", "product_id").agg(F.sum("amount").alias("amount"))
         .join(_product_categories(store), "product_id")
         .groupBy("customer_id", "category_name").agg(F.sum("amount").alias("amount"))
     )
@@ -29,8 +29,12 @@ def favourite_categories(store: Store) -> DataFrame:
 
 def reactivation_targets(store: Store) -> DataFrame:
     """Every at-risk customer, formerly good and now idle, with past value and favourite category."""
-    idle = rfm_segments(store).filter(F.col("segment") == "at_risk")
-    return idle.join(favourite_categories(store), "customer_id", "left").select(
+    lines = delivered_lines(store, ("customer_id", "order_date")).select("order_id", "customer_id", "order_date", "product_id", "amount")
+    lines = written_once(lines, "reactivation_targets")
+    idle = rfm_segments(store, orders=totals_of_lines(lines)).filter(F.col("segment") == "at_risk")
+    # Only the lines of idle customers travel on to be added up by product and category.
+    theirs = lines.join(idle.select("customer_id").hint("merge"), "customer_id", "left_semi")
+    return idle.join(favourite_categories(store, theirs), "customer_id", "left").select(
         "customer_id", "customer_name", "recency_days", "monetary", "favourite_category")
 
 

@@ -41,13 +41,14 @@ def _as_of_column(store: Store, as_of: date | Column | None) -> Column:
 
 # --------------------------------------------------------------------------- RFM
 
-def rfm_base(store: Store, as_of: date | Column | None = None) -> DataFrame:
+def rfm_base(store: Store, as_of: date | Column | None = None, orders: DataFrame | None = None) -> DataFrame:
     """Recency, frequency and spend of each buying customer as of a date.
 
-    Only delivered orders with lines dated on or before ``as_of`` count.
+    Only delivered orders with lines dated on or before ``as_of`` count; ``orders``
+    are their totals, if the caller has them already.
     """
     as_of_col = _as_of_column(store, as_of)
-    orders = order_totals(store).filter(F.col("has_lines"))
+    orders = order_totals(store).filter(F.col("has_lines")) if orders is None else orders
     if as_of is not None:
         orders = orders.filter(F.col("order_date") <= as_of_col)
     per_customer = orders.groupBy("customer_id").agg(
@@ -69,14 +70,14 @@ def rfm_base(store: Store, as_of: date | Column | None = None) -> DataFrame:
 
 
 def rfm_segments(store: Store, as_of: date | Column | None = None,
-                 ranges: int | None = None) -> DataFrame:
+                 ranges: int | None = None, orders: DataFrame | None = None) -> DataFrame:
     """Score buying customers on recency, frequency and spend quartiles; assign a segment.
 
     Quartiles split rows ordered by (value, customer_id) into four tiles whose
     sizes differ by at most one, larger tiles first.  Recency scores
     ``5 - quartile`` so recent buyers score high.
     """
-    base = rfm_base(store, as_of).checkpoint()
+    base = rfm_base(store, as_of, orders).checkpoint()
     quartile = lambda value: tile_of(base, value, "customer_id", 4, ranges)
     scored = base.select("*", (5 - quartile("recency_days")).alias("score_r"), quartile("frequency").alias("score_f"),
                          quartile("monetary").alias("score_m"))

@@ -57,6 +57,11 @@ def delivered_lines(store: Store, order_columns: tuple[str, ...] = ("order_date"
     )
 
 
+def totals_of_lines(lines: DataFrame) -> DataFrame:
+    """The rows of ``order_totals`` that have lines, from delivered lines that carry customer_id and order_date."""
+    return lines.groupBy("order_id", "customer_id", "order_date").agg(F.sum("amount").cast("decimal(38,2)").alias("order_total"))
+
+
 def customer_totals(store: Store) -> DataFrame:
     """Per validated customer: order counts by class, delivered spend and dates."""
     orders = store.orders.select("order_id", "customer_id", "status")
