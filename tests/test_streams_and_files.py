@@ -132,3 +132,12 @@ def test_daily_revenue_equals_the_report_over_restarts(spark, tmp_path):
     source = in_files(spark, f"{tmp_path}/in", shop_orders=3, order_items=4)
     run = lambda: streams.stream_daily_revenue(spark, source, f"{tmp_path}/work", 1)
     assert_resumes(run, f"{tmp_path}/work", daily_revenue(open_store(spark, data_dir("odd"))))
+
+
+def test_compressed_csv_reads_back(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "Thé"), (2, None), (3, "")], SCHEMAS["categories"])
+    write_csv(rows, f"{tmp_path}/categories.csv", "gzip")
+    parts = [p.name for p in (tmp_path / "categories.csv").glob("part-*")]
+    assert parts and all(name.endswith(".csv.gz") for name in parts)
+    found = read_csv(spark, f"{tmp_path}/categories.csv", SCHEMAS["categories"]).collect()
+    assert {tuple(r) for r in found} == {(1, "Thé"), (2, None), (3, "")}
