@@ -6,12 +6,15 @@ from dataclasses import replace
 
 import pytest
 
+from vitrine.operators import dealing
 from vitrine.plans.campaigns import reactivation_targets
-from vitrine.plans.products import product_revenue_ranking
+from vitrine.plans.communities import surprising_pairs
+from vitrine.plans.products import product_pairs_by_order, product_revenue_ranking
 from vitrine.plans.quality import audit_store
+from vitrine.plans.revenue import monthly_active_customers
 from vitrine.plans.sequences import frequent_purchase_sequences
 from vitrine.sources.schemas import SCHEMAS
-from vitrine.sources.store import validate_table
+from vitrine.sources.store import store_from_tables, validate_table
 
 
 def plan(df) -> str:
@@ -51,3 +54,20 @@ def test_audit_counts_missing_and_repeated_keys(spark):
     assert found["customers", "customer_id", "primary_key"] == 0
     # Keys are told apart only after they are dealt out, never within a whole file.
     assert "count(distinct" not in plan(audit) and "REPARTITION_BY_NUM" in plan(audit)
+
+
+def test_partitions_grow_with_the_rows(spark, shop, monkeypatch):
+    monkeypatch.setattr(dealing, "TASK_ROWS", 10)
+    made = shop([(c, c, c, [1, 2, 3]) for c in range(30)])
+    store = store_from_tables({t: made.table(t) for t in SCHEMAS})
+    assert store.parts == 9
+    for table in (store.orders, store.items, store.customers):
+        assert "REPARTITION_BY_NUM" in plan(table) and ", 9), REPARTITION_BY_NUM" in plan(table)
+
+
+def test_pairs_and_customers_are_dealt_out_before_they_are_counted(shop):
+    store = shop([(c, c, c, [1, 2, 3]) for c in range(30)])
+    assert "REPARTITION_BY_NUM" in plan(product_pairs_by_order(store))
+    assert "REPARTITION_BY_NUM" in plan(monthly_active_customers(store))
+    assert "REPARTITION_BY_NUM" in plan(surprising_pairs(store.items, 1))
+    assert {tuple(r) for r in product_pairs_by_order(store).collect()} == {(1, 2, 30), (1, 3, 30), (2, 3, 30)}

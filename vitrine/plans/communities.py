@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.operators.dealing import deal_out, parts_for
 from vitrine.operators.pairs import order_products, product_id_pairs
 from vitrine.plans.facts import delivered_lines
 from vitrine.sources.store import Store
@@ -13,13 +14,17 @@ from vitrine.sources.store import Store
 LEAST_SURPRISE = 3
 
 
-def surprising_pairs(lines: DataFrame, min_orders: int) -> DataFrame:
+def surprising_pairs(lines: DataFrame, min_orders: int, parts: int | None = None) -> DataFrame:
     """(a, b, weight) in both directions for products that share more orders than their popularity explains."""
     per_order = order_products(lines).checkpoint()
     orders = per_order.agg(F.count_distinct("order_id")).first()[0]
     sold = per_order.groupBy("product_id").agg(F.count("*").alias("n"))
     n = lambda side: sold.select(F.col("product_id").alias(f"product_{side}_id"), F.col("n").alias(f"n_{side}"))
-    pairs = product_id_pairs(per_order, None).groupBy("product_a_id", "product_b_id").agg(F.sum("weight").alias("both")).where(F.col("both") >= min_orders)
+    parts = parts or parts_for(per_order)
+    pairs = product_id_pairs(deal_out(per_order, "order_id", parts=parts), None).select("product_a_id", "product_b_id")
+    # Most pairs occur once or twice, so each task would otherwise hold nearly all pairs of its orders.
+    dealt = deal_out(pairs, "product_a_id", "product_b_id", parts=parts)
+    pairs = dealt.groupBy("product_a_id", "product_b_id").agg(F.count("*").alias("both")).where(F.col("both") >= min_orders)
     expected = F.col("n_a") * F.col("n_b") / orders
     surprise = (F.col("both") - expected) / F.sqrt(expected)
     pairs = pairs.join(n("a"), "product_a_id").join(n("b"), "product_b_id").where(surprise >= LEAST_SURPRISE)
@@ -40,7 +45,7 @@ def product_communities(store: Store, min_orders: int = 5, max_rounds: int = 30)
     """
     lines = delivered_lines(store, ()).select("order_id", "product_id")
     lines = lines.join(store.products.select("product_id"), "product_id", "left_semi")
-    edges = surprising_pairs(lines, min_orders).checkpoint()
+    edges = surprising_pairs(lines, min_orders, store.parts).checkpoint()
     labels = edges.select(F.col("a").alias("product_id"), F.col("a").alias("community")).distinct().checkpoint()
     quiet = 0
     for turn in range(max_rounds):

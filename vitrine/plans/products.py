@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.money import MONEY_OUT, percent, round_money
 from vitrine.functions.status import CANCELLED, REFUNDED
+from vitrine.operators.dealing import deal_out, parts_for
 from vitrine.operators.pairs import name_pair_counts, order_products, product_id_pairs
 from vitrine.operators.ranking import number_rows
 from vitrine.plans.facts import delivered_lines
@@ -160,8 +161,10 @@ def _delivered_baskets(store: Store) -> DataFrame:
 
 def product_pairs_by_order(store: Store, min_orders: int = 3) -> DataFrame:
     """Pairs of product ids bought together, counted by distinct delivered orders."""
-    pairs = product_id_pairs(_delivered_baskets(store).withColumn("lines", F.lit(1)), None)
-    return pairs.groupBy("product_a_id", "product_b_id").agg(F.count(F.lit(1)).alias("order_count")).filter(
+    pairs = product_id_pairs(_delivered_baskets(store).withColumn("lines", F.lit(1)), None).select("product_a_id", "product_b_id")
+    # Most pairs occur once or twice, so each task would otherwise hold nearly all pairs of its orders.
+    dealt = deal_out(pairs, "product_a_id", "product_b_id", parts=store.parts or parts_for(store.items))
+    return dealt.groupBy("product_a_id", "product_b_id").agg(F.count(F.lit(1)).alias("order_count")).filter(
         F.col("order_count") >= min_orders)
 
 

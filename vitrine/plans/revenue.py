@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.money import MONEY_OUT, mean_money, percent, round_money, round_ratio
 from vitrine.functions.periods import month_label, quarter_label
+from vitrine.operators.dealing import deal_out, parts_for
 from vitrine.plans.facts import buyer_values, delivered_lines, order_totals
 from vitrine.sources.store import Store
 
@@ -118,8 +119,9 @@ def store_overview(store: Store) -> DataFrame:
 
 def monthly_active_customers(store: Store) -> DataFrame:
     """Distinct customers with a delivered order, and delivered orders, per month."""
+    # Dealt out by customer, each task tells a bounded number of customers apart.
     return (
-        store.delivered_orders()
+        deal_out(store.delivered_orders().select("customer_id", "order_date"), "customer_id", parts=store.parts or parts_for(store.orders))
         .groupBy(month_label(F.col("order_date")).alias("month"))
         .agg(
             F.count_distinct("customer_id").alias("active_customers"),

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.status import DELIVERED
-from vitrine.operators.dealing import deal_out
+from vitrine.operators.dealing import deal_out, parts_for
 from vitrine.sources.raw import read_raw_tables, read_table, table_path
 from vitrine.sources.schemas import GROWING_TABLES, MERGED_TABLES, SCHEMAS, TABLES, key_column, required_columns
 from vitrine.sources.versions import current_tables
@@ -36,13 +36,16 @@ def _row(df: DataFrame) -> Column:
     return F.struct(*[F.col(c) for c in df.columns])
 
 
-def validate_table(df: DataFrame, table: str) -> DataFrame:
-    """Surviving rows of one raw table, one per accepted key, raw values kept."""
+def validate_table(df: DataFrame, table: str, parts: int | None = None) -> DataFrame:
+    """Surviving rows of one raw table, one per accepted key, raw values kept.
+
+    Growing tables are dealt out into ``parts`` partitions, or as many as their rows need.
+    """
     key = key_column(table)
     cols = df.columns
     # The key is required, so rows without one never survive and needn't gather in one task.
     keyed = df.where(F.col(key).isNotNull())
-    dealt = deal_out(keyed, key) if table in GROWING_TABLES else keyed.repartition(key)
+    dealt = deal_out(keyed, key, parts=parts or parts_for(df)) if table in GROWING_TABLES else keyed.repartition(key)
     grouped = dealt.groupBy(key).agg(F.min(_row(df)).alias("_lo"), F.max(_row(df)).alias("_hi"))
     ok = F.col("_lo").eqNullSafe(F.col("_hi"))
     for c in required_columns(table):
@@ -58,7 +61,8 @@ class Store:
     ``status_log`` is the validated change log; ``raw_status_log`` keeps the
     messages as they arrived, for the status-merge jobs, which apply their own
     rules to them.  ``delivered_status`` is the status value that counts as a
-    sale.
+    sale.  ``parts`` is the number of partitions into which growing tables are
+    dealt out, if it is known.
     """
 
     categories: DataFrame
@@ -69,6 +73,7 @@ class Store:
     status_log: DataFrame
     raw_status_log: DataFrame | None = None
     delivered_status: str = DELIVERED
+    parts: int | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -101,7 +106,9 @@ def store_from_tables(tables: dict[str, DataFrame], validate: bool = True,
     the store; pass ``validate=False`` for tables already written by
     :func:`vitrine.sources.build.build_store`.
     """
-    v = {t: (validate_table(df, t) if validate else df) for t, df in tables.items()}
+    # One number for all tables, so that a join of two of them moves neither again.
+    parts = parts_for(*(tables[t] for t in sorted(GROWING_TABLES))) if validate else None
+    v = {t: (validate_table(df, t, parts) if validate else df) for t, df in tables.items()}
     v |= {t: v[t].hint("merge") for t in MERGED_TABLES}
     return Store(
         categories=v["categories"],
@@ -112,6 +119,7 @@ def store_from_tables(tables: dict[str, DataFrame], validate: bool = True,
         status_log=v["order_status_log"],
         raw_status_log=tables["order_status_log"],
         delivered_status=delivered_status,
+        parts=parts,
     )
 
 
