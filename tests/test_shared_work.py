@@ -11,6 +11,7 @@ from vitrine.plans.campaigns import reactivation_targets
 from vitrine.plans.communities import surprising_pairs
 from vitrine.plans.products import product_pairs_by_order, product_revenue_ranking
 from vitrine.plans.quality import audit_store
+from vitrine.plans.reports import export_reports
 from vitrine.plans.revenue import monthly_active_customers
 from vitrine.plans.sequences import frequent_purchase_sequences
 from vitrine.sources.schemas import SCHEMAS
@@ -71,3 +72,17 @@ def test_pairs_and_customers_are_dealt_out_before_they_are_counted(shop):
     assert "REPARTITION_BY_NUM" in plan(monthly_active_customers(store))
     assert "REPARTITION_BY_NUM" in plan(surprising_pairs(store.items, 1))
     assert {tuple(r) for r in product_pairs_by_order(store).collect()} == {(1, 2, 30), (1, 3, 30), (2, 3, 30)}
+
+
+def test_export_reads_order_lines_once(spark, shop, tmp_path):
+    store = shop([(c, 10 * c + k, 30 * k, [1, 2 + k]) for c in range(1, 9) for k in range(3)])
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    items = store.items
+    export_reports(replace(store, items=items.mapInArrow(counted, items.schema)), str(tmp_path)).collect()
+    assert read.value == items.count()

@@ -29,6 +29,8 @@ def order_totals(store: Store) -> DataFrame:
     Columns: order_id, customer_id, order_date, line_count, order_total
     (null without lines), has_lines.
     """
+    if store.totals is not None:
+        return store.totals
     per_order = lines_per_order(store)
     return (
         store.delivered_orders()

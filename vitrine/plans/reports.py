@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.plans import customers, products, revenue
+from vitrine.plans.facts import order_totals
 from vitrine.sources.csv import read_csv, write_csv
 from vitrine.sources.store import Store
+from vitrine.sources.workspace import written_once
 
 # Report name -> analysis with its default parameters, in export order.
 ANALYSES: dict[str, Callable[[Store], DataFrame]] = {
@@ -29,6 +32,13 @@ ANALYSES: dict[str, Callable[[Store], DataFrame]] = {
 }
 
 
+def with_shared_tables(store: Store) -> Store:
+    """The same store, with its large tables validated and its orders totalled once for all reports that follow."""
+    once = lambda df: written_once(df, "shared_tables")
+    store = replace(store, customers=once(store.customers).hint("merge"), orders=once(store.orders).hint("merge"), items=once(store.items))
+    return replace(store, totals=once(order_totals(store)))
+
+
 def export_reports(store: Store, out_root: str, names: list[str] | None = None) -> DataFrame:
     """Run the analyses and write each to ``<out_root>/<name>`` as CSV with a header.
 
@@ -36,7 +46,7 @@ def export_reports(store: Store, out_root: str, names: list[str] | None = None)
     frame counts the rows of each written report by reading it back, so it
     also proves that the files parse with the report's own schema.
     """
-    frames = []
+    store, frames = with_shared_tables(store), []
     for name in names or list(ANALYSES):
         df = ANALYSES[name](store)
         path = f"{out_root.rstrip('/')}/{name}"

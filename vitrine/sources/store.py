@@ -62,7 +62,8 @@ class Store:
     messages as they arrived, for the status-merge jobs, which apply their own
     rules to them.  ``delivered_status`` is the status value that counts as a
     sale.  ``parts`` is the number of partitions into which growing tables are
-    dealt out, if it is known.
+    dealt out, if it is known, and ``totals`` holds the result of ``order_totals``
+    where several reports share it.
     """
 
     categories: DataFrame
@@ -74,6 +75,7 @@ class Store:
     raw_status_log: DataFrame | None = None
     delivered_status: str = DELIVERED
     parts: int | None = None
+    totals: DataFrame | None = None
 
     @property
     def spark(self) -> SparkSession:
