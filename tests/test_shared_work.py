@@ -16,6 +16,7 @@ from vitrine.plans.revenue import monthly_active_customers
 from vitrine.plans.sequences import frequent_purchase_sequences
 from vitrine.sources.schemas import SCHEMAS
 from vitrine.sources.store import store_from_tables, validate_table
+from vitrine.streaming.jobs import touched_days
 
 
 def plan(df) -> str:
@@ -86,3 +87,10 @@ def test_export_reads_order_lines_once(spark, shop, tmp_path):
     items = store.items
     export_reports(replace(store, items=items.mapInArrow(counted, items.schema)), str(tmp_path)).collect()
     assert read.value == items.count()
+
+
+def test_stream_deals_ids_out_before_telling_them_apart(shop):
+    store = shop([(c, c, c, [1, 2]) for c in range(1, 6)])
+    days = touched_days(store.orders, store.items, store.orders.where("order_id = 2"), store.items.where("order_id = 4"))
+    assert plan(days).count("REPARTITION_BY_NUM") >= 2
+    assert sorted(r["order_date"].day for r in days.collect()) == [3, 5]

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from vitrine.functions.periods import utc_date
 from vitrine.functions.status import CANONICAL_STATUSES
+from vitrine.operators.dealing import deal_out, parts_for
 from vitrine.plans.revenue import daily_revenue
 from vitrine.sources.schemas import SCHEMAS
 from vitrine.sources.store import Store, validate_table
@@ -123,8 +124,10 @@ def touched_days(orders: DataFrame, items: DataFrame, new_orders: DataFrame, new
     orders of every landed version of the new lines: a late conflicting copy
     takes earlier rows of its key out of the result.
     """
-    lines = items.join(new_items.select("order_item_id").distinct(), "order_item_id", "left_semi")
-    order_ids = new_orders.select("order_id").union(lines.select("order_id")).distinct()
+    parts = parts_for(orders, items)
+    line_ids = deal_out(new_items.select("order_item_id"), "order_item_id", parts=parts).distinct()
+    lines = items.join(line_ids, "order_item_id", "left_semi")
+    order_ids = deal_out(new_orders.select("order_id").union(lines.select("order_id")), "order_id", parts=parts).distinct()
     return orders.join(order_ids, "order_id", "left_semi").select("order_date").distinct()
 
 
@@ -135,12 +138,13 @@ def revenue_of_days(orders: DataFrame, items: DataFrame, days: DataFrame) -> Dat
     with a version on one of the days are used, and of each line with a version
     in one of those orders.
     """
-    keys = orders.join(days, "order_date", "left_semi").select("order_id").distinct()
-    line_ids = items.join(keys, "order_id", "left_semi").select("order_item_id").distinct()
+    parts = parts_for(orders, items)
+    keys = deal_out(orders.join(days, "order_date", "left_semi").select("order_id"), "order_id", parts=parts).distinct()
+    line_ids = deal_out(items.join(keys, "order_id", "left_semi").select("order_item_id"), "order_item_id", parts=parts).distinct()
     store = Store(
         categories=None, products=None, customers=None, status_log=None,
-        orders=validate_table(orders.join(keys, "order_id", "left_semi"), "shop_orders"),
-        items=validate_table(items.join(line_ids, "order_item_id", "left_semi"), "order_items"),
+        orders=validate_table(orders.join(keys, "order_id", "left_semi"), "shop_orders", parts),
+        items=validate_table(items.join(line_ids, "order_item_id", "left_semi"), "order_items", parts),
     )
     return daily_revenue(store).join(days, "order_date", "left_semi")
 
