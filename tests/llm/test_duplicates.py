@@ -8,6 +8,7 @@ import re
 import pyarrow as pa
 import pytest
 
+from vitrine.llm import near_duplicates
 from vitrine.llm.components import connected_components
 from vitrine.llm.near_duplicates import near_duplicate_components, rare_shingles, shingle_sets
 from vitrine.llm.repeated_lines import chunks, without_repeated_lines
@@ -81,6 +82,21 @@ def test_pages_of_one_template_meet_only_on_rare_shingles(corpus):
     assert found and max(r["count"] for r in found) <= 3
 
 
+def test_few_pages_of_one_template_are_not_compared_in_pairs(corpus, monkeypatch):
+    meet, visits = near_duplicates.visits_between_groups, []
+
+    def counted(*args):
+        found = meet(*args)
+        visits.append(found.count())
+        return found
+
+    monkeypatch.setattr(near_duplicates, "visits_between_groups", counted)
+    rows = templated_pages(30, own=16)
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicate_components(corpus(rows)).collect()}
+    assert found == brute_components(rows, 5)
+    assert visits[0] <= len(rows)
+
+
 def test_similar_sets_share_a_leading_rare_shingle(corpus):
     rows = made_up_corpus(8)
     marks: dict[int, dict[int, bool]] = {}

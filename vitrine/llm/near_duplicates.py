@@ -11,8 +11,8 @@
    larger ones, so a link that runs past the bucket's smallest class is found too.
    Components of one class are visited only if the signatures allow a link.
 5. Pages that share a template, but little else, fill buckets with components
-   that aren't alike. In buckets of many components, classes therefore meet only
-   where they share one of their rarest shingles, which no link can do without.
+   that aren't alike. Classes of different components therefore meet only where
+   they share one of their rarest shingles, which no link can do without.
 
 A visited group of any size is cut into blocks, so that no task holds more than
 a few hundred texts at a time.
@@ -37,8 +37,6 @@ BANDS, ROWS = 40, 6
 BLOCK = 256
 #: Four standard errors of a similarity of 0.8 that is estimated from all minima.
 SLACK = 0.105
-#: Components of one bucket that still meet each other directly.
-CROWD = 32
 
 _seeds = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64))
 _FACTORS = (_seeds[::2] >> np.uint64(32)).astype(np.uint32)[:, None] | np.uint32(1)
@@ -277,35 +275,40 @@ def visits_between_groups(
 ) -> DataFrame:
     """Which documents (doc_id) have to be compared with which other group (group), each of them once."""
     banded = _group_of(shared, groups, "doc_id")
-    mixed = banded.groupBy("band").agg(F.count_distinct("first_group").alias("n_groups")).where("n_groups > 1")
-    banded = banded.join(mixed, "band").checkpoint()
+    mixed = banded.groupBy("band").agg(F.min("first_group").alias("low"), F.max("first_group").alias("high")).where("low < high")
+    sizes = groups.groupBy("first_group").agg(F.count("*").alias("size"))
     # Members of a bucket share its smallest class, so only documents around the same one have to meet.
-    crowded = banded.where(F.col("n_groups") > CROWD).select("hub", "doc_id", "first_group").distinct()
-    rare = (
-        rare_shingles(texts.join(crowded, "doc_id", "left_semi"), words, threshold)
-        .join(crowded, "doc_id")
-        .select(F.xxhash64("hub", "shingle").alias("key"), "doc_id", "first_group", "leads")
+    around = (
+        banded.join(mixed.select("band"), "band")
+        .groupBy("doc_id", "first_group")
+        .agg(F.collect_set("hub").alias("hubs"))
+        .join(sizes, "first_group", "left")
+        .select("doc_id", "hubs", F.struct(F.coalesce("size", F.lit(1)).alias("size"), "first_group").alias("rank"))
+        .checkpoint()
     )
-    met = rare.groupBy("key").agg(F.min("first_group").alias("low"), F.max("first_group").alias("high"), F.max("leads").alias("led"))
-    rare = rare.join(met.where("low < high and led").select("key"), "key")
-    sizes = groups.groupBy("first_group").agg(F.count("*").alias("size"))
     placed = (
-        banded.where(F.col("n_groups") <= CROWD)
-        .select(F.col("band").alias("key"), "doc_id", "first_group", F.lit(True).alias("leads"))
-        .unionByName(rare)
-        .join(sizes, "first_group", "left")
-        .join(sketches, "doc_id")
-        .select("key", "doc_id", "leads", F.struct(F.coalesce("size", F.lit(1)).alias("size"), "first_group").alias("rank"), "sketch")
+        rare_shingles(texts.join(around, "doc_id", "left_semi"), words, threshold)
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("shingle", "leads")).alias("marks"))
+        .join(around, "doc_id")
+        .select("doc_id", "rank", "marks", F.explode("hubs").alias("hub"))
+        .select("doc_id", "rank", "hub", F.inline("marks"))
+        .select(F.xxhash64("hub", "shingle").alias("key"), "doc_id", "rank", "leads")
         .checkpoint()
     )
-    single = F.when(F.col("rank.size") == 1, F.col("sketch"))
-    present = placed.groupBy("key", F.col("rank").alias("target")).agg(F.min(single).alias("target_sketch"), F.max("leads").alias("led"))
+    # A shingle that leads on neither side, such as one of a template, brings nobody together.
+    met = placed.groupBy("key").agg(F.min("rank").alias("low"), F.max("rank").alias("high"), F.max("leads").alias("led")).where("low < high and led")
+    placed = placed.join(met.select("key", "high"), "key")
+    single = sketches.select(F.col("doc_id").alias("single"), "sketch")
+    signed = lambda rows, rank: rows.join(single, (F.col(f"{rank}.size") == 1) & (F.col(f"{rank}.first_group") == F.col("single")), "left").drop("single")
+    targets = signed(placed.groupBy("key", F.col("rank").alias("target")).agg(F.max("leads").alias("led")), "target").withColumnRenamed("sketch", "target_sketch")
+    # The largest group around a shingle is only visited.
+    visitors = signed(placed.where("rank < high").drop("high"), "rank")
     possible = F.coalesce(_sketched_similarity(F.col("sketch"), F.col("target_sketch")) >= threshold - SLACK, F.lit(True))
-    meet = lambda rows, targets: (
-        rows.join(targets, "key").where((F.col("rank") < F.col("target")) & possible).select(F.col("target.first_group").alias("group"), "doc_id")
+    meet = lambda rows, found: (
+        rows.join(found, "key").where((F.col("rank") < F.col("target")) & possible).select(F.col("target.first_group").alias("group"), "doc_id")
     )
-    # A shingle that leads on neither side, such as one of a template, brings nobody together.
-    return meet(placed.where("leads"), present).unionByName(meet(placed.where("not leads"), present.where("led"))).distinct()
+    return meet(visitors.where("leads"), targets).unionByName(meet(visitors.where("not leads"), targets.where("led"))).distinct()
 
 
 def _links_between_groups(
